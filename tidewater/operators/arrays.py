@@ -20,8 +20,8 @@ def element_frequency(df: DataFrame, array_col: str, element: str = "element", c
     count 0.  The aggregation is partial on the map side: a hot element ships
     one partial count per task.
     """
-    exploded = df.select(trim_spaces(F.explode(array_col)).alias(element))
-    return exploded.groupBy(element).agg(F.count(element).alias(count))
+    exploded = df.select(F.explode(array_col).alias("_e"))
+    return exploded.groupBy(trim_spaces("_e").alias(element)).agg(F.count(F.col("_e")).alias(count))
 
 
 def value_frequency(df: DataFrame, value: str, out: str | None = None, count: str = "count") -> DataFrame:
