@@ -113,11 +113,19 @@ def first_line(content: Column | str) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def first_line_raw(content: Column | str) -> Column:
-    """Content up to and including the first LF (all of it when there is none), decoded as UTF-8."""
+def first_line_raw(content: Column | str, probe: int = 1 << 16) -> Column:
+    """Content up to and including the first LF (all of it when there is none), decoded as UTF-8.
+
+    Only the first ``probe`` bytes are decoded when the line ends within them;
+    longer first lines fall back to decoding the whole body.
+    """
+    head = F.decode(F.substring(_col(content), 1, probe), "UTF-8")
     text = F.decode(_col(content), "UTF-8")
-    head = F.substring_index(text, "\n", 1)
-    return F.when(F.instr(text, "\n") > 0, F.concat(head, F.lit("\n"))).otherwise(text)
+    return (
+        F.when(F.instr(head, "\n") > 0, F.concat(F.substring_index(head, "\n", 1), F.lit("\n")))
+        .when(F.instr(text, "\n") > 0, F.concat(F.substring_index(text, "\n", 1), F.lit("\n")))
+        .otherwise(text)
+    )
 
 
 def _name_key_py(s: str | None) -> str | None:
