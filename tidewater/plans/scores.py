@@ -306,6 +306,8 @@ def order_by(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PREVIEW_LIMIT_SQL = "SELECT * FROM players ORDER BY player_id LIMIT 10"
 
+PREVIEW_ALL_PLAYERS_SQL = "SELECT * FROM players"
+
 
 def preview_limit(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` players with the smallest ids, in id order: a repeatable preview (distributed top-k)."""
