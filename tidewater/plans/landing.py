@@ -308,7 +308,12 @@ def read_contract_files(
 
 def read_rosters(spark: SparkSession, root: str, feed: str = ROSTER_FEED, fields: Sequence[str] = ROSTER_FIELDS) -> DataFrame:
     """Roster CSVs under ``<root>/<feed>``: quoted fields may hold commas, doubled quotes
-    and line breaks.  ``(path, *fields)`` as strings, header skipped."""
+    and line breaks.  ``(path, *fields)`` as strings, header skipped.
+
+    Each file is parsed whole by one task (quoted line breaks make splitting
+    unsafe).  A line break inside a quoted field is returned as LF, also in a
+    file with CRLF line endings.
+    """
     files = list_files(spark, _under(root, feed), "*.csv")
     return read_csv(spark, file_uris(files), string_schema(fields), multiline=True, root=root)
 
