@@ -126,4 +126,8 @@ def write_single_csv(
     if not fs.rename(parts[0], target):
         raise RuntimeError(f"could not move {parts[0]} to {file_path}")
     fs.delete(staged, True)
+    # A checksumming file system moves the part's checksum sidecar along; it was made by this call.
+    sidecar = jvm.org.apache.hadoop.fs.Path(parent, f".{target.getName()}.crc")
+    if fs.exists(sidecar):
+        fs.delete(sidecar, False)
     return file_path
