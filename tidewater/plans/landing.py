@@ -291,17 +291,28 @@ def conform_headers(
 
 
 def read_contract_files(
-    spark: SparkSession, root: str, contracts: DataFrame, contract_id: int, multiline: bool = False
+    spark: SparkSession,
+    root: str,
+    contracts: DataFrame,
+    contract_id: int,
+    multiline: bool = False,
+    quote: str = "",
 ) -> DataFrame:
-    """Records of the files of one contract, split on its delimiter (several characters allowed),
-    header line skipped, fields by position named after the contract header."""
+    """Records of the files of one contract, split on its whole delimiter (several characters
+    allowed), header line skipped, fields by position named after the contract header.
+
+    Fields are taken exactly as written between delimiters (no quoting) unless
+    ``quote`` names a quote character.
+    """
     rows = [r for r in _contract_rows(contracts) if r.contract_id == contract_id]
     if not rows:
         raise ValueError(f"no header contract {contract_id}")
     contract = rows[0]
     names = contract.header_string.split(contract.delimiter)
     files = contract_files(spark, root, contracts).where(F.col("contract_id") == contract_id)
-    return read_csv(spark, file_uris(files), string_schema(names), sep=contract.delimiter, multiline=multiline, root=root)
+    return read_csv(
+        spark, file_uris(files), string_schema(names), sep=contract.delimiter, multiline=multiline, root=root, quote=quote
+    )
 
 
 # ---------------------------------------------------------------- rosters and registries

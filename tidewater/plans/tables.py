@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import scratch_path
+from ..sources.files import qualify_root
 from ..sources.tables import read_named, read_table
 
 
@@ -141,14 +142,16 @@ def table_locations(spark: SparkSession, tables: Sequence[str], relative_to: str
     for p in parts[1:]:
         out = out.unionByName(p)
     if relative_to:
-        prefix = relative_to.rstrip("/") + "/"
-        out = out.withColumn(
-            "location",
-            F.when(F.col("location").startswith(prefix), F.col("location").substr(len(prefix) + 1, 1 << 30)).otherwise(F.col("location")),
-        )
+        out = out.withColumn("location", relative_location(F.col("location"), relative_to))
     return out
 
 
+def relative_location(location, folder: str):
+    """``location`` without the qualified ``folder`` prefix and one slash (unchanged when outside it)."""
+    prefix = qualify_root(folder) + "/"
+    return F.when(location.startswith(prefix), location.substr(len(prefix) + 1, 1 << 30)).otherwise(location)
+
+
 def replace_partition(spark: SparkSession, name: str, spec: Mapping[str, object], rows: DataFrame) -> None:
     """Replace exactly the partition ``spec`` of table ``name`` with ``rows``
     (``INSERT OVERWRITE ... PARTITION (...)``); other partitions are untouched.

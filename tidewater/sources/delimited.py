@@ -36,7 +36,8 @@ def read_csv(
     With ``header`` the first non-blank line of every file is skipped whatever it
     holds: fields are taken by position, never matched by name.  ``sep`` may be
     several characters long.  Quotes are ``"`` with ``""`` inside a quoted field,
-    values keep their spaces and an empty unquoted field is NULL.  ``multiline``
+    values keep their spaces and an empty unquoted field is NULL (pass
+    ``quote=""`` to take fields exactly as written).  ``multiline``
     lets quoted fields span lines (each file is then read by one task).
     ``path`` is relative to ``root`` when given.
     """
