@@ -47,6 +47,7 @@ def test_element_frequency_on_sample(spark):
 
 
 def test_payload_validity_and_trimming(spark):
+    # Log lines made up for the test, some deliberately truncated or not JSON objects.
     payloads = [
         '{"user": 1, "ts": "2024-01-01T00:00:00.000001", "ips": [" 10.0.0.1 ", "10.0.0.1", null, ""]}',
         '{"ips": ["\\t10.0.0.2"], "user": 2}',
@@ -65,6 +66,7 @@ def test_payload_validity_and_trimming(spark):
 
 
 def test_strict_parse_fails_on_truncated_payload(spark):
+    # The second payload is deliberately truncated, made up for the test.
     df = _logs(spark, ['{"user": 1, "ips": ["a"]}', '{"user": 2, "ips": ["b"'])
     with pytest.raises(Exception):
         df.select(parse_strict("payload").alias("j")).select("j.*").collect()
@@ -85,6 +87,7 @@ def test_json_parse_query_fails_on_given_table(spark, sf001):
 def test_resent_counts_first_copy_once(spark):
     import datetime as dt
 
+    # Log lines made up for the test; the last one is deliberately broken.
     rows = [
         (1, dt.datetime(2024, 1, 1, 10), "a", '{"user": 1, "ips": []}'),
         (2, dt.datetime(2024, 1, 1, 9), "b", '{"user": 1, "ips": []}'),
@@ -111,7 +114,7 @@ ORACLES = {
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, which):
+def test_matches_sql_statement(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
     fn, sql = ORACLES[name]
     assert_same(fn(spark, data_dir), sql, data_dir)

@@ -50,6 +50,7 @@ def zone():
     _put(root, "inbound/scores/2024-01-02/data/scores_empty.csv", "", day + 99)
     _put(root, "inbound/scores/2024-01-02/other/scores_d.csv", HEADER + "9,9,2020\n", day + 30)
     _put(root, "inbound/scores/2024-01-02/data/scores_e.csv.gz", gzip.compress((HEADER + "6,7,2021\n").encode()), day)
+    # A deliberately truncated gzip stream, made up for the test.
     truncated = gzip.compress((HEADER + "6,7,2021\n" * 500).encode())
     _put(root, "inbound/scores/2024-01-03/data/scores_f.csv.gz", truncated[: len(truncated) // 2], day)
     _put(root, "inbound/scores/2024-01-02/data/.scores_tmp.csv.tmp", HEADER + "0,0,0\n", day + 500)
@@ -177,6 +178,7 @@ def test_registry_tables(spark, zone, workdir):
 
 
 def test_malformed_xml_fails(spark, workdir):
+    # Deliberately broken XML, made up for the test.
     _put(workdir, "inbound/registry/d/registry_x.xml", "<registry><Team><team_code>A</team_code></registry>")
     with pytest.raises(Exception):
         landing.read_registry_teams(spark, workdir).collect()

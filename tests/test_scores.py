@@ -120,7 +120,7 @@ ORACLES = {
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, which):
+def test_matches_sql_statement(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
     fn, sql, ordered = ORACLES[name]
     assert_same(fn(spark, data_dir), sql, data_dir, ordered=ordered)

@@ -28,6 +28,7 @@ def test_season_totals_resume_without_double_counting(spark, workdir, sf001):
 
 def test_address_counts_and_quarantine(spark, workdir):
     t = dt.datetime(2024, 1, 1)
+    # Log lines made up for the test; the second is deliberately truncated.
     rows = [
         (1, t, "a", json.dumps({"user": 1, "ips": [" x ", "x", None]})),
         (2, t + dt.timedelta(hours=1), "a", '{"user": 2, "ips": ["y"'),
@@ -47,6 +48,7 @@ def test_address_counts_and_quarantine(spark, workdir):
 def test_hourly_hits_drop_late_lines_only(spark, workdir):
     t = dt.datetime(2024, 3, 1, 10, 30)
     ts = lambda d: d.strftime("%Y-%m-%dT%H:%M:%S.%f")
+    # Log lines made up for the test: on time, on time, 3 hours late, 1 hour 59 minutes late.
     rows = [
         (1, t, "a", json.dumps({"user": 1, "ts": ts(t - dt.timedelta(minutes=1)), "ips": ["p", "p"]})),
         (2, t + dt.timedelta(hours=5), "a", json.dumps({"user": 1, "ts": ts(t + dt.timedelta(hours=5)), "ips": ["p"]})),
