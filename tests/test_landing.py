@@ -203,3 +203,28 @@ def test_table_based_reports(spark, sf001):
     assert_same(landing.landing_zone_report(spark, sf001), landing.LANDING_ZONE_SUMMARY_SQL, sf001)
     assert_same(landing.landed_first_lines(spark, sf001), landing.STRING_NORMALIZE_SQL, sf001)
     assert_same(landing.landed_path_kinds(spark, sf001), landing.PATH_CLASSIFY_SQL, sf001)
+
+
+def test_header_drift_statuses(spark, zone, contracts):
+    audit = landing.audit_headers(spark, zone, contracts)
+    got = {(r.contract_id, r.folder, r.status): r.files for r in landing.header_drift(audit, contracts).collect()}
+    assert got[(1, "2024-01-01", "exact")] == 1
+    assert got[(1, "2024-01-01", "case_or_space")] == 1
+    assert got[(1, "2024-01-02", "other")] == 2
+    assert got[(1, "2024-01-02", "exact")] == 1
+    assert got[(3, "2024-01-01", "exact")] == 1
+
+
+def test_header_drift_sees_reordered_columns(spark, workdir, contracts):
+    _put(workdir, "inbound/scores/d/data/scores_r.csv", "runs,Player_ID,season\n1,2,3\n")
+    _put(workdir, "inbound/roster/d/data/roster_r.csv", "player_id,player_name,country\n")
+    _put(workdir, "inbound/legacy/d/data/legacy_r.dat", "season~|~runs~|~player_id\n")
+    audit = landing.audit_headers(spark, workdir, contracts)
+    got = {(r.contract_id, r.status) for r in landing.header_drift(audit, contracts).collect()}
+    assert got == {(1, "reordered"), (2, "exact"), (3, "reordered")}
+
+
+def test_delivery_freshness(spark, sf001):
+    from duck import assert_same
+
+    assert_same(landing.delivery_freshness_report(spark, sf001), landing.DELIVERY_FRESHNESS_REPORT_SQL, sf001)

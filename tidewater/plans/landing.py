@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -523,3 +523,86 @@ def landed_first_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_path_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`classify_paths` over every path of the ``landed_files`` table."""
     return classify_paths(read_named(spark, data_dir, "landed_files").select("path"))
+
+
+# ---------------------------------------------------------------- delivery monitoring
+
+def delivery_freshness(landed: DataFrame) -> DataFrame:
+    """Per feed and dated delivery folder: files, bytes, newest file, how many hours after the
+    delivery day began the newest file landed, and the gap in days since the feed's previous
+    delivery.  Folders whose name is not a ``yyyy-MM-dd`` date are left out.
+
+    The window runs over one row per delivery folder, never over files.
+    """
+    parts = F.split("path", "/")
+    day = F.to_date(F.expr("try_to_timestamp(split(path, '/')[2], 'yyyy-MM-dd')"))
+    per_folder = (
+        landed.select(parts[1].alias("feed"), parts[2].alias("folder"), day.alias("delivery_date"), "size", "modified_at")
+        .where(F.col("delivery_date").isNotNull())
+        .groupBy("feed", "folder", "delivery_date")
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("size").cast("bigint").alias("bytes"), F.max("modified_at").alias("latest"))
+    )
+    w = Window.partitionBy("feed").orderBy("delivery_date", "folder")
+    prev = F.lag("delivery_date").over(w)
+    lag_seconds = F.unix_timestamp(F.col("latest").cast("timestamp")) - F.unix_timestamp(F.col("delivery_date").cast("timestamp"))
+    return per_folder.select(
+        "feed",
+        "folder",
+        "delivery_date",
+        "files",
+        "bytes",
+        "latest",
+        F.floor(lag_seconds / 3600).cast("bigint").alias("arrival_lag_hours"),
+        prev.alias("prev_delivery_date"),
+        F.datediff("delivery_date", prev).alias("gap_days"),
+    )
+
+
+DELIVERY_FRESHNESS_REPORT_SQL = """
+WITH f AS (
+  SELECT split_part(path, '/', 2) AS feed, split_part(path, '/', 3) AS folder,
+         try_strptime(split_part(path, '/', 3), '%Y-%m-%d')::DATE AS delivery_date, size, modified_at
+  FROM landed_files),
+g AS (
+  SELECT feed, folder, delivery_date, CAST(COUNT(*) AS BIGINT) AS files, CAST(SUM(size) AS BIGINT) AS bytes,
+         MAX(modified_at) AS latest
+  FROM f WHERE delivery_date IS NOT NULL GROUP BY feed, folder, delivery_date)
+SELECT feed, folder, delivery_date, files, bytes, latest,
+       CAST(floor(epoch(latest - CAST(delivery_date AS TIMESTAMP)) / 3600) AS BIGINT) AS arrival_lag_hours,
+       LAG(delivery_date) OVER (PARTITION BY feed ORDER BY delivery_date, folder) AS prev_delivery_date,
+       CAST(delivery_date - LAG(delivery_date) OVER (PARTITION BY feed ORDER BY delivery_date, folder) AS INTEGER) AS gap_days
+FROM g
+"""
+
+
+def delivery_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`delivery_freshness` over the landing-zone snapshot table ``landed_files``."""
+    return delivery_freshness(read_named(spark, data_dir, "landed_files").select("path", "size", "modified_at"))
+
+
+def _sorted_names(header: str, delimiter_regex):
+    return F.array_sort(F.split(normalize_header(header), delimiter_regex))
+
+
+def header_drift(audit: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per contract, delivery folder and header status, the number of files, from a header
+    audit ``(contract_id, path, expected_header, actual_header, matches)``.
+
+    Status: ``exact`` (the line equals the contract header), ``case_or_space`` (equal after
+    normalization only), ``reordered`` (the same column names in another order) or
+    ``other`` (wrong names, a byte-order mark or tab, or no header at all).
+    """
+    delims = contracts.select("contract_id", "delimiter")
+    quoted = F.concat(F.lit("\\Q"), F.col("delimiter"), F.lit("\\E"))
+    status = (
+        F.when(F.col("actual_header") == F.col("expected_header"), F.lit("exact"))
+        .when(F.col("matches"), F.lit("case_or_space"))
+        .when(_sorted_names("actual_header", quoted) == _sorted_names("expected_header", quoted), F.lit("reordered"))
+        .otherwise(F.lit("other"))
+    )
+    parts = F.split("path", "/")
+    return (
+        audit.join(delims, "contract_id")
+        .groupBy("contract_id", parts[1].alias("feed"), parts[2].alias("folder"), status.alias("status"))
+        .agg(F.count(F.lit(1)).alias("files"))
+    )
