@@ -68,9 +68,25 @@ def zone():
          "<Player><player_id>2</player_id><player_name>Bo</player_name></Player></registry>", day)
     _put(root, "inbound/registry/2024-01-02/registry_b.xml",
          "<registry><Team><team_code>B</team_code><team_name>Bees</team_name></Team></registry>", day)
+    ZONE_DIGEST[root] = _digest(root)
     return root
 
 
+ZONE_DIGEST = {}
+
+
+def _digest(root):
+    import hashlib
+
+    out = {}
+    for folder, _, names in os.walk(root):
+        for n in names:
+            full = os.path.join(folder, n)
+            with open(full, "rb") as f:
+                out[os.path.relpath(full, root)] = (hashlib.sha256(f.read()).hexdigest(), os.stat(full).st_mtime_ns)
+    return out
+
+
 @pytest.fixture(scope="module")
 def contracts(spark):
     rows = [(1, "scores_*", "player_id,runs,season", ","), (2, "roster_*", "player_id,player_name,country", ","),
@@ -228,3 +244,7 @@ def test_delivery_freshness(spark, sf001):
     from duck import assert_same
 
     assert_same(landing.delivery_freshness_report(spark, sf001), landing.DELIVERY_FRESHNESS_REPORT_SQL, sf001)
+
+
+def test_zz_sources_unchanged(zone):
+    assert _digest(zone) == ZONE_DIGEST[zone]

@@ -272,10 +272,14 @@ def inner_equi_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return _innings(spark, data_dir).join(players, "player_id").select(*INNINGS_COLUMNS, "name", "team")
 
 
+# Facts are summed per player and season before the join, so the join and the final
+# grouping see one row per player-season instead of one per innings.
 TEMP_VIEW_SQL_QUERY = """
-SELECT p.team, i.season, COUNT(*) AS innings, SUM(i.runs) AS total
-FROM innings i JOIN players p ON i.player_id = p.player_id
-GROUP BY p.team, i.season
+SELECT p.team, t.season, SUM(t.innings) AS innings, SUM(t.runs) AS total
+FROM (SELECT player_id, season, COUNT(*) AS innings, SUM(runs) AS runs
+      FROM innings WHERE player_id IS NOT NULL GROUP BY player_id, season) t
+JOIN players p ON t.player_id = p.player_id
+GROUP BY p.team, t.season
 """
 
 TEMP_VIEW_SQL_SQL = """
