@@ -4,7 +4,6 @@ import os
 import tarfile
 
 import pytest
-from pyspark.sql import types as T
 
 from tidewater.plans import landing
 

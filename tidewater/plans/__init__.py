@@ -1,4 +1,4 @@
 """Ready-made jobs.  Each job function takes a SparkSession and the folder holding the
 input tables (``<folder>/<table>.parquet``) plus parameters, and returns a DataFrame.
-Reference SQL for DuckDB, where SQL can state the result, sits beside each job as a
+SQL for DuckDB that states the result, where SQL can, sits beside each job as a
 module-level constant."""

@@ -544,7 +544,7 @@ def delivery_freshness(landed: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("feed").orderBy("delivery_date", "folder")
     prev = F.lag("delivery_date").over(w)
-    lag_seconds = F.unix_timestamp(F.col("latest").cast("timestamp")) - F.unix_timestamp(F.col("delivery_date").cast("timestamp"))
+    lag_seconds = F.expr("timestampdiff(SECOND, CAST(delivery_date AS TIMESTAMP_NTZ), latest)")
     return per_folder.select(
         "feed",
         "folder",
