@@ -108,6 +108,7 @@ ORACLES = {
     "collector_daily_volume": (access_log.collector_daily_volume, access_log.COLLECTOR_DAILY_VOLUME_SQL),
     "address_subnet_frequency": (access_log.address_subnet_frequency, access_log.ADDRESS_SUBNET_FREQUENCY_SQL),
     "address_user_reach_top": (access_log.address_user_reach_top, access_log.ADDRESS_USER_REACH_TOP_SQL),
+    "address_first_seen": (access_log.address_first_seen, access_log.ADDRESS_FIRST_SEEN_SQL),
 }
 
 
