@@ -217,7 +217,7 @@ def _contract_rows(contracts: DataFrame) -> list:
     return rows
 
 
-def contract_files(spark: SparkSession, root: str, contracts: DataFrame) -> DataFrame:
+def contract_files(spark: SparkSession, root: str, contracts: DataFrame, rows: list | None = None) -> DataFrame:
     """``(contract_id, path, uri, size, expected_header, delimiter)`` for every file under ``root``
     whose base name matches a contract's glob and which is not compressed or archived.
 
@@ -225,7 +225,7 @@ def contract_files(spark: SparkSession, root: str, contracts: DataFrame) -> Data
     becomes a regular expression in one projection over a single listing; a file
     matching several contracts appears once per contract.
     """
-    rows = _contract_rows(contracts)
+    rows = rows if rows is not None else _contract_rows(contracts)
     listing = list_files(spark, root).where(_not_packed())
     name = base_name("path")
     hits = F.array(*[F.when(name.rlike(glob_to_regex(r.glob_pattern)), F.lit(r.contract_id)) for r in rows])
@@ -236,22 +236,13 @@ def contract_files(spark: SparkSession, root: str, contracts: DataFrame) -> Data
     return matched.join(F.broadcast(meta), "contract_id")
 
 
-def audit_headers(spark: SparkSession, root: str, contracts: DataFrame) -> DataFrame:
-    """For every file matching a header contract: ``(contract_id, path, expected_header,
-    actual_header, matches)``.
-
-    ``actual_header`` is the file's first line (read alone, without its LF or CRLF).
-    ``matches`` compares both after removing spaces, CR and LF and lowercasing.
-    A contract that matches no file raises ``FileNotFoundError``.
-    """
-    files = contract_files(spark, root, contracts)
-    ids = {r.contract_id for r in _contract_rows(contracts)}
+def _audit(files: DataFrame, rows: list, root: str) -> DataFrame:
+    ids = {r.contract_id for r in rows}
     found = {r.contract_id for r in files.select("contract_id").distinct().collect()}
     missing = sorted(ids - found)
     if missing:
         raise FileNotFoundError(f"header contracts {missing} match no file under {root!r}")
-    with_lines = first_lines(files)
-    return with_lines.select(
+    return first_lines(files).select(
         F.col("contract_id").cast("int").alias("contract_id"),
         "path",
         "expected_header",
@@ -260,6 +251,25 @@ def audit_headers(spark: SparkSession, root: str, contracts: DataFrame) -> DataF
     )
 
 
+def audit_headers(spark: SparkSession, root: str, contracts: DataFrame) -> DataFrame:
+    """For every file matching a header contract: ``(contract_id, path, expected_header,
+    actual_header, matches)``.
+
+    ``actual_header`` is the file's first line (read alone, without its LF or CRLF).
+    ``matches`` compares both after removing spaces, CR and LF and lowercasing.
+    A contract that matches no file raises ``FileNotFoundError``.
+    """
+    rows = _contract_rows(contracts)
+    return _audit(contract_files(spark, root, contracts, rows), rows, root)
+
+
+def _contract(rows: list, contract_id: int):
+    chosen = [r for r in rows if r.contract_id == contract_id]
+    if not chosen:
+        raise ValueError(f"no header contract {contract_id}")
+    return chosen[0]
+
+
 def conform_headers(
     spark: SparkSession,
     root: str,
@@ -274,18 +284,17 @@ def conform_headers(
     files whose first line was data can be seen before their first record is
     discarded.  Fields keep their positions: short lines get NULLs, extra fields
     are dropped.  Rows ``(path, *header fields)`` are written to ``target`` as
-    Parquet and returned as written.
+    Parquet and returned as written.  The landing zone is listed once for both steps.
     """
-    audit = audit_headers(spark, root, contracts)
+    rows = _contract_rows(contracts)
+    contract = _contract(rows, contract_id)
+    files = contract_files(spark, root, contracts, rows)
+    audit = _audit(files, rows, root)
     if audit_target:
         audit.write.mode("overwrite").parquet(audit_target)
-    rows = [r for r in _contract_rows(contracts) if r.contract_id == contract_id]
-    if not rows:
-        raise ValueError(f"no header contract {contract_id}")
-    contract = rows[0]
     names = contract.header_string.split(contract.delimiter)
-    files = contract_files(spark, root, contracts).where(F.col("contract_id") == contract_id)
-    records = read_csv(spark, file_uris(files), string_schema(names), sep=contract.delimiter, root=root)
+    mine = files.where(F.col("contract_id") == contract_id)
+    records = read_csv(spark, file_uris(mine), string_schema(names), sep=contract.delimiter, root=root)
     records.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -304,12 +313,10 @@ def read_contract_files(
     Fields are taken exactly as written between delimiters (no quoting) unless
     ``quote`` names a quote character.
     """
-    rows = [r for r in _contract_rows(contracts) if r.contract_id == contract_id]
-    if not rows:
-        raise ValueError(f"no header contract {contract_id}")
-    contract = rows[0]
+    rows = _contract_rows(contracts)
+    contract = _contract(rows, contract_id)
     names = contract.header_string.split(contract.delimiter)
-    files = contract_files(spark, root, contracts).where(F.col("contract_id") == contract_id)
+    files = contract_files(spark, root, contracts, rows).where(F.col("contract_id") == contract_id)
     return read_csv(
         spark, file_uris(files), string_schema(names), sep=contract.delimiter, multiline=multiline, root=root, quote=quote
     )
