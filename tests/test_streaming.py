@@ -82,3 +82,15 @@ def test_file_ingestion_exactly_once(spark, workdir):
     run()
     got = sorted(tuple(r) for r in run().collect())
     assert got == [("inbound/scores/d1/data/scores_1.csv", "1", "2", "2020"), ("inbound/scores/d2/data/late/scores_2.csv", "3", None, "2021")]
+
+
+def test_season_totals_with_a_repeat_horizon(spark, workdir, sf001):
+    innings = spark.read.parquet(f"{sf001}/innings.parquet")
+    src = f"{workdir}/src"
+    _stage(innings, src, "loaded_at")
+    got = jobs.running_season_totals(
+        jobs.watch_parquet(spark, src, jobs.INNINGS_SCHEMA), f"{workdir}/t", f"{workdir}/k", repeat_horizon="36500 days"
+    )
+    sql = """SELECT player_id, season, CAST(SUM(runs) AS BIGINT) AS total, CAST(COUNT(*) AS BIGINT) AS innings
+             FROM (SELECT DISTINCT * FROM innings WHERE player_id IS NOT NULL) GROUP BY player_id, season"""
+    assert_same(got, sql, sf001)

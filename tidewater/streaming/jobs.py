@@ -171,15 +171,31 @@ def _add_intervals(a: str, b: str) -> str:
     return f"{seconds(a) + seconds(b)} seconds"
 
 
-def running_season_totals(innings: DataFrame, totals_path: str, checkpoint: str) -> DataFrame:
+def running_season_totals(
+    innings: DataFrame, totals_path: str, checkpoint: str, repeat_horizon: str | None = None
+) -> DataFrame:
     """Running ``(player_id, season, total, innings)`` over a stream of innings rows.
 
-    A row whose ``score_id`` was seen before is a repeated load and is ignored,
-    however late it comes, so the set of seen ids is kept in state for good.
-    Rows without a player are skipped.  Returns the current totals.
+    A row whose ``score_id`` was seen before is a repeated load and is ignored.
+    By default this holds however late the repeat comes, so every id seen is kept
+    in state for good (use the RocksDB state store when ids run into billions).
+    With ``repeat_horizon`` (such as ``"400 days"``) ids are forgotten once loads
+    have moved that far past them, which bounds the state; a repeat arriving
+    later than that would be counted again.  Rows without a player are skipped.
+    Returns the current totals.
     """
     spark = innings.sparkSession
-    fresh = innings.where(F.col("player_id").isNotNull()).dropDuplicates(["score_id"])
+    rows = innings.where(F.col("player_id").isNotNull())
+    if repeat_horizon is None:
+        fresh = rows.dropDuplicates(["score_id"])
+    else:
+        micros = F.expr(f"timestampdiff(MICROSECOND, {_NTZ_EPOCH}, loaded_at)")
+        fresh = (
+            rows.withColumn("_load_time", F.timestamp_micros(micros))
+            .withWatermark("_load_time", repeat_horizon)
+            .dropDuplicatesWithinWatermark(["score_id"])
+            .drop("_load_time")
+        )
     totals = fresh.groupBy("player_id", "season").agg(
         F.sum("runs").cast("bigint").alias("total"), F.count(F.lit(1)).alias("innings")
     )
