@@ -424,18 +424,20 @@ def all_format_scores(spark: SparkSession, root: str, pattern: str = "scores_*")
     """Raw score records from plain, gzip and tar deliveries, ``(path, player_id, runs, season)``,
     and the gzip files skipped because their stream is corrupt ``(path, error)``.
 
-    Plain and intact gzip files are read by Spark's CSV source (one scan for both,
-    decompressing by extension); tar members ending ``.csv`` are split into lines
-    and parsed with ``from_csv``.  Every source's first line is a header.
+    The landing zone is listed once.  Plain and intact gzip files are read by
+    Spark's CSV source (one scan for both, decompressing by extension); tar
+    members ending ``.csv`` are split into lines and parsed with ``from_csv``.
+    Every source's first line is a header.
     """
     schema = string_schema(SCORE_FIELDS)
-    listing = list_files(spark, root, pattern)
-    plain = listing.where(F.col("path").endswith(".csv"))
-    gz = check_gzip(listing.where(F.col("path").endswith(".csv.gz")))
+    listing = list_files(spark, root)
+    scores_named = listing.where(base_name("path").rlike(glob_to_regex(pattern)))
+    plain = scores_named.where(F.col("path").endswith(".csv"))
+    gz = check_gzip(scores_named.where(F.col("path").endswith(".csv.gz")))
     skipped = gz.where(~F.col("intact")).select("path", "error")
     readable = plain.select("uri").unionByName(gz.where(F.col("intact")).select("uri"))
     files = read_csv(spark, file_uris(readable), schema, root=root)
-    members = expand_tar(list_files(spark, root).where(is_tar_archive("path")))
+    members = expand_tar(listing.where(is_tar_archive("path")))
     member_lines = _score_lines_from_members(members.where(F.col("member").endswith(".csv")))
     parsed = member_lines.select(
         "path", F.from_csv("line", _ddl(schema), {"sep": ",", "quote": '"', "escape": '"'}).alias("r")
