@@ -4,6 +4,8 @@ import datetime as dt
 import gzip
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,3 +116,15 @@ def test_multi_character_delimiter_read(spark, workdir):
     schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.StringType())])
     got = read_csv(spark, f"{workdir}/l.dat", schema, sep="~|~").collect()
     assert [(r.a, r.b) for r in got] == [("1", "x|y")]
+
+
+def test_rootless_xml_fragment_fails_instead_of_null_rows(spark, workdir):
+    from tidewater.sources.delimited import read_xml
+
+    # A rootless fragment, made up for the test: two records with no enclosing element.
+    path = f"{workdir}/fragment.xml"
+    with open(path, "w") as f:
+        f.write("<Team><team_code>A</team_code></Team>\n<Team><team_code>B</team_code></Team>\n")
+    schema = T.StructType([T.StructField("team_code", T.StringType())])
+    with pytest.raises(Exception):
+        read_xml(spark, path, "Team", schema).collect()
