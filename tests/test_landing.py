@@ -247,3 +247,17 @@ def test_delivery_freshness(spark, sf001):
 
 def test_zz_sources_unchanged(zone):
     assert _digest(zone) == ZONE_DIGEST[zone]
+
+
+def test_gzip_copies_keep_line_order_for_many_files(spark, workdir):
+    for i in range(6):
+        body = "".join(f"{i},{j}\n" for j in range(3000 + i)).encode()
+        _put(workdir, f"in/d{i}/scores_{i}.csv.gz", gzip.compress(body))
+    landing.expand_gzip(spark, workdir, f"{workdir}/out")
+    import glob
+
+    for i in range(6):
+        folder = f"{workdir}/out/file_name=scores_{i}.csv"
+        assert len(glob.glob(f"{folder}/part-*")) == 1
+        copy = [r.value for r in spark.read.text(folder).collect()]
+        assert copy == [f"{i},{j}" for j in range(3000 + i)]

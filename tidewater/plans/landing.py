@@ -155,9 +155,11 @@ def expand_gzip(spark: SparkSession, root: str, target: str, pattern: str = "sco
     lines = read_text_lines(spark, file_uris(files)).select(
         strip_gz(base_name("file")).alias("file_name"), "line_no", "line"
     )
+    # A gzip file is never split, so all of its lines are already in one task:
+    # sorting inside each task is enough for every copy to come out in order,
+    # and no line is shuffled.
     (
-        lines.repartition("file_name")
-        .sortWithinPartitions("file_name", "line_no")
+        lines.sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line")
         .write.mode("overwrite")
         .partitionBy("file_name")
