@@ -94,3 +94,21 @@ def test_season_totals_with_a_repeat_horizon(spark, workdir, sf001):
     sql = """SELECT player_id, season, CAST(SUM(runs) AS BIGINT) AS total, CAST(COUNT(*) AS BIGINT) AS innings
              FROM (SELECT DISTINCT * FROM innings WHERE player_id IS NOT NULL) GROUP BY player_id, season"""
     assert_same(got, sql, sf001)
+
+
+def test_update_log_snapshots_give_the_same_result(spark, workdir):
+    from pyspark.sql import types as T
+
+    from tidewater.streaming.sinks import UpdateLog
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    log = UpdateLog(f"{workdir}/log", ["k"], schema, compact_every=2)
+    assert log.current(spark).count() == 0
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5), (None, 0)], [("b", 7)], []]
+    for i, rows in enumerate(batches):
+        log.write_batch(spark.createDataFrame(rows, schema), i)
+    got = {r.k: r.n for r in log.current(spark).collect()}
+    assert got == {"a": 2, "b": 7, "c": 5, None: 0}
+    assert log._latest_snapshot(spark) == 4
+    log.write_batch(spark.createDataFrame([("a", 9)], schema), 4)
+    assert {r.k: r.n for r in log.current(spark).collect()}["a"] == 9

@@ -91,7 +91,7 @@ def running_address_counts(
     parsed = with_parsed_payload(logs)
     elements = parsed.where(F.col("valid")).select(F.explode("ips").alias("_e"))
     counts = elements.groupBy(trim_spaces("_e").alias("address")).agg(F.count("_e").alias("count"))
-    log = UpdateLog(counts_path, ["address"])
+    log = UpdateLog(counts_path, ["address"], counts.schema)
     counting = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint}/counts")
@@ -150,7 +150,7 @@ def hourly_address_hits(
             "hits",
         )
     )
-    log = UpdateLog(hits_path, ["window_start", "address"])
+    log = UpdateLog(hits_path, ["window_start", "address"], hits.schema)
     query = (
         hits.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -199,7 +199,7 @@ def running_season_totals(
     totals = fresh.groupBy("player_id", "season").agg(
         F.sum("runs").cast("bigint").alias("total"), F.count(F.lit(1)).alias("innings")
     )
-    log = UpdateLog(totals_path, ["player_id", "season"])
+    log = UpdateLog(totals_path, ["player_id", "season"], totals.schema)
     query = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
