@@ -109,3 +109,16 @@ def test_locations_ignore_a_location_column(spark, sf001):
     assert got[0].location.endswith("/p") and "string" not in got[0].location
     with pytest.raises(Exception):
         tables.table_locations(spark, [f"{db}.missing"]).collect()
+
+
+def test_single_csv_never_replaces_an_existing_file(spark, workdir):
+    from tidewater.sinks.csv import write_single_csv
+
+    target = f"{workdir}/keep.csv"
+    with open(target, "w") as f:
+        f.write("precious\n")
+    with pytest.raises(FileExistsError):
+        write_single_csv(spark.createDataFrame(ODD_VALUES, SCHEMA), target)
+    with open(target) as f:
+        assert f.read() == "precious\n"
+    assert os.listdir(workdir) == ["keep.csv"]

@@ -129,9 +129,13 @@ def consolidate_deliveries(
     subdir: str = "data",
     pattern: str = "*.csv",
     fields: Sequence[str] = SCORE_FIELDS,
+    mode: str = "errorifexists",
 ) -> DataFrame:
-    """Write the records of every delivery's ``subdir`` folder to ``target`` (Parquet) and return them."""
-    read_deliveries(spark, root, feed, subdir, pattern, fields).write.mode("overwrite").parquet(target)
+    """Write the records of every delivery's ``subdir`` folder to ``target`` (Parquet) and return them.
+
+    ``mode`` is Spark's save mode; by default an existing ``target`` is an error.
+    """
+    read_deliveries(spark, root, feed, subdir, pattern, fields).write.mode(mode).parquet(target)
     return spark.read.parquet(target)
 
 
@@ -143,13 +147,16 @@ def gzip_deliveries(spark: SparkSession, root: str, pattern: str = "scores_*.gz"
     return listing.where(~F.col("path").endswith(".tar.gz"))
 
 
-def expand_gzip(spark: SparkSession, root: str, target: str, pattern: str = "scores_*.gz") -> DataFrame:
+def expand_gzip(
+    spark: SparkSession, root: str, target: str, pattern: str = "scores_*.gz", mode: str = "errorifexists"
+) -> DataFrame:
     """Decompress every qualifying gzip file into lines ``(file_name, line_no, line)``.
 
     ``file_name`` is the base name without ``.gz``; ``line_no`` counts from 1 and
     the header is line 1.  Plain copies are written to ``target`` as text, one
-    folder ``file_name=<name>`` per file with its lines in order.  A truncated or
-    corrupt gzip stream fails the job before anything is committed.
+    folder ``file_name=<name>`` per file with its lines in order (``mode`` is
+    Spark's save mode; by default an existing ``target`` is an error).  A
+    truncated or corrupt gzip stream fails the job before anything is committed.
     """
     files = gzip_deliveries(spark, root, pattern)
     lines = read_text_lines(spark, file_uris(files)).select(
@@ -161,7 +168,7 @@ def expand_gzip(spark: SparkSession, root: str, target: str, pattern: str = "sco
     (
         lines.sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line")
-        .write.mode("overwrite")
+        .write.mode(mode)
         .partitionBy("file_name")
         .text(target)
     )
@@ -279,6 +286,7 @@ def conform_headers(
     target: str,
     contract_id: int = 1,
     audit_target: str | None = None,
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Load every file of one contract with its first line replaced by the contract's header.
 
@@ -287,17 +295,18 @@ def conform_headers(
     discarded.  Fields keep their positions: short lines get NULLs, extra fields
     are dropped.  Rows ``(path, *header fields)`` are written to ``target`` as
     Parquet and returned as written.  The landing zone is listed once for both steps.
+    ``mode`` is Spark's save mode for both outputs.
     """
     rows = _contract_rows(contracts)
     contract = _contract(rows, contract_id)
     files = contract_files(spark, root, contracts, rows)
     audit = _audit(files, rows, root)
     if audit_target:
-        audit.write.mode("overwrite").parquet(audit_target)
+        audit.write.mode(mode).parquet(audit_target)
     names = contract.header_string.split(contract.delimiter)
     mine = files.where(F.col("contract_id") == contract_id)
     records = read_csv(spark, file_uris(mine), string_schema(names), sep=contract.delimiter, root=root)
-    records.write.mode("overwrite").parquet(target)
+    records.write.mode(mode).parquet(target)
     return spark.read.parquet(target)
 
 
@@ -358,13 +367,19 @@ def read_registry_teams(spark: SparkSession, root: str, feed: str = REGISTRY_FEE
 
 
 def load_registry(
-    spark: SparkSession, root: str, teams_target: str, players_target: str, feed: str = REGISTRY_FEED
+    spark: SparkSession,
+    root: str,
+    teams_target: str,
+    players_target: str,
+    feed: str = REGISTRY_FEED,
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Split every registry XML file into a teams table and a players table (one scan per row tag),
-    write both as Parquet and return the players as written.  Malformed XML fails the job."""
+    write both as Parquet (``mode`` is Spark's save mode) and return the players as written.
+    Malformed XML fails the job."""
     paths = registry_files(spark, root, feed)
-    read_xml(spark, paths, "Team", TEAM_SCHEMA).write.mode("overwrite").parquet(teams_target)
-    read_xml(spark, paths, "Player", PLAYER_SCHEMA).write.mode("overwrite").parquet(players_target)
+    read_xml(spark, paths, "Team", TEAM_SCHEMA).write.mode(mode).parquet(teams_target)
+    read_xml(spark, paths, "Player", PLAYER_SCHEMA).write.mode(mode).parquet(players_target)
     return spark.read.parquet(players_target)
 
 
@@ -448,17 +463,22 @@ def all_format_scores(spark: SparkSession, root: str, pattern: str = "scores_*")
 
 
 def all_formats_totals(
-    spark: SparkSession, root: str, rejected_target: str, skipped_target: str, pattern: str = "scores_*"
+    spark: SparkSession,
+    root: str,
+    rejected_target: str,
+    skipped_target: str,
+    pattern: str = "scores_*",
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Total runs and record count per ``(player_id, season)`` over every score delivery format.
 
     Rejected records and skipped corrupt gzip files are written to the given
-    folders as Parquet.
+    folders as Parquet (``mode`` is Spark's save mode).
     """
     raw, skipped = all_format_scores(spark, root, pattern)
     accepted, rejected = typed_scores(raw)
-    skipped.write.mode("overwrite").parquet(skipped_target)
-    rejected.write.mode("overwrite").parquet(rejected_target)
+    skipped.write.mode(mode).parquet(skipped_target)
+    rejected.write.mode(mode).parquet(rejected_target)
     return accepted.groupBy("player_id", "season").agg(
         F.sum("runs").cast("bigint").alias("total"), F.count(F.lit(1)).alias("records")
     )

@@ -96,10 +96,16 @@ def write_single_csv(
     Upstream work stays parallel; only the final write runs in one task (one
     file has one writer), sorted by ``order_by`` inside that task.  The part
     file is written to a fresh sibling folder made by this call, renamed to
-    ``file_path`` (replacing an existing file) and the folder is removed.
+    ``file_path`` and the folder is removed.  An existing ``file_path`` is never
+    replaced: ``FileExistsError`` is raised before anything is written.
     NULL is written as ``\\N`` so it stays distinct from empty text.  On object
     stores the final rename is a copy and is not atomic.
     """
+    spark = df.sparkSession
+    fs, _, jvm = _hadoop_fs(spark, file_path)
+    target = jvm.org.apache.hadoop.fs.Path(file_path)
+    if fs.exists(target):
+        raise FileExistsError(file_path)
     staging = f"{file_path.rstrip('/')}.parts-{uuid.uuid4().hex}"
     single = df.repartition(1)
     if order_by:
@@ -112,14 +118,10 @@ def write_single_csv(
         .options(**options)
         .csv(staging)
     )
-    spark = df.sparkSession
-    fs, staged, jvm = _hadoop_fs(spark, staging)
+    _, staged, _ = _hadoop_fs(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(staged) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    target = jvm.org.apache.hadoop.fs.Path(file_path)
-    if fs.exists(target):
-        fs.delete(target, False)
     parent = target.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
