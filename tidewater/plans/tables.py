@@ -62,6 +62,22 @@ def table_columns(spark: SparkSession, name: str) -> list[str]:
     return spark.table(name).columns
 
 
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+
+
+def _clustered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` rebalanced by the table's partition columns before a write.
+
+    Without it every task writes a file into every partition it touches; with
+    the ``rebalance`` hint adaptive execution gathers each partition's rows into
+    few tasks, splitting a skewed partition and merging small ones, so files come
+    out near the advisory size.
+    """
+    parts = partition_columns(df.sparkSession, name)
+    return df.hint("rebalance", *parts) if parts else df
+
+
 def append_by_position(df: DataFrame, name: str) -> None:
     """Append ``df`` to table ``name`` matching columns by position (``INSERT INTO t SELECT ...``).
 
@@ -69,7 +85,7 @@ def append_by_position(df: DataFrame, name: str) -> None:
     that partition columns come last.
     """
     cols = table_columns(df.sparkSession, name)
-    df.select(*cols).write.insertInto(name)
+    _clustered(df.select(*cols), name).write.insertInto(name)
 
 
 def append_by_names(df: DataFrame, name: str, columns: Sequence[str]) -> None:
@@ -77,7 +93,7 @@ def append_by_names(df: DataFrame, name: str, columns: Sequence[str]) -> None:
     (``INSERT INTO t (c1, c2, ...) SELECT c1, c2, ... FROM ...``)."""
     spark = df.sparkSession
     view = f"append_{uuid.uuid4().hex}"
-    df.select(*columns).createOrReplaceTempView(view)
+    _clustered(df.select(*columns), name).createOrReplaceTempView(view)
     collist = ", ".join(_quote(c) for c in columns)
     try:
         spark.sql(f"INSERT INTO IDENTIFIER(:name) ({collist}) SELECT {collist} FROM {view}", args={"name": name})
