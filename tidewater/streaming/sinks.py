@@ -29,7 +29,13 @@ class UpdateLog:
         self.compact_every = compact_every
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        """Write one batch's changed rows to its own folder (replaced when the batch is replayed).
+
+        The rows come from as many state partitions as the stream has; the
+        ``rebalance`` hint lets adaptive execution merge them into files of the
+        advisory size instead of one small file per state partition.
+        """
+        batch.hint("rebalance").write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(batch.sparkSession, batch_id)
 
