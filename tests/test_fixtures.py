@@ -128,3 +128,23 @@ def test_rootless_xml_fragment_fails_instead_of_null_rows(spark, workdir):
     schema = T.StructType([T.StructField("team_code", T.StringType())])
     with pytest.raises(Exception):
         read_xml(spark, path, "Team", schema).collect()
+
+
+def test_tar_member_lines_stream_every_line(spark, workdir):
+    import io
+    import tarfile
+
+    from tidewater.sources.files import expand_tar_lines, list_files
+
+    body = "".join(f"{i},x\r\n" for i in range(50_000)).encode() + b"\nlast"
+    buf = io.BytesIO()
+    with tarfile.open(fileobj=buf, mode="w:gz") as t:
+        for name, data in (("big.csv", body), ("notes.txt", b"skip\n")):
+            info = tarfile.TarInfo(name)
+            info.size = len(data)
+            t.addfile(info, io.BytesIO(data))
+    _touch(workdir, "a/scores.tar.gz", buf.getvalue(), 100)
+    lines = expand_tar_lines(list_files(spark, workdir), ".csv")
+    got = lines.orderBy("line_no").collect()
+    assert len(got) == 50_002 and {r.member for r in got} == {"big.csv"}
+    assert got[0].line == "0,x" and got[49_999].line == "49999,x" and got[50_000].line == "" and got[50_001].line == "last"

@@ -25,6 +25,7 @@ from ..sources.delimited import read_csv, read_text_lines, read_xml, string_sche
 from ..sources.files import (
     check_gzip,
     expand_tar,
+    expand_tar_lines,
     file_uris,
     first_lines,
     is_unsafe_member,
@@ -385,19 +386,16 @@ def load_registry(
 
 # ---------------------------------------------------------------- all score formats together
 
-def _score_lines_from_members(members: DataFrame) -> DataFrame:
-    """CSV lines of tar members after their header line: ``(path, line)``.
+def _score_lines_from_archives(archives: DataFrame) -> DataFrame:
+    """CSV lines of tar members ending ``.csv``, after each member's header line: ``(path, line)``.
 
-    Each member is one row holding its bytes; its lines are split and numbered
-    inside that row, so no line ever moves between tasks.
+    Members are streamed line by line on the executors, so a large member never
+    has to fit in memory; blank lines are dropped as the CSV reader drops them.
     """
-    text = F.decode("content", "UTF-8")
-    split = members.select(
-        F.concat_ws("!", "archive", "member").alias("path"),
-        F.posexplode(F.split(text, "\n")).alias("_n", "line"),
+    lines = expand_tar_lines(archives, ".csv")
+    return lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
+        F.concat_ws("!", "archive", "member").alias("path"), "line"
     )
-    line = F.regexp_replace("line", "\r$", "")
-    return split.where((F.col("_n") > 0) & (line != "")).select("path", line.alias("line"))
 
 
 def _clean(c: str):
@@ -443,7 +441,7 @@ def all_format_scores(spark: SparkSession, root: str, pattern: str = "scores_*")
 
     The landing zone is listed once.  Plain and intact gzip files are read by
     Spark's CSV source (one scan for both, decompressing by extension); tar
-    members ending ``.csv`` are split into lines and parsed with ``from_csv``.
+    members ending ``.csv`` are streamed line by line and parsed with ``from_csv``.
     Every source's first line is a header.
     """
     schema = string_schema(SCORE_FIELDS)
@@ -454,8 +452,7 @@ def all_format_scores(spark: SparkSession, root: str, pattern: str = "scores_*")
     skipped = gz.where(~F.col("intact")).select("path", "error")
     readable = plain.select("uri").unionByName(gz.where(F.col("intact")).select("uri"))
     files = read_csv(spark, file_uris(readable), schema, root=root)
-    members = expand_tar(listing.where(is_tar_archive("path")))
-    member_lines = _score_lines_from_members(members.where(F.col("member").endswith(".csv")))
+    member_lines = _score_lines_from_archives(listing.where(is_tar_archive("path")))
     parsed = member_lines.select(
         "path", F.from_csv("line", _ddl(schema), {"sep": ",", "quote": '"', "escape": '"'}).alias("r")
     ).select("path", "r.*")

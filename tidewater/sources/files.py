@@ -302,6 +302,67 @@ def expand_tar(archives: DataFrame, with_content: bool = True) -> DataFrame:
     return files.mapInPandas(_tar_rows(with_content), TAR_MEMBER_SCHEMA)
 
 
+TAR_LINE_SCHEMA = T.StructType(
+    [
+        T.StructField("archive", T.StringType()),
+        T.StructField("member", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
+_LINE_COLUMNS = ["archive", "member", "line_no", "line"]
+
+
+def tar_member_lines(uri: str, suffix: str = "") -> Iterator[tuple[str, int, str]]:
+    """``(member, line_no, line)`` for every line of the regular-file members whose name ends
+    with ``suffix``, streamed: neither the archive nor a member is ever held whole.
+
+    Lines are decoded as UTF-8 and lose their LF or CRLF ending; numbering starts at 1.
+    """
+    import tarfile
+
+    with open_input(uri) as raw, tarfile.open(fileobj=raw, mode="r|*") as archive:
+        for info in archive:
+            if not info.isreg() or not info.name.endswith(suffix):
+                continue
+            handle = archive.extractfile(info)
+            if handle is None:
+                continue
+            for n, raw_line in enumerate(handle, start=1):
+                line = raw_line.decode("utf-8", errors="replace")
+                if line.endswith("\n"):
+                    line = line[:-1]
+                if line.endswith("\r"):
+                    line = line[:-1]
+                yield info.name, n, line
+
+
+def _tar_line_rows(suffix: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows: list[tuple] = []
+            for path, uri in zip(batch["path"], batch["uri"]):
+                for member, n, line in tar_member_lines(uri, suffix):
+                    rows.append((path, member, n, line))
+                    if len(rows) >= 10_000:
+                        yield pd.DataFrame(rows, columns=_LINE_COLUMNS)
+                        rows = []
+            if rows:
+                yield pd.DataFrame(rows, columns=_LINE_COLUMNS)
+
+    return run
+
+
+def expand_tar_lines(archives: DataFrame, suffix: str = "") -> DataFrame:
+    """One row per line of the regular-file members (ending ``suffix``) of each archive:
+    ``(archive, member, line_no, line)``.  Archives are dealt one per task and streamed,
+    so memory stays bounded whatever the size of a member."""
+    ship_package_by_value()
+    files = spread_files(archives.select("path", "uri").distinct())
+    return files.mapInPandas(_tar_line_rows(suffix), TAR_LINE_SCHEMA)
+
+
 def is_unsafe_member(member: Column | str) -> Column:
     """True for an absolute member name or one with a ``..`` path segment."""
     m = F.col(member) if isinstance(member, str) else member
