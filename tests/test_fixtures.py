@@ -148,3 +148,26 @@ def test_tar_member_lines_stream_every_line(spark, workdir):
     got = lines.orderBy("line_no").collect()
     assert len(got) == 50_002 and {r.member for r in got} == {"big.csv"}
     assert got[0].line == "0,x" and got[49_999].line == "49999,x" and got[50_000].line == "" and got[50_001].line == "last"
+
+
+def test_parse_json_column_in_place(spark):
+    from tidewater.functions.json import parse_json_column
+
+    schema = T.StructType([T.StructField("user", T.LongType()), T.StructField("ips", T.ArrayType(T.StringType()))])
+    df = spark.createDataFrame([(1, '{"user": 5, "ips": ["a"]}', "x")], "id int, j string, tail string")
+    out = parse_json_column(df, "j", schema)
+    assert out.columns == ["id", "user", "ips", "tail"]
+    assert tuple(out.first()) == (1, 5, ["a"], "x")
+    # A truncated value, made up for the test.
+    bad = spark.createDataFrame([(2, '{"user": 5', "y")], "id int, j string, tail string")
+    with pytest.raises(Exception):
+        parse_json_column(bad, "j", schema).collect()
+    assert parse_json_column(bad, "j", schema, mode="PERMISSIVE").first().user is None
+
+
+def test_read_conformed_csv(spark, workdir):
+    _touch(workdir, "d/src_1.csv", "COL1, col2\n1,2\n", 100)
+    _touch(workdir, "d/src_2.csv", "3,4\n5,6\n", 100)
+    _touch(workdir, "d/src_3.csv.gz", gzip.compress(b"x\n"), 100)
+    got = sorted(tuple(r) for r in landing.read_conformed_csv(spark, workdir, "src_*", "col1,col2").collect())
+    assert got == [("d/src_1.csv", "1", "2"), ("d/src_2.csv", "5", "6")]

@@ -311,6 +311,18 @@ def conform_headers(
     return spark.read.parquet(target)
 
 
+def read_conformed_csv(
+    spark: SparkSession, root: str, pattern: str, header: str, sep: str = ","
+) -> DataFrame:
+    """Records of every ``pattern`` file under ``root`` (compressed and archived files left out)
+    with the first line replaced by ``header``: ``(path, *header names)`` as strings.
+
+    The same rule as :func:`conform_headers`, for callers without a contract table.
+    """
+    files = list_files(spark, root, pattern).where(_not_packed())
+    return read_csv(spark, file_uris(files), string_schema(header.split(sep)), sep=sep, root=root)
+
+
 def read_contract_files(
     spark: SparkSession,
     root: str,
