@@ -51,7 +51,7 @@ def test_gzip_parts_overwrite_with_headers(spark, workdir, sf001):
     for p in parts:
         with gzip.open(p, "rt") as f:
             assert f.readline().strip() == ",".join(innings.columns)
-    assert_same(back, "SELECT * FROM innings", sf001)
+    assert_same(back, exports.TABLE_GZIP_CSV_EXPORT_SQL, sf001)
 
 
 def test_partitioned_load_by_position_and_names(spark, sf001):
@@ -59,8 +59,8 @@ def test_partitioned_load_by_position_and_names(spark, sf001):
     innings = spark.read.parquet(f"{sf001}/innings.parquet")
     a = tables.load_partitioned(innings, f"{db}.a", ["season"], by="position")
     b = tables.load_partitioned(innings, f"{db}.b", ["season"], by="names")
-    assert_same(a, "SELECT * FROM innings", sf001)
-    assert_same(b, "SELECT * FROM innings", sf001)
+    assert_same(a, tables.INNINGS_TABLE_LOAD_SQL, sf001)
+    assert_same(b, tables.INNINGS_TABLE_LOAD_SQL, sf001)
     tables.append_by_position(innings, f"{db}.a")
     assert spark.table(f"{db}.a").count() == 2 * innings.count()
     seasons = spark.sql(f"SHOW PARTITIONS {db}.a").count()
@@ -122,3 +122,9 @@ def test_single_csv_never_replaces_an_existing_file(spark, workdir):
     with open(target) as f:
         assert f.read() == "precious\n"
     assert os.listdir(workdir) == ["keep.csv"]
+
+
+def test_players_export_matches_sql(spark, sf001, workdir):
+    got = exports.players_single_csv(spark, sf001, f"{workdir}/players.csv")
+    assert_same(got, exports.TABLE_SINGLE_CSV_EXPORT_SQL, sf001)
+    assert_same(tables.innings_table_load(spark, sf001), tables.INNINGS_TABLE_LOAD_SQL, sf001)
