@@ -38,13 +38,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every node points to exactly one root and no root points anywhere."""
-    per_node = edges.groupBy("a").agg(F.min("b").alias("lo"), F.max("b").alias("hi"))
-    multi = per_node.where(F.col("lo") != F.col("hi")).limit(1).count()
-    if multi:
-        return False
-    chained = edges.select(F.col("b").alias("a")).distinct().join(edges.select("a").distinct(), "a", "left_semi")
-    return chained.limit(1).count() == 0
+    """True when every node points to exactly one root and no root points anywhere.
+
+    One aggregation answers both: per node, the smallest and largest node it
+    points to, and whether it is pointed to at all.
+    """
+    out = edges.select(F.col("a").alias("n"), F.col("b").alias("to"), F.lit(0).alias("_in"))
+    into = edges.select(F.col("b").alias("n"), F.lit(None).cast(edges.schema["b"].dataType).alias("to"), F.lit(1).alias("_in"))
+    per_node = out.unionByName(into).groupBy("n").agg(
+        F.min("to").alias("lo"), F.max("to").alias("hi"), F.max("_in").alias("pointed_to")
+    )
+    bad = per_node.where(
+        (F.col("lo").isNotNull() & (F.col("lo") != F.col("hi"))) | (F.col("lo").isNotNull() & (F.col("pointed_to") == 1))
+    )
+    return bad.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 200) -> DataFrame:
