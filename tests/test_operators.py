@@ -71,3 +71,32 @@ def test_frequent_values_threshold(spark):
     df = spark.createDataFrame([("a",)] * 50 + [("b",)] * 10 + [(str(i),) for i in range(40)] + [(None,)], "v string")
     got = {r.v: r.n for r in frequent_values(df, "v", 0.1, "v", "n").collect()}
     assert got == {"a": 50, "b": 10}
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_components_match_union_find_on_random_graphs(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    nodes = 300
+    edges = [(rng.randrange(nodes), rng.randrange(nodes)) for _ in range(260)]
+    parent = list(range(nodes))
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    seen = {n for e in edges for n in e}
+    members = {}
+    for n in seen:
+        members.setdefault(find(n), []).append(n)
+    expected = {n: min(ms) for ms in members.values() for n in ms}
+    df = spark.createDataFrame(edges, "a long, b long")
+    got = {r.node: r.component for r in connected_components(df, "a", "b").collect()}
+    assert got == expected
