@@ -100,3 +100,30 @@ def test_components_match_union_find_on_random_graphs(spark, seed):
     df = spark.createDataFrame(edges, "a long, b long")
     got = {r.node: r.component for r in connected_components(df, "a", "b").collect()}
     assert got == expected
+
+
+def test_rolling_mean_with_a_hot_key_across_partitions(spark):
+    from pyspark.sql import Window
+
+    from tidewater.operators.rolling import rolling_mean
+
+    rows = [(1, i, (i * 7) % 11 if i % 9 else None) for i in range(2000)]
+    rows += [(k, i, k + i) for k in range(2, 40) for i in range(3)]
+    rows += [(None, 0, 5)]
+    df = spark.createDataFrame(rows, "k long, t long, v long")
+    got = rolling_mean(df, "k", ["t"], "v", 4, out="m", position="p", partitions=13)
+    w = Window.partitionBy("k").orderBy("t")
+    expected = df.where("k IS NOT NULL").select(
+        "k", "t", "v", F.row_number().over(w).alias("p"), F.avg("v").over(w.rowsBetween(-4, 0)).alias("m")
+    )
+    norm = lambda d: sorted((r.k, r.t, r.v, r.p, None if r.m is None else round(r.m, 9)) for r in d.collect())
+    assert norm(got) == norm(expected)
+    assert got.where("k = 1").count() == 2000
+
+
+def test_rolling_mean_without_look_back(spark):
+    from tidewater.operators.rolling import rolling_mean
+
+    df = spark.createDataFrame([(1, 1, 4), (1, 2, None)], "k long, t long, v long")
+    got = sorted(tuple(r) for r in rolling_mean(df, "k", ["t"], "v", 0, partitions=3).collect())
+    assert got == [(1, 1, 4, 1, 4.0), (1, 2, None, 2, None)]

@@ -115,6 +115,7 @@ ORACLES = {
     "orphan_innings_report": (scores.orphan_innings_report, scores.ORPHAN_INNINGS_REPORT_SQL, False),
     "late_innings_report": (scores.late_innings_report, scores.LATE_INNINGS_REPORT_SQL, False),
     "namesake_report": (scores.namesake_report, scores.NAMESAKE_REPORT_SQL, False),
+    "player_recent_form": (scores.player_recent_form, scores.PLAYER_RECENT_FORM_SQL, False),
 }
 
 

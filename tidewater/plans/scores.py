@@ -18,6 +18,7 @@ from ..operators.counts import counts_with_condition, filter_rows, table_row_cou
 from ..operators.indexing import with_row_index
 from ..operators.periods import previous_period
 from ..operators.ranking import nth_by_key, nth_highest, top_dense
+from ..operators.rolling import rolling_mean
 from ..operators.reshape import (
     affix_columns,
     column_values,
@@ -574,3 +575,29 @@ def namesake_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("player_id").alias("players"), F.sort_array(F.collect_list("player_id")).alias("ids"))
         .where(F.col("players") >= 2)
     )
+
+
+# ---------------------------------------------------------------- form
+
+PLAYER_RECENT_FORM_SQL = """
+WITH d AS (SELECT DISTINCT * FROM innings WHERE player_id IS NOT NULL)
+SELECT player_id, score_id, match_date, runs,
+       CAST(ROW_NUMBER() OVER (PARTITION BY player_id ORDER BY match_date, score_id) AS BIGINT) AS innings_no,
+       AVG(runs) OVER (PARTITION BY player_id ORDER BY match_date, score_id
+                       ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS form_avg_5
+FROM d
+"""
+
+
+def player_recent_form(spark: SparkSession, data_dir: str, last: int = 5) -> DataFrame:
+    """Per innings of a player (repeated loads removed), its number in the player's career in
+    match order and the average runs of the last ``last`` innings up to it, a form indicator.
+
+    A prolific player's innings are spread over many tasks (see
+    :func:`tidewater.operators.rolling.rolling_mean`); no task holds a whole career.
+    """
+    d = distinct_innings(_innings(spark, data_dir).where(F.col("player_id").isNotNull()))
+    d = d.select("player_id", "score_id", "match_date", "runs")
+    return rolling_mean(
+        d, "player_id", ["match_date", "score_id"], "runs", last - 1, out=f"form_avg_{last}", position="innings_no"
+    ).select("player_id", "score_id", "match_date", "runs", "innings_no", f"form_avg_{last}")
