@@ -76,8 +76,11 @@ def test_drop_partitions_checks_first(spark, sf001):
     with pytest.raises(LookupError):
         tables.drop_partitions(spark, [f"{db}.m", f"{db}.n"], {"season": 2010})
     assert spark.table(f"{db}.m").count() == before
+    location = tables.table_locations(spark, [f"{db}.m"]).first().location.replace("file:", "")
+    assert os.path.isdir(f"{location}/season=2010")
     assert tables.drop_partitions(spark, [f"{db}.m", f"{db}.n"], {"season": 2010}, if_exists=True) == [f"{db}.m"]
     assert spark.table(f"{db}.m").where("season = 2010").count() == 0
+    assert not os.path.exists(f"{location}/season=2010")
 
 
 def test_drop_keeps_external_files(spark, sf001, workdir):

@@ -294,7 +294,8 @@ def conform_headers(
     The header audit runs first (and is written to ``audit_target`` when given), so
     files whose first line was data can be seen before their first record is
     discarded.  Fields keep their positions: short lines get NULLs, extra fields
-    are dropped.  Rows ``(path, *header fields)`` are written to ``target`` as
+    are dropped; blank lines are skipped, as Spark's CSV reader skips them.
+    Rows ``(path, *header fields)`` are written to ``target`` as
     Parquet and returned as written.  The landing zone is listed once for both steps.
     ``mode`` is Spark's save mode for both outputs.
     """
