@@ -64,7 +64,9 @@ def rolling_mean(
     )
     groups = laid.groupBy(key, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first_pos"))
     earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    groups = groups.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    # One small row per (key, partition), used three times below: checkpoint it so
+    # the laid-out data is not scanned again for each use.
+    groups = groups.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).checkpoint(eager=True)
     rows = laid.join(groups, [key, "_pid"], "inner").withColumn(
         "_seq", F.col("_before") + F.col("_pos") - F.col("_first_pos") + 1
     )
