@@ -131,3 +131,17 @@ def test_players_export_matches_sql(spark, sf001, workdir):
     got = exports.players_single_csv(spark, sf001, f"{workdir}/players.csv")
     assert_same(got, exports.TABLE_SINGLE_CSV_EXPORT_SQL, sf001)
     assert_same(tables.innings_table_load(spark, sf001), tables.INNINGS_TABLE_LOAD_SQL, sf001)
+
+
+def test_drop_string_partition_with_a_quote(spark, workdir):
+    db = tables.scratch_database(spark, "s")
+    df = spark.createDataFrame([(1, "a"), (2, "o'k"), (3, "o'k")], "id int, p string")
+    tables.create_partitioned_table(spark, f"{db}.m", df.schema, ["p"])
+    tables.append_by_position(df, f"{db}.m")
+    tables.create_partitioned_table(spark, f"{db}.x", df.schema, ["p"], location=f"{workdir}/x")
+    tables.append_by_names(df, f"{db}.x", ["p", "id"])
+    assert tables.drop_partitions(spark, [f"{db}.m", f"{db}.x"], {"p": "o'k"}) == [f"{db}.m", f"{db}.x"]
+    for t in ("m", "x"):
+        assert sorted(tuple(r) for r in spark.table(f"{db}.{t}").collect()) == [(1, "a")]
+    with pytest.raises(LookupError):
+        tables.drop_partitions(spark, [f"{db}.m"], {"p": "o'k"})
