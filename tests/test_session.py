@@ -15,3 +15,11 @@ def test_scratch_paths_are_fresh_and_under_the_checkpoint_dir(spark):
 def test_table_path():
     assert table_path("/data/mart", "innings") == "/data/mart/innings.parquet"
     assert table_path("s3a://lake/mart/", "players") == "s3a://lake/mart/players.parquet"
+
+
+def test_command_line_writes_a_report(spark, sf001, workdir):
+    from tidewater.__main__ import REPORTS, main
+
+    assert "season_totals_previous_year" in REPORTS
+    assert main(["late_innings_report", "--data", sf001, "--out", f"{workdir}/late"]) == 0
+    assert spark.read.parquet(f"{workdir}/late").count() == spark.read.parquet(f"{sf001}/innings.parquet").select("season").distinct().count()
