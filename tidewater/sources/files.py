@@ -95,8 +95,10 @@ def list_files(
     """Files under ``root`` whose base name matches the shell glob ``pattern``.
 
     Returns ``(path, uri, size, modified_at)``: ``path`` relative to ``root``,
-    ``uri`` the full location for opening the file.  Empty files and names
-    starting with ``.`` or ``_`` are left out.  File contents are not read.
+    ``uri`` the full location for opening the file, ``modified_at`` the
+    modification instant as wall-clock time in the session time zone
+    (millisecond precision).  Empty files and names starting with ``.`` or
+    ``_`` are left out.  File contents are not read.
     With ``require`` (the default) an empty result raises ``FileNotFoundError``.
     """
     try:
