@@ -2,7 +2,8 @@
 
 Each function takes a streaming DataFrame (or a folder to watch), output folders
 and a checkpoint folder, runs every available input to completion and returns
-the result accumulated so far.  State lives in the checkpoint; for large keyed
+the result accumulated so far.  Stateful jobs take ``state_partitions``: the number
+of state partitions, fixed when the stream first starts.  State lives in the checkpoint; for large keyed
 state set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB
 provider so state is kept on local disk instead of the JVM heap.
 """
@@ -28,6 +29,26 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _start(writer, spark: SparkSession, state_partitions: int | None):
+    """Start a streaming query, fixing its number of state partitions when asked.
+
+    A stateful stream takes its state partition count from
+    ``spark.sql.shuffle.partitions`` when it first starts and keeps it in its
+    checkpoint for good, so it should be chosen for the size of the state, not
+    inherited from batch settings.  The setting is applied only while the query
+    is created (the stream copies the session then) and restored right after.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def ingest_new_files(
     spark: SparkSession,
     source: str,
@@ -78,7 +99,7 @@ def ingest_new_files(
 
 
 def running_address_counts(
-    logs: DataFrame, counts_path: str, quarantine_path: str, checkpoint: str
+    logs: DataFrame, counts_path: str, quarantine_path: str, checkpoint: str, state_partitions: int | None = None
 ) -> DataFrame:
     """Keep running counts of trimmed addresses over a stream of raw log lines.
 
@@ -92,12 +113,13 @@ def running_address_counts(
     elements = parsed.where(F.col("valid")).select(F.explode("ips").alias("_e"))
     counts = elements.groupBy(trim_spaces("_e").alias("address")).agg(F.count("_e").alias("count"))
     log = UpdateLog(counts_path, ["address"], counts.schema)
-    counting = (
+    counting = _start(
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint}/counts")
         .foreachBatch(log.write_batch)
-        .trigger(availableNow=True)
-        .start()
+        .trigger(availableNow=True),
+        spark,
+        state_partitions,
     )
     invalid = parsed.where(~F.col("valid")).select("log_id", "received_at", "collector", "payload")
     quarantining = (
@@ -122,6 +144,7 @@ def hourly_address_hits(
     checkpoint: str,
     lateness: str = "2 hours",
     disorder: str = "1 hour",
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Hits per address and event-time hour over a stream of raw log lines.
 
@@ -151,12 +174,13 @@ def hourly_address_hits(
         )
     )
     log = UpdateLog(hits_path, ["window_start", "address"], hits.schema)
-    query = (
+    query = _start(
         hits.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(log.write_batch)
-        .trigger(availableNow=True)
-        .start()
+        .trigger(availableNow=True),
+        spark,
+        state_partitions,
     )
     _run(query)
     return log.current(spark)
@@ -172,7 +196,11 @@ def _add_intervals(a: str, b: str) -> str:
 
 
 def running_season_totals(
-    innings: DataFrame, totals_path: str, checkpoint: str, repeat_horizon: str | None = None
+    innings: DataFrame,
+    totals_path: str,
+    checkpoint: str,
+    repeat_horizon: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Running ``(player_id, season, total, innings)`` over a stream of innings rows.
 
@@ -200,12 +228,13 @@ def running_season_totals(
         F.sum("runs").cast("bigint").alias("total"), F.count(F.lit(1)).alias("innings")
     )
     log = UpdateLog(totals_path, ["player_id", "season"], totals.schema)
-    query = (
+    query = _start(
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(log.write_batch)
-        .trigger(availableNow=True)
-        .start()
+        .trigger(availableNow=True),
+        spark,
+        state_partitions,
     )
     _run(query)
     return log.current(spark)
