@@ -112,3 +112,18 @@ def test_update_log_snapshots_give_the_same_result(spark, workdir):
     assert log._latest_snapshot(spark) == 4
     log.write_batch(spark.createDataFrame([("a", 9)], schema), 4)
     assert {r.k: r.n for r in log.current(spark).collect()}["a"] == 9
+
+
+def test_state_partitions_are_fixed_in_the_checkpoint(spark, workdir, sf001):
+    import json as _json
+
+    innings = spark.read.parquet(f"{sf001}/innings.parquet")
+    _stage(innings, f"{workdir}/src", "loaded_at")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    jobs.running_season_totals(
+        jobs.watch_parquet(spark, f"{workdir}/src", jobs.INNINGS_SCHEMA), f"{workdir}/t", f"{workdir}/k", state_partitions=3
+    )
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    with open(f"{workdir}/k/offsets/0") as f:
+        metadata = _json.loads(f.read().splitlines()[1])
+    assert metadata["conf"]["spark.sql.shuffle.partitions"] == "3"
