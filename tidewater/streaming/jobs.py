@@ -2,10 +2,11 @@
 
 Each function takes a streaming DataFrame (or a folder to watch), output folders
 and a checkpoint folder, runs every available input to completion and returns
-the result accumulated so far.  Stateful jobs take ``state_partitions``: the number
-of state partitions, fixed when the stream first starts.  State lives in the checkpoint; for large keyed
-state set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB
-provider so state is kept on local disk instead of the JVM heap.
+the result accumulated so far.  Stateful jobs take ``state_partitions``, the
+number of state partitions, fixed when the stream first starts.  State lives in
+the checkpoint; for large keyed state set
+``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider so
+state is kept on local disk instead of the JVM heap.
 """
 
 from __future__ import annotations
