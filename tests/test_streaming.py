@@ -18,8 +18,8 @@ def test_season_totals_resume_without_double_counting(spark, workdir, sf001):
     cut = dt.datetime(2015, 1, 1)
     for part in (innings.where(F.col("loaded_at") < cut), innings.where(F.col("loaded_at") >= cut)):
         _stage(part, src, "loaded_at")
-        result = jobs.running_season_totals(jobs.watch_parquet(spark, src, jobs.INNINGS_SCHEMA), out, ckpt)
-    again = jobs.running_season_totals(jobs.watch_parquet(spark, src, jobs.INNINGS_SCHEMA), out, ckpt)
+        result = jobs.running_season_totals(jobs.watch_parquet(spark, src, jobs.INNINGS_SCHEMA, max_files_per_trigger=1), out, ckpt)
+    again = jobs.running_season_totals(jobs.watch_parquet(spark, src, jobs.INNINGS_SCHEMA, max_files_per_trigger=1), out, ckpt)
     sql = """SELECT player_id, season, CAST(SUM(runs) AS BIGINT) AS total, CAST(COUNT(*) AS BIGINT) AS innings
              FROM (SELECT DISTINCT * FROM innings WHERE player_id IS NOT NULL) GROUP BY player_id, season"""
     assert_same(result, sql, sf001)
@@ -39,7 +39,7 @@ def test_address_counts_and_quarantine(spark, workdir):
     for i in range(3):
         _stage(df.where(F.col("log_id") == i + 1), src, "received_at")
         got = jobs.running_address_counts(
-            jobs.watch_parquet(spark, src, jobs.LOG_SCHEMA), f"{workdir}/c", f"{workdir}/q", f"{workdir}/k"
+            jobs.watch_parquet(spark, src, jobs.LOG_SCHEMA, max_files_per_trigger=1), f"{workdir}/c", f"{workdir}/q", f"{workdir}/k"
         )
     assert {r.address: r["count"] for r in got.collect()} == {"x": 2, None: 0, "y": 1, "": 1}
     assert [r.log_id for r in spark.read.parquet(f"{workdir}/q").collect()] == [2]
@@ -59,7 +59,7 @@ def test_hourly_hits_drop_late_lines_only(spark, workdir):
     src = f"{workdir}/src"
     for ids in ([1], [2], [3, 4]):
         _stage(df.where(F.col("log_id").isin(ids)), src, "received_at")
-        got = jobs.hourly_address_hits(jobs.watch_parquet(spark, src, jobs.LOG_SCHEMA), f"{workdir}/h", f"{workdir}/k")
+        got = jobs.hourly_address_hits(jobs.watch_parquet(spark, src, jobs.LOG_SCHEMA, max_files_per_trigger=1), f"{workdir}/h", f"{workdir}/k")
     assert sorted((r.window_start.hour, r.hits) for r in got.collect()) == [(10, 2), (14, 1), (15, 1)]
 
 
@@ -89,7 +89,7 @@ def test_season_totals_with_a_repeat_horizon(spark, workdir, sf001):
     src = f"{workdir}/src"
     _stage(innings, src, "loaded_at")
     got = jobs.running_season_totals(
-        jobs.watch_parquet(spark, src, jobs.INNINGS_SCHEMA), f"{workdir}/t", f"{workdir}/k", repeat_horizon="36500 days"
+        jobs.watch_parquet(spark, src, jobs.INNINGS_SCHEMA, max_files_per_trigger=1), f"{workdir}/t", f"{workdir}/k", repeat_horizon="36500 days"
     )
     sql = """SELECT player_id, season, CAST(SUM(runs) AS BIGINT) AS total, CAST(COUNT(*) AS BIGINT) AS innings
              FROM (SELECT DISTINCT * FROM innings WHERE player_id IS NOT NULL) GROUP BY player_id, season"""

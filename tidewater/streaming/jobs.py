@@ -263,6 +263,7 @@ INNINGS_SCHEMA = T.StructType(
 )
 
 
-def watch_parquet(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream of the Parquet files arriving in ``folder``, oldest first."""
+def watch_parquet(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int = 100) -> DataFrame:
+    """A stream of the Parquet files arriving in ``folder``, oldest first, at most
+    ``max_files_per_trigger`` files per micro-batch."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
