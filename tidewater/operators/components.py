@@ -65,11 +65,11 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     checkpoint_dir(spark)
     clean = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
     nodes = clean.select(F.col(src).alias("node")).unionByName(clean.select(F.col(dst).alias("node"))).distinct()
+    # Every round ends with a checkpoint, so the starting edges need none of their own.
     e = (
         clean.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"))
         .where(F.col("a") != F.col("b"))
         .distinct()
-        .checkpoint(eager=True)
     )
     for _ in range(max_rounds):
         e = _small_star(_large_star(e)).checkpoint(eager=True)
