@@ -22,13 +22,14 @@ def with_row_index(df: DataFrame, order_by: str, idx: str = "idx", partitions: i
     added to the position inside the partition.  ``order_by`` should be unique
     for a repeatable index.
 
-    Without ``partitions`` the range count is the larger of the shuffle partition
-    setting and the input's own split count, so each range stays about the size
-    of an input split however large the table is.
+    Without ``partitions`` the range count is the larger of the input's own split
+    count and the cluster's core count, so each range stays about the size of an
+    input split however large the table is, and small inputs are not cut into
+    hundreds of tiny tasks.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    n = partitions or max(spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
     laid_out = (
         df.repartitionByRange(n, F.col(order_by).asc())
         .sortWithinPartitions(F.col(order_by).asc())

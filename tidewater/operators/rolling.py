@@ -45,13 +45,14 @@ def rolling_mean(
 
     NULL values are ignored; the mean is NULL when all are NULL.  ``order`` must
     make rows unique within a key for a repeatable result.  Rows with a NULL key
-    are left out.
+    are left out.  Without ``partitions`` the range count is the larger of the
+    input's split count and the cluster's core count.
     """
     if preceding < 0:
         raise ValueError("preceding must not be negative")
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    n = partitions or max(spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
     sort_cols = [F.col(key).asc(), *[F.col(c).asc() for c in order]]
     cols = df.columns
     laid = (
