@@ -1,0 +1,58 @@
+"""Cut texts where a byte-level BPE tokenizer surely begins a new token, and remember the ids of the pieces.
+
+The split pattern of such tokenizers joins one space to the word after it, so
+a token always begins at a space between two other characters that are no
+white space.  A text's ids are those of its pieces, one after the other, and as most
+pieces occur again and again, most are encoded once.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable, Iterable
+
+#: White space other than single spaces and line feeds, or the mark used for cutting.
+_UNUSUAL = re.compile("\0|[^\\S \n]|[ \n][ \n]")
+_CUT = re.compile(r"(?<=\S)(?= \S)")
+
+
+def pieces(text: str) -> list[str]:
+    """Parts of ``text`` that can be encoded one by one."""
+    if _UNUSUAL.search(text):
+        return _CUT.split(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+
+
+class PieceCache(dict):
+    """Packed ids by piece.  ``encode`` gets pieces that are not known yet.
+
+    It starts afresh when it holds ``limit`` pieces, which bounds its memory; the most
+    frequent ones are back at once.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 400_000) -> None:
+        self.encode, self.limit = encode, limit
+
+    def ids(self, texts: list[str | None]) -> list[bytes]:
+        """Packed ids of each text; NULL counts as an empty text."""
+        parts = [pieces(text) if text else [] for text in texts]
+        new = set().union(*parts).difference(self)
+        if len(self) + len(new) > self.limit:
+            self.clear()
+            new = set().union(*parts)
+        order = list(new)
+        self.update(zip(order, self.encode(order)))
+        return [b"".join(map(self.__getitem__, part)) for part in parts]
+
+
+def text_groups(texts: list[str | None], size: int = 1 << 20) -> Iterable[list[str | None]]:
+    """Consecutive texts in groups of about ``size`` characters."""
+    group, length = [], 0
+    for text in texts:
+        group.append(text)
+        length += len(text or "")
+        if length >= size:
+            yield group
+            group, length = [], 0
+    if group:
+        yield group
