@@ -25,7 +25,7 @@ from .textarrays import ALNUM, SpanHasher, Texts, find_words, lower_ascii, mix,
 SAMPLE_PER_CLASS = 5000
 
 #: FTRL: learning rate, its smoothing, L1 and L2 strength, and passes over the sample.
-ALPHA, BETA, L1, L2, PASSES = 2.0, 1.0, 12.0, 0.1, 8
+ALPHA, BETA, L1, L2, PASSES = 2.0, 1.0, 12.0, 0.1, 12
 
 TOXIC_SCORE = 0.7
 
@@ -50,13 +50,13 @@ def _sigmoid(x: np.ndarray | float) -> np.ndarray | float:
 def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """Weights of a logistic regression over binary features, and its bias; only weights that are not zero.
 
-    ``rows`` holds the distinct feature hashes of each text.  Features of so few texts that L1 keeps
-    them at zero anyway are left out from the start.
+    ``rows`` holds the distinct feature hashes of each text.  Features of one or two texts are no
+    evidence and are left out from the start.
     """
     if not len(rows):
         return np.zeros(0, np.uint64), np.zeros(0), 0.0
     every, counts = np.unique(np.concatenate(rows), return_counts=True)
-    every = every[counts * PASSES > L1]
+    every = every[counts > 2]
     ids = []
     for row in rows:
         at = np.minimum(np.searchsorted(every, row), max(len(every) - 1, 0))
