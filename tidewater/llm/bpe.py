@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import table_path
-from .pieces import PieceCache, text_groups
+from .pieces import PieceCache, column_groups
 
 #: How byte-level tokenizers cut a text before merging.
 SPLIT = (
@@ -41,7 +41,7 @@ def byte_letters() -> list[str]:
 class Compatible(dict):
     """Whether BPE leaves the token pair ``a * size + b`` side by side; answers are kept."""
 
-    def __init__(self, ranks: dict[int, int], made: list[int], parts: list[tuple[int, int] | None], limit: int = 2_000_000) -> None:
+    def __init__(self, ranks: dict[int, int], made: list[int], parts: list[tuple[int, int] | None], limit: int = 500_000) -> None:
         self.ranks, self.made, self.parts, self.limit = ranks, made, parts, limit
 
     def __missing__(self, pair: int) -> bool:
@@ -146,9 +146,12 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
         state = shared.value
         if "encoder" not in state:
             state["encoder"] = Encoder(state["vocabulary"])
-        packed = [found for group in text_groups(column.to_pylist()) for found in state["encoder"].cache.ids(group)]
-        offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        parts = [pa.array([], pa.list_(pa.int32()))]
+        for group in column_groups(column):
+            packed = state["encoder"].cache.ids(group)
+            offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]).astype(np.int32)
+            parts.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32))))
+        return pa.concat_arrays(parts)
 
     return docs.withColumn(ids, to_ids.asNondeterministic()(F.col(text).cast("string")))
 
@@ -164,7 +167,8 @@ def decode(docs: DataFrame, vocabulary: str, ids: str = "ids", text: str = "deco
             state["bytes"] = token_bytes(state["vocabulary"])
         find = state["bytes"].__getitem__
         rows = (column[i].values for i in range(len(column)))
-        return pa.array([b"".join(map(find, row.to_numpy().tolist())).decode("utf-8", "replace") if row is not None else "" for row in rows], pa.string())
+        decoded = (b"".join(map(find, row.to_numpy().tolist())).decode("utf-8", "replace") if row is not None else "" for row in rows)
+        return pa.array(decoded, pa.string(), size=len(column))
 
     return docs.withColumn(text, to_text.asNondeterministic()(ids))
 

@@ -9,16 +9,20 @@ pieces occur again and again, most are encoded once.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
-#: White space other than single spaces and line feeds, or the mark used for cutting.
-_UNUSUAL = re.compile("\0|[^\\S \n]|[ \n][ \n]")
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+#: White space other than spaces and line feeds, or the mark used for cutting.
+_UNUSUAL = re.compile("[\0\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 
 
 def pieces(text: str) -> list[str]:
     """Parts of ``text`` that can be encoded one by one."""
-    if _UNUSUAL.search(text):
+    if "  " in text or "\n\n" in text or " \n" in text or "\n " in text or _UNUSUAL.search(text):
         return _CUT.split(text)
     return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
@@ -30,9 +34,18 @@ class PieceCache(dict):
     frequent ones are back at once.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 400_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 800_000) -> None:
         self.encode, self.limit = encode, limit
 
+    def learn(self, new: set[str]) -> None:
+        """Add pieces.  A full stop or comma after a letter is a token's start too, so the word before it serves both."""
+        stopped = {piece for piece in new if piece[-1:] in (".", ",") and piece[-2:-1].isalpha()}
+        plain = ((new - stopped) | {piece[:-1] for piece in stopped} | ({".", ","} if stopped else set())).difference(self)
+        order = list(plain)
+        self.update(zip(order, self.encode(order)))
+        for piece in stopped:
+            self[piece] = self[piece[:-1]] + self[piece[-1]]
+
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """Packed ids of each text; NULL counts as an empty text."""
         parts = [pieces(text) if text else [] for text in texts]
@@ -40,19 +53,16 @@ class PieceCache(dict):
         if len(self) + len(new) > self.limit:
             self.clear()
             new = set().union(*parts)
-        order = list(new)
-        self.update(zip(order, self.encode(order)))
+        self.learn(new)
         return [b"".join(map(self.__getitem__, part)) for part in parts]
 
 
-def text_groups(texts: list[str | None], size: int = 1 << 20) -> Iterable[list[str | None]]:
-    """Consecutive texts in groups of about ``size`` characters."""
-    group, length = [], 0
-    for text in texts:
-        group.append(text)
-        length += len(text or "")
-        if length >= size:
-            yield group
-            group, length = [], 0
-    if group:
-        yield group
+def column_groups(column: pa.Array, size: int = 1 << 20) -> Iterator[list[str | None]]:
+    """The texts of a column in groups of about ``size`` bytes, so that few are Python strings at a time."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < len(column):
+        before = sizes[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(sizes, before + size, "right")))
+        yield column.slice(first, last - first).to_pylist()
+        first = last

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path, table_path
 from .bpe import read_vocabulary
-from .pieces import PieceCache, text_groups
+from .pieces import PieceCache, column_groups
 
 END = 2
 
@@ -82,7 +82,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, doc_id: str
         files[1].write(np.zeros(1, "<i8").tobytes())
         for batch in batches:
             numbers = batch.column("doc_id").fill_null(int(_NO_ID)).to_numpy(zero_copy_only=False)
-            for group in text_groups(batch.column("text").to_pylist()):
+            for group in column_groups(batch.column("text")):
                 packed = [ids + last for ids in library.cache.ids(group)]
                 offsets = n_ids + np.cumsum([len(p) // library.dtype.itemsize for p in packed])
                 files[0].write(b"".join(packed))

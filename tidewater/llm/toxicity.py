@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, table_path
+from .sizes import broadcast_if_small
 from .textarrays import ALNUM, SpanHasher, Texts, find_words, lower_ascii, mix, text_blocks
 
 #: About how many labelled texts of each class the model is fitted on.
@@ -83,17 +84,22 @@ def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np
     return every[used], final[used], float(final[-1])
 
 
-def learn(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_per_class: int = SAMPLE_PER_CLASS) -> tuple[np.ndarray, np.ndarray, float]:
-    """Fit the model on about ``sample_per_class`` texts of each class.
+def learn(
+    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", sample_per_class: int = SAMPLE_PER_CLASS
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Fit the model on about ``sample_per_class`` labelled texts of each class.
 
-    Which texts are taken depends on their hash alone.  Rows without text or label teach
-    nothing; without any row the model has no weights.
+    Which labels are taken depends on the hash of the document's id alone.  The sample of labels
+    is small, so it goes to the documents and no other text moves.  Rows without id, text or
+    label teach nothing; without any row the model has no weights.
     """
-    checkpoint_dir(labelled.sparkSession)
-    known = labelled.select(F.col(text).cast("string").alias("text"), (F.col(label) == 1).alias("label")).dropna()
+    checkpoint_dir(docs.sparkSession)
+    known = labels.select(F.col(doc_id).alias("_id"), (F.col(label) == 1).alias("label")).dropna()
     sizes = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+    draw = F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) / 1_000_000
     share = F.when(F.col("label"), sample_per_class / max(sizes.get(True, 0), 1)).otherwise(sample_per_class / max(sizes.get(False, 0), 1))
+    drawn = known.where(draw < share).checkpoint()
+    texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).cast("string").alias("text")).where("text IS NOT NULL")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,7 +116,7 @@ def learn(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_
         keys, weights, bias = fit_ftrl([np.frombuffer(k, np.uint64) for k in rows["keys"]], rows["label"].to_numpy(float))
         yield pd.DataFrame({"keys": [keys.tobytes()], "weights": [weights.tobytes()], "bias": [bias]})
 
-    sample = known.where(draw < share).mapInArrow(hashed, "label boolean, keys binary")
+    sample = texts.join(broadcast_if_small(drawn), "_id").select("label", "text").mapInArrow(hashed, "label boolean, keys binary")
     model = sample.repartition(1).mapInPandas(fit, "keys binary, weights binary, bias double").first()
     if model is None:
         return np.zeros(0, np.uint64), np.zeros(0), 0.0
@@ -147,5 +153,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of those that are not held out."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out()).select("doc_id", "toxic")
-    found = score(docs, learn(docs.join(labels, "doc_id")))
+    found = score(docs, learn(docs, labels))
     return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
