@@ -1,13 +1,5 @@
 import pytest
-
-SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-
-WORDS = "the river runs past old stone mills where people once ground wheat and barley for bread every autumn before snow came".split()
-
-
-def sentence(seed: int, n: int = 40) -> str:
-    """Words in an order that depends on ``seed``."""
-    return " ".join(WORDS[(seed * 7 + i * i + i * seed) % len(WORDS)] + str((seed + i) % 13) for i in range(n))
+from corpus_samples import SCHEMA
 
 
 @pytest.fixture(scope="session")
@@ -19,10 +11,3 @@ def make_docs(spark):
         return spark.createDataFrame([(i, t, lang, source, len(t or "")) for i, t in pairs], SCHEMA)
 
     return make
-
-
-#: Texts that break careless code.  All of them are made up for the tests.
-ODD_TEXTS = [
-    None, "", " ", "\n\n", "a", "  two  spaces ", "tab\tand\r\nline", "x" * 200_000, "word " * 50_000, "日本語のテキスト", "é" * 99,
-    "\0 zero \x1c\x85\xa0", "don't I'll WE'VE 12 3a", "<|endoftext|> x<|endoftext|>", "🙂🙂 👍🏽", "same text", "same text",
-]

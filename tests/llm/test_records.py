@@ -6,13 +6,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from corpus_samples import ODD_TEXTS, SCHEMA, sentence
 from tokenizers import Tokenizer
 
 from tidewater.llm import bpe, chat, licenses, token_files, toxicity, warc
 
-from .conftest import ODD_TEXTS, SCHEMA, sentence
-
 
 @pytest.fixture(scope="module")
 def vocabulary():
@@ -41,11 +41,11 @@ def test_ids_equal_the_library_and_decode_to_the_text(make_docs, vocabulary, lib
     assert [r["decoded"] for r in rows] == [t or "" for t in texts]
 
 
-def test_piece_cache_starts_afresh_when_full(vocabulary, library):
+def test_piece_table_starts_afresh_when_full(vocabulary, library):
     encoder = bpe.Encoder(vocabulary)
-    encoder.cache.limit = 5
-    texts = [sentence(i, 8) for i in range(4)]
-    assert [np.frombuffer(ids, np.int32).tolist() for t in texts for ids in encoder.cache.ids([t])] == [library(t) for t in texts]
+    encoder.pieces.limit = 5
+    for text in [sentence(i, 8) for i in range(4)]:
+        assert [ids.tolist() for ids, _ in encoder.pieces.texts(pa.array([text]))] == [library(text)]
 
 
 def test_token_files_round_trip(make_docs, spark, vocabulary, library, workdir):

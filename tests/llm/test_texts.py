@@ -5,11 +5,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from corpus_samples import ODD_TEXTS, SCHEMA, sentence
 
 from tidewater.llm import contamination, language, near_duplicates, quality
 
-from .conftest import ODD_TEXTS, SCHEMA, sentence
-
 
 def alnum_words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))

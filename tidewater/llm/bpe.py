@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import table_path
-from .pieces import PieceCache, column_groups
+from .piece_ids import PieceIds
 
 #: How byte-level tokenizers cut a text before merging.
 SPLIT = (
@@ -97,7 +97,7 @@ class Encoder:
         self.tokens.make_automaton()
         self.split = regex.compile(SPLIT)
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-        self.cache = PieceCache(self.encode_pieces)
+        self.pieces = PieceIds(self.encode_pieces, np.int32)
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word, given in the vocabulary's letters."""
@@ -113,7 +113,7 @@ class Encoder:
             end = back[end]
         return out[::-1]
 
-    def encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+    def encode_pieces(self, pieces: list[str]) -> Iterator[list[int]]:
         for piece in pieces:
             ids: list[int] = []
             for part in self.special_split.split(piece) if self.special_split else [piece]:
@@ -122,7 +122,7 @@ class Encoder:
                     continue
                 for word in self.split.findall(part):
                     ids += self.encode_word(word.encode().decode("latin-1").translate(self.letters))
-            yield np.array(ids, np.int32).tobytes()
+            yield ids
 
 
 def token_bytes(vocabulary: str) -> dict[int, bytes]:
@@ -147,10 +147,8 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
         if "encoder" not in state:
             state["encoder"] = Encoder(state["vocabulary"])
         parts = [pa.array([], pa.list_(pa.int32()))]
-        for group in column_groups(column):
-            packed = state["encoder"].cache.ids(group)
-            offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]).astype(np.int32)
-            parts.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32))))
+        for found, offsets in state["encoder"].pieces.texts(column):
+            parts.append(pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(found)))
         return pa.concat_arrays(parts)
 
     return docs.withColumn(ids, to_ids.asNondeterministic()(F.col(text).cast("string")))

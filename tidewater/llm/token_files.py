@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path, table_path
 from .bpe import read_vocabulary
-from .pieces import PieceCache, column_groups
+from .piece_ids import PieceIds
+from .sizes import one_task_per_row
 
 END = 2
 
@@ -36,7 +37,7 @@ _NO_ID = np.iinfo(np.int64).min
 
 
 class Library:
-    """Packed ids from the ``tokenizers`` library."""
+    """Ids from the ``tokenizers`` library."""
 
     def __init__(self, vocabulary: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
@@ -46,11 +47,10 @@ class Library:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.dtype = id_type(self.tokenizer.get_vocab_size())
-        self.cache = PieceCache(self.encode)
+        self.pieces = PieceIds(self.encode, self.dtype)
 
-    def encode(self, pieces: list[str]) -> Iterator[bytes]:
-        for found in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
-            yield np.array(found.ids, self.dtype).tobytes()
+    def encode(self, pieces: list[str]) -> Iterator[list[int]]:
+        return (found.ids for found in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
 
 
 def id_type(vocabulary_size: int) -> np.dtype:
@@ -72,7 +72,6 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, doc_id: str
         if "library" not in state:
             state["library"] = Library(state["vocabulary"])
         library = state["library"]
-        last = np.array([end], library.dtype).tobytes()
         part = TaskContext.get().partitionId()
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
@@ -82,12 +81,11 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, doc_id: str
         files[1].write(np.zeros(1, "<i8").tobytes())
         for batch in batches:
             numbers = batch.column("doc_id").fill_null(int(_NO_ID)).to_numpy(zero_copy_only=False)
-            for group in column_groups(batch.column("text")):
-                packed = [ids + last for ids in library.cache.ids(group)]
-                offsets = n_ids + np.cumsum([len(p) // library.dtype.itemsize for p in packed])
-                files[0].write(b"".join(packed))
-                files[1].write(offsets.astype("<i8").tobytes())
-                n_ids, n_docs = int(offsets[-1]), n_docs + len(group)
+            for ids, offsets in library.pieces.texts(batch.column("text")):
+                files[0].write(np.insert(ids, offsets[1:], end).tobytes())
+                ends = n_ids + offsets[1:] + np.arange(1, len(offsets))
+                files[1].write(ends.astype("<i8").tobytes())
+                n_ids, n_docs = int(ends[-1]), n_docs + len(ends)
             files[2].write(numbers.astype("<i8").tobytes())
         for file in files:
             file.close()
@@ -141,7 +139,7 @@ def read_token_files(parts: DataFrame, ids_per_batch: int = 1 << 20) -> DataFram
                 )
                 first = last
 
-    return parts.repartition("part").mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return one_task_per_row(parts).mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:

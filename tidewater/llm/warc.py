@@ -12,6 +12,7 @@ records it hits and no others.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -24,8 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, scratch_path, table_path
+from .sizes import one_task_per_row
 
 VERSION = b"WARC/1."
+_VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
 GZIP = b"\x1f\x8b\x08"
 
 #: Payloads of at least this many bytes are stored once.
@@ -118,11 +121,11 @@ def _record(window: _Window, at: int) -> Record:
     if window.get(at, len(GZIP)) == GZIP:
         content, end = _member(window, at)
         head, found, rest = content.partition(b"\r\n\r\n")
-        if not head.startswith(VERSION) or not found:
+        if not _VERSION_LINE.match(head + b"\r\n") or not found:
             raise _Damaged("no version line")
         fields = _fields(head)
         block = rest[: _length(fields)]
-    elif window.get(at, len(VERSION)) == VERSION:
+    elif _VERSION_LINE.match(window.get(at, len(VERSION) + 3)):
         stop = window.find(b"\r\n\r\n", at)
         if stop == window.size:
             raise _Damaged("cut off")
@@ -279,7 +282,7 @@ def read_archives(archives: DataFrame, path: str = "path", payloads: bool = True
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = ", ".join(f"`{k}` {v}" for k, v in _ROW.items())
-    return archives.select(F.col(path).alias("path")).repartition("path").mapInArrow(read, schema)
+    return one_task_per_row(archives.select(F.col(path).alias("path"))).mapInArrow(read, schema)
 
 
 def _describe(record: Record, payloads: bool) -> dict[str, Any]:
