@@ -39,6 +39,8 @@ def test_ids_equal_the_library_and_decode_to_the_text(make_docs, vocabulary, lib
     rows = bpe.decode(encoded, vocabulary).orderBy("doc_id").collect()
     assert [r["ids"] for r in rows] == [library(t) for t in texts]
     assert [r["decoded"] for r in rows] == [t or "" for t in texts]
+    both = bpe.encode_and_decode(make_docs(texts), vocabulary).orderBy("doc_id").collect()
+    assert both == rows
 
 
 def test_piece_table_starts_afresh_when_full(vocabulary, library):
@@ -110,7 +112,7 @@ def test_salvage_recovers_records_after_damage(zipped):
     cut = records[0] + records[1][:-900] + b"".join(records[2:])
     assert salvage(cut) == ([ids[0], *ids[2:]], [(second, second + len(records[1]) - 900)])
     foreign = records[0] + b"\x1f\x8b\x08 WARC/1. no record" * 3 + b"".join(records[1:])
-    assert salvage(foreign) == (ids, [(second, second + 69)])
+    assert salvage(foreign) == (ids, [(second, second + 63)])
     assert salvage(b"".join(records)[:-10])[0] == ids[:4]
     assert salvage(b"nothing here") == ([], [(0, 12)])
     assert salvage(b"") == ([], [])

@@ -13,11 +13,13 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from typing import Any
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,12 +127,30 @@ class Encoder:
             yield ids
 
 
-def token_bytes(vocabulary: str) -> dict[int, bytes]:
-    """The bytes that each id stands for."""
-    content = json.loads(vocabulary)
-    values = {letter: b for b, letter in enumerate(byte_letters())}
-    out = {i: bytes(values[c] for c in token) for token, i in content["model"]["vocab"].items()}
-    return out | {t["id"]: t["content"].encode() for t in content["added_tokens"]}
+class Decoder:
+    """The text that ids of a vocabulary file stand for, special tokens included."""
+
+    def __init__(self, vocabulary: str) -> None:
+        content = json.loads(vocabulary)
+        values = {letter: b for b, letter in enumerate(byte_letters())}
+        self.bytes = {i: bytes(values[c] for c in token) for token, i in content["model"]["vocab"].items()}
+        self.bytes |= {t["id"]: t["content"].encode() for t in content["added_tokens"]}
+
+    def text(self, ids: np.ndarray) -> str:
+        """Bytes that are no UTF-8 become U+FFFD."""
+        return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
+def _once(shared: Broadcast, kind: type) -> Any:
+    """An encoder or decoder of the broadcast vocabulary, built once in each worker."""
+    state = shared.value
+    if kind.__name__ not in state:
+        state[kind.__name__] = kind(state["vocabulary"])
+    return state[kind.__name__]
+
+
+def _lists(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
 
 
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -143,34 +163,42 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
 
     @F.arrow_udf("array<int>")
     def to_ids(column: pa.Array) -> pa.Array:
-        state = shared.value
-        if "encoder" not in state:
-            state["encoder"] = Encoder(state["vocabulary"])
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for found, offsets in state["encoder"].pieces.texts(column):
-            parts.append(pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(found)))
-        return pa.concat_arrays(parts)
+        found = _once(shared, Encoder).pieces.texts(column)
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *[_lists(*part) for part in found]])
 
     return docs.withColumn(ids, to_ids.asNondeterministic()(F.col(text).cast("string")))
 
 
 def decode(docs: DataFrame, vocabulary: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
-    """Add ``text``, what the ids stand for, special tokens included; bytes that are no UTF-8 become U+FFFD."""
+    """Add ``text``, what the ids stand for, special tokens included; NULL ids are an empty text."""
     shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary})
 
     @F.arrow_udf("string")
     def to_text(column: pa.Array) -> pa.Array:
-        state = shared.value
-        if "bytes" not in state:
-            state["bytes"] = token_bytes(state["vocabulary"])
-        find = state["bytes"].__getitem__
+        decoder = _once(shared, Decoder)
         rows = (column[i].values for i in range(len(column)))
-        decoded = (b"".join(map(find, row.to_numpy().tolist())).decode("utf-8", "replace") if row is not None else "" for row in rows)
-        return pa.array(decoded, pa.string(), size=len(column))
+        return pa.array(["" if row is None else decoder.text(row.to_numpy()) for row in rows], pa.string())
 
     return docs.withColumn(text, to_text.asNondeterministic()(ids))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """:func:`encode` followed by :func:`decode`, in one Python worker instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary})
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def both(column: pa.Array) -> pa.Array:
+        decoder = _once(shared, Decoder)
+        lists, texts = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
+        for found, offsets in _once(shared, Encoder).pieces.texts(column):
+            lists.append(_lists(found, offsets))
+            texts.append(pa.array([decoder.text(found[a:b]) for a, b in zip(offsets[:-1], offsets[1:])], pa.string()))
+        return pa.StructArray.from_arrays([pa.concat_arrays(lists), pa.concat_arrays(texts)], ["ids", "decoded"])
+
+    found = docs.withColumn("_both", both.asNondeterministic()(F.col(text).cast("string")))
+    return found.withColumns({ids: F.col("_both.ids"), decoded: F.col("_both.decoded")}).drop("_both")
+
+
 def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
     """Content of a tokenizer file in ``folder``, by default the folder named by ``TOKENIZER_DIR``."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
@@ -186,9 +214,9 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     vocabulary = read_vocabulary()
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    decoded = decode(token_table(docs, vocabulary), vocabulary)
-    return decoded.select(
-        "doc_id", "n_tokens",
+    return encode_and_decode(docs.select("doc_id", "text"), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

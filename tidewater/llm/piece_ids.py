@@ -74,7 +74,7 @@ class PieceIds:
     def texts(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For some consecutive texts at a time: their ids, one text after the other, and where each text's begin
         (with one more entry for the end).  A NULL text has none."""
-        for data, offsets in text_blocks(column, 4 << 20):
+        for data, offsets in text_blocks(column, 2 << 20):
             starts = piece_starts(data, offsets)
             ends = np.append(starts[1:], len(data))[: len(starts)]
             keys, first, which = np.unique(self.hasher(data, starts, ends), return_index=True, return_inverse=True)
