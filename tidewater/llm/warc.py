@@ -154,15 +154,20 @@ def payload(record: Record) -> bytes:
 
 
 def read_records(file: Any, size: int) -> Iterator[Record | Gap]:
-    """Every valid record of an archive, and the gaps between them."""
+    """Every valid record of an archive, and the gaps between them.
+
+    An archive that begins with a gzip member has members only: a version line that shows
+    through inside a damaged one is not taken for a record.
+    """
     window, at = _Window(file, size), 0
+    marks = (GZIP,) if window.get(0, len(GZIP)) == GZIP else (GZIP, VERSION)
     while at < size:
         try:
             record = _record(window, at)
         except _Damaged as problem:
             start, reason = at, str(problem)
             while at < size:
-                at = min(window.find(GZIP, at + 1), window.find(VERSION, at + 1))
+                at = min(window.find(mark, at + 1) for mark in marks)
                 try:
                     record = _record(window, at) if at < size else None
                 except _Damaged:
