@@ -1,7 +1,7 @@
 """Column expressions used across the jobs."""
 
 from .json import parse_json_column
-from .payloads import parse_lenient, parse_strict, with_parsed_payload
+from .payloads import parse_strict, with_parsed_payload
 from .text import archive_kind, base_name, name_key, normalize_header, strip_gz, trim_spaces, zero_pad
 
 __all__ = [
@@ -10,7 +10,6 @@ __all__ = [
     "name_key",
     "normalize_header",
     "parse_json_column",
-    "parse_lenient",
     "parse_strict",
     "strip_gz",
     "trim_spaces",

@@ -1,47 +1,36 @@
 """Access-log payloads: JSON objects ``{"user": BIGINT, "ts": "...", "ips": [STRING, ...]}``.
 
-Parsing uses ``from_json`` with a declared schema (no inference pass).  A payload is
-*valid* when it is one JSON object whose fields fit the schema; null, empty, truncated
-and non-object texts are invalid.  Validity is detected with the parser's
-corrupt-record column, so the whole check stays inside the JVM.
+A payload is *valid* when its text is one JSON object, whatever its fields hold; NULL, empty,
+truncated and other texts are invalid.  A field of another type than expected is converted
+where Spark can and is NULL otherwise.  Payloads are parsed inside a pair of brackets: text after the
+object, or a second object, then is no JSON or makes a longer array, so it is noticed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .text import trim_spaces
 
-TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-CORRUPT = "_corrupt"
+_FIELDS = {"user": "bigint", "ts": "timestamp_ntz", "ips": "array<string>"}
 
-PAYLOAD_SCHEMA = T.StructType(
-    [
-        T.StructField("user", T.LongType()),
-        T.StructField("ts", T.TimestampNTZType()),
-        T.StructField("ips", T.ArrayType(T.StringType())),
-    ]
-)
 
-_LENIENT_SCHEMA = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
+def _bracketed(payload: Column | str) -> Column:
+    c = F.col(payload) if isinstance(payload, str) else payload
+    return F.concat(F.lit("["), c, F.lit("]"))
 
 
-def parse_lenient(payload: Column | str) -> Column:
-    """Struct ``(user, ts, ips, _corrupt)``; ``_corrupt`` holds the text of a payload that failed to parse."""
-    c = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(
-        c,
-        _LENIENT_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "timestampNTZFormat": TS_FORMAT},
-    )
+def _is_one_object(parsed: Column) -> Column:
+    """Whether the parsed, bracketed payload holds exactly one object."""
+    return F.coalesce(F.schema_of_variant(parsed).startswith("ARRAY<OBJECT<") & F.try_variant_get(parsed, "$[1]", "variant").isNull(), F.lit(False))
 
 
 def parse_strict(payload: Column | str) -> Column:
-    """Struct ``(user, ts, ips)``; any malformed payload fails the job (``FAILFAST``)."""
-    c = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(c, PAYLOAD_SCHEMA, {"mode": "FAILFAST", "timestampNTZFormat": TS_FORMAT})
+    """Struct ``(user, ts, ips)``; a payload that is not one JSON object fails the job."""
+    parsed = F.parse_json(_bracketed(payload))
+    checked = F.when(_is_one_object(parsed), parsed).otherwise(F.raise_error(F.lit("payload is not one JSON object")).cast("variant"))
+    return F.struct(*[F.try_variant_get(checked, f"$[0].{name}", kind).alias(name) for name, kind in _FIELDS.items()])
 
 
 def with_parsed_payload(logs: DataFrame, payload: str = "payload") -> DataFrame:
@@ -49,30 +38,21 @@ def with_parsed_payload(logs: DataFrame, payload: str = "payload") -> DataFrame:
 
     Invalid payloads get null fields.  Columns of ``logs`` are kept.
     """
-    j = parse_lenient(payload)
-    parsed = logs.withColumn("_j", j)
-    valid = (
-        F.col(payload).isNotNull()
-        & F.col("_j").isNotNull()
-        & F.col(f"_j.{CORRUPT}").isNull()
-        & F.col(payload).rlike(r"^\s*\{")
-    )
-    return (
-        parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
-        .withColumn("user", F.when(F.col("valid"), F.col("_j.user")))
-        .withColumn("ts", F.when(F.col("valid"), F.col("_j.ts")))
-        .withColumn("ips", F.when(F.col("valid"), F.col("_j.ips")))
-        .drop("_j")
-    )
-
-
-def address_occurrences(parsed: DataFrame, *keep: str, drop_empty: bool = False) -> DataFrame:
+    parsed = logs.withColumn("_j", F.try_parse_json(_bracketed(payload))).withColumn("valid", _is_one_object(F.col("_j")))
+    fields = {name: F.when(F.col("valid"), F.try_variant_get("_j", f"$[0].{name}", kind)) for name, kind in _FIELDS.items()}
+    return parsed.withColumns(fields).drop("_j")
+
+
+def address_occurrences(parsed: DataFrame, *keep: str, drop_empty: bool = False, where: Column | None = None) -> DataFrame:
     """One row per array element of valid payloads: the kept columns, ``pos`` and ``address``.
 
     ``address`` is the element trimmed of U+0020 spaces; null elements stay null.
-    With ``drop_empty`` null and empty addresses are left out.
+    With ``drop_empty`` null and empty addresses are left out, and with ``where`` all elements of lines
+    that do not meet it.  Lines without elements are dropped after the arrays are expanded:
+    a filter before that would be pushed below the parsing and parse each payload again.
     """
-    rows = parsed.where(F.col("valid")).select(*keep, F.posexplode("ips").alias("pos", "element"))
+    ips = F.col("ips") if where is None else F.when(where, F.col("ips"))
+    rows = parsed.select(*keep, F.posexplode_outer(ips).alias("pos", "element")).where("pos IS NOT NULL")
     rows = rows.withColumn("address", trim_spaces("element"))
     if drop_empty:
         rows = rows.where(F.col("address").isNotNull() & (F.col("address") != ""))

@@ -103,29 +103,14 @@ def glob_to_regex(pattern: str) -> str:
     return "".join(out)
 
 
-def first_line(content: Column | str) -> Column:
-    """First line of a binary file body decoded as UTF-8, without its LF or CRLF ending.
-
-    A byte-order mark and tabs are kept as they are.
-    """
-    text = F.decode(_col(content), "UTF-8")
-    line = F.substring_index(text, "\n", 1)
-    return F.regexp_replace(line, "\r$", "")
-
-
-def first_line_raw(content: Column | str, probe: int = 1 << 16) -> Column:
+def first_line_raw(content: Column | str) -> Column:
     """Content up to and including the first LF (all of it when there is none), decoded as UTF-8.
 
-    Only the first ``probe`` bytes are decoded when the line ends within them;
-    longer first lines fall back to decoding the whole body.
+    The LF is looked for in the content read as ISO-8859-1, where a byte is a character,
+    so its place cuts the bytes and never a character.
     """
-    head = F.decode(F.substring(_col(content), 1, probe), "UTF-8")
-    text = F.decode(_col(content), "UTF-8")
-    return (
-        F.when(F.instr(head, "\n") > 0, F.concat(F.substring_index(head, "\n", 1), F.lit("\n")))
-        .when(F.instr(text, "\n") > 0, F.concat(F.substring_index(text, "\n", 1), F.lit("\n")))
-        .otherwise(text)
-    )
+    end = F.instr(F.decode(_col(content), "ISO-8859-1"), "\n")
+    return F.decode(F.when(end > 0, F.substring(_col(content), F.lit(1), end)).otherwise(_col(content)), "UTF-8")
 
 
 def _name_key_py(s: str | None) -> str | None:

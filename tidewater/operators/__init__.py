@@ -1,6 +1,6 @@
 """DataFrame transforms: each takes DataFrames (and column names) and returns a DataFrame."""
 
-from .arrays import element_frequency, explode_positions, value_frequency
+from .arrays import element_frequency
 from .components import connected_components
 from .counts import counts_with_condition, filter_rows, record_count, table_row_counts
 from .indexing import with_row_index
@@ -21,7 +21,6 @@ __all__ = [
     "connected_components",
     "counts_with_condition",
     "element_frequency",
-    "explode_positions",
     "filter_rows",
     "frequent_values",
     "nth_by_key",
@@ -36,6 +35,5 @@ __all__ = [
     "top_dense",
     "top_k_with_ties",
     "totals",
-    "value_frequency",
     "with_row_index",
 ]

@@ -1,4 +1,4 @@
-"""Array explosion and element frequencies."""
+"""Element frequencies of arrays."""
 
 from __future__ import annotations
 
@@ -8,23 +8,12 @@ from pyspark.sql import functions as F
 from ..functions.text import trim_spaces
 
 
-def explode_positions(df: DataFrame, array_col: str, *keep: str, pos: str = "pos", element: str = "element") -> DataFrame:
-    """One row per array element with its 0-based position; NULL and empty arrays give no rows."""
-    return df.select(*keep, F.posexplode(array_col).alias(pos, element))
-
-
 def element_frequency(df: DataFrame, array_col: str, element: str = "element", count: str = "count") -> DataFrame:
     """Count each trimmed element over all arrays; repeats within one array count.
 
     ``count`` counts non-NULL occurrences, so NULL elements form one group with
-    count 0.  The aggregation is partial on the map side: a hot element ships
-    one partial count per task.
+    count 0.  NULL and empty arrays have no elements.  The aggregation is partial on the map side:
+    a hot element ships one partial count per task.
     """
-    exploded = df.select(F.explode(array_col).alias("_e"))
+    exploded = df.select(F.posexplode_outer(array_col).alias("_pos", "_e")).where("_pos IS NOT NULL")
     return exploded.groupBy(trim_spaces("_e").alias(element)).agg(F.count(F.col("_e")).alias(count))
-
-
-def value_frequency(df: DataFrame, value: str, out: str | None = None, count: str = "count") -> DataFrame:
-    """Count non-NULL occurrences per distinct value (NULL forms a group with count 0)."""
-    out = out or value
-    return df.groupBy(F.col(value).alias(out)).agg(F.count(value).alias(count))

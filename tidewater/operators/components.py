@@ -54,7 +54,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """Map every node that has an edge to the smallest node id of its component.
 
     ``edges`` holds undirected edges between ``src`` and ``dst`` (integer ids,
@@ -71,12 +71,9 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
         .where(F.col("a") != F.col("b"))
         .distinct()
     )
-    for _ in range(max_rounds):
+    e = _small_star(_large_star(e)).checkpoint(eager=True)
+    while not _is_star_forest(e):
         e = _small_star(_large_star(e)).checkpoint(eager=True)
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return nodes.join(e.withColumnRenamed("a", "node"), "node", "left").select(
         "node", F.coalesce(F.col("b"), F.col("node")).alias("component")
     )

@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.payloads import address_occurrences, with_parsed_payload
-from ..functions.text import trim_spaces
+from ..operators.arrays import element_frequency
 from ..sources.delimited import string_schema
 from ..sources.files import relative_to, source_file_path
 from .sinks import UpdateLog
@@ -111,8 +111,7 @@ def running_address_counts(
     """
     spark = logs.sparkSession
     parsed = with_parsed_payload(logs)
-    elements = parsed.where(F.col("valid")).select(F.explode("ips").alias("_e"))
-    counts = elements.groupBy(trim_spaces("_e").alias("address")).agg(F.count("_e").alias("count"))
+    counts = element_frequency(parsed, "ips", element="address")
     log = UpdateLog(counts_path, ["address"], counts.schema)
     counting = _start(
         counts.writeStream.outputMode("update")
@@ -150,31 +149,27 @@ def hourly_address_hits(
     """Hits per address and event-time hour over a stream of raw log lines.
 
     A line is dropped when it arrived more than ``lateness`` after its event
-    time.  The hour is computed from the event time's wall clock as written, so
-    no session time zone enters.  The watermark trails the newest event hour by
-    ``lateness`` plus ``disorder`` (how far out of order lines may arrive) plus
-    the hour itself, so every kept line is still counted while state for older
-    hours is evicted.  Results are kept current in an update log; returns
-    ``(window_start, address, hits)``.
+    time.  Hours are computed from the wall clock as written, so no session time
+    zone enters.  The watermark runs on the smaller of a line's event hour and arrival
+    hour: a line dated in the future cannot push it past the lines that arrive with it.  It
+    trails the newest such hour by ``lateness`` plus ``disorder`` (how far out of
+    order lines may arrive) plus the hour itself, so every kept line is still
+    counted while state for older hours is evicted.  Results are kept current in an
+    update log; returns ``(window_start, address, hits)``.
     """
     spark = logs.sparkSession
-    parsed = with_parsed_payload(logs).where(F.col("valid") & F.col("ts").isNotNull())
-    on_time = parsed.where(F.col("received_at") <= F.col("ts") + F.expr(f"INTERVAL {lateness}"))
-    micros = F.expr(f"timestampdiff(MICROSECOND, {_NTZ_EPOCH}, ts)")
-    hourly = on_time.withColumn("event_hour", F.timestamp_micros(micros - F.pmod(micros, F.lit(_HOUR_US))))
-    occ = address_occurrences(hourly, "event_hour", drop_empty=True)
+    on_time = F.col("ts").isNotNull() & (F.col("received_at") <= F.col("ts") + F.expr(f"INTERVAL {lateness}"))
+    hours = {"event_hour": _hour("ts"), "state_hour": F.least(_hour("ts"), _hour("received_at"))}
+    occ = address_occurrences(with_parsed_payload(logs).withColumns(hours), "event_hour", "state_hour", drop_empty=True, where=on_time)
     watermark = _add_intervals(_add_intervals(lateness, disorder), "1 hour")
+    as_written = lambda hour: F.expr(f"timestampadd(MICROSECOND, unix_micros({hour}), {_NTZ_EPOCH})")
     hits = (
-        occ.withWatermark("event_hour", watermark)
-        .groupBy("event_hour", "address")
+        occ.withWatermark("state_hour", watermark)
+        .groupBy("state_hour", "event_hour", "address")
         .agg(F.count(F.lit(1)).alias("hits"))
-        .select(
-            F.expr(f"timestampadd(MICROSECOND, unix_micros(event_hour), {_NTZ_EPOCH})").alias("window_start"),
-            "address",
-            "hits",
-        )
+        .select(as_written("state_hour").alias("state_hour"), as_written("event_hour").alias("window_start"), "address", "hits")
     )
-    log = UpdateLog(hits_path, ["window_start", "address"], hits.schema)
+    log = UpdateLog(hits_path, ["state_hour", "window_start", "address"], hits.schema)
     query = _start(
         hits.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -184,7 +179,13 @@ def hourly_address_hits(
         state_partitions,
     )
     _run(query)
-    return log.current(spark)
+    return log.current(spark).groupBy("window_start", "address").agg(F.sum("hits").alias("hits"))
+
+
+def _hour(time: str) -> Column:
+    """Start of the wall-clock hour of a timestamp without time zone."""
+    micros = F.expr(f"timestampdiff(MICROSECOND, {_NTZ_EPOCH}, {time})")
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(_HOUR_US)))
 
 
 def _add_intervals(a: str, b: str) -> str:
