@@ -127,14 +127,38 @@ def test_consolidate_reads_data_folders_recursively(spark, zone, workdir):
 def test_gzip_expand_fails_on_truncated_stream(spark, zone, workdir):
     with pytest.raises(Exception):
         landing.expand_gzip(spark, zone, f"{workdir}/gz")
-    assert not any(n.startswith("part-") for _, _, names in os.walk(f"{workdir}/gz") for n in names)
+    assert os.listdir(workdir) == []
 
 
 def test_gzip_expand_numbers_lines(spark, zone, workdir):
     got = landing.expand_gzip(spark, zone, f"{workdir}/gz", pattern="scores_e*.gz").orderBy("line_no").collect()
     assert [tuple(r) for r in got] == [("scores_e.csv", 1, HEADER.strip()), ("scores_e.csv", 2, "6,7,2021")]
-    copy = [r.value for r in spark.read.text(f"{workdir}/gz/file_name=scores_e.csv").collect()]
-    assert copy == [HEADER.strip(), "6,7,2021"]
+    copies = [os.path.join(d, n) for d, _, names in os.walk(f"{workdir}/gz") for n in names]
+    assert [os.path.basename(c) for c in copies] == ["scores_e.csv"]
+    assert open(copies[0]).read().splitlines() == [HEADER.strip(), "6,7,2021"]
+
+
+def test_gzip_copies_of_one_name_stay_apart(spark, workdir):
+    for day, body in (("d1", b"a\r\n\nb"), ("d2", b"c\n")):
+        _put(workdir, f"in/{day}/scores_x.csv.gz", gzip.compress(body))
+    got = landing.expand_gzip(spark, f"{workdir}/in", f"{workdir}/out").collect()
+    assert sorted(tuple(r) for r in got) == [
+        ("scores_x.csv", 1, "a"), ("scores_x.csv", 1, "c"), ("scores_x.csv", 2, ""), ("scores_x.csv", 3, "b"),
+    ]
+    assert open(f"{workdir}/out/d1/scores_x.csv", "rb").read() == b"a\r\n\nb"
+    assert open(f"{workdir}/out/d2/scores_x.csv", "rb").read() == b"c\n"
+
+
+def test_blank_lines_are_records(spark, workdir):
+    _put(workdir, "in/scores_a.csv", b"\n1,2,2020\n\n3,4\r\n")
+    _put(workdir, "in/scores_b.csv", b"h\n\n5,6,2021,9")
+    # A broken gzip file, made up for the test: it is not chosen, so it must never be opened.
+    _put(workdir, "in/scores_c.csv.gz", gzip.compress(b"x" * 1000)[:20])
+    got = landing.read_conformed_csv(spark, f"{workdir}/in", "scores_*", "p,r,s").collect()
+    assert sorted((tuple(r) for r in got), key=str) == [
+        ("scores_a.csv", "1", "2", "2020"), ("scores_a.csv", "3", "4", None), ("scores_a.csv", None, None, None),
+        ("scores_b.csv", "5", "6", "2021"), ("scores_b.csv", None, None, None),
+    ]
 
 
 def test_tar_members_are_data_only(spark, zone):
@@ -176,8 +200,7 @@ def test_conform_replaces_first_line(spark, zone, contracts, workdir):
 
 def test_roster_keeps_quoted_commas_quotes_and_breaks(spark, zone):
     got = sorted(tuple(r)[1:] for r in landing.read_rosters(spark, zone).collect())
-    # A line break inside a quoted field comes back as LF, also from a CRLF file.
-    assert got == [("1", "Smith, J", None), ("2", 'O"Neil\nJr', "IN"), ("3", " Lee ", "AU")]
+    assert got == [("1", "Smith, J", None), ("2", 'O"Neil\r\nJr', "IN"), ("3", " Lee ", "AU")]
 
 
 def test_multichar_delimiter(spark, zone, contracts):
@@ -254,10 +277,5 @@ def test_gzip_copies_keep_line_order_for_many_files(spark, workdir):
         body = "".join(f"{i},{j}\n" for j in range(3000 + i)).encode()
         _put(workdir, f"in/d{i}/scores_{i}.csv.gz", gzip.compress(body))
     landing.expand_gzip(spark, workdir, f"{workdir}/out")
-    import glob
-
     for i in range(6):
-        folder = f"{workdir}/out/file_name=scores_{i}.csv"
-        assert len(glob.glob(f"{folder}/part-*")) == 1
-        copy = [r.value for r in spark.read.text(folder).collect()]
-        assert copy == [f"{i},{j}" for j in range(3000 + i)]
+        assert open(f"{workdir}/out/in/d{i}/scores_{i}.csv").read() == "".join(f"{i},{j}\n" for j in range(3000 + i))

@@ -114,6 +114,13 @@ def test_locations_ignore_a_location_column(spark, sf001):
         tables.table_locations(spark, [f"{db}.missing"]).collect()
 
 
+def test_text_like_the_null_marker_survives(spark, workdir):
+    rows = [(1, "\\N"), (2, None), (3, ""), (4, "\\\\N"), (5, "a\\N")]
+    df = spark.createDataFrame(rows, "id bigint, t string")
+    got = exports.export_single_csv(df, f"{workdir}/t.csv", "id", index=None).collect()
+    assert sorted(map(tuple, got)) == rows
+
+
 def test_single_csv_never_replaces_an_existing_file(spark, workdir):
     from tidewater.sinks.csv import write_single_csv
 

@@ -14,6 +14,7 @@ with Spark's own CSV, text and XML sources; only work Spark has no source for
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,9 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import archive_kind, base_name, first_line_raw, glob_to_regex, is_tar_archive, normalize_header, strip_gz
-from ..sources.delimited import read_csv, read_text_lines, read_xml, string_schema
+from ..sinks.files import new_output
+from ..sources.delimited import files_named, read_csv, read_line_records, read_multiline_csv, read_text_lines, read_xml, string_schema
 from ..sources.files import (
     check_gzip,
+    copy_decompressed,
     expand_tar,
     expand_tar_lines,
     file_uris,
@@ -98,7 +101,7 @@ def load_latest_delivery(
     chosen = newest_file(listing).select("uri").collect()
     if not chosen:
         raise FileNotFoundError(f"no file matching {pattern!r} under {feed!r}")
-    return read_csv(spark, [literal_path(chosen[0].uri)], string_schema(fields), root=root)
+    return read_line_records(spark, literal_path(chosen[0].uri), string_schema(fields), root=root)
 
 
 # ---------------------------------------------------------------- folder fan-in
@@ -148,32 +151,19 @@ def gzip_deliveries(spark: SparkSession, root: str, pattern: str = "scores_*.gz"
     return listing.where(~F.col("path").endswith(".tar.gz"))
 
 
-def expand_gzip(
-    spark: SparkSession, root: str, target: str, pattern: str = "scores_*.gz", mode: str = "errorifexists"
-) -> DataFrame:
-    """Decompress every qualifying gzip file into lines ``(file_name, line_no, line)``.
+def expand_gzip(spark: SparkSession, root: str, target: str, pattern: str = "scores_*.gz") -> DataFrame:
+    """Write a plain copy of every qualifying gzip file under ``target`` and return the copies' lines
+    ``(file_name, line_no, line)``.
 
-    ``file_name`` is the base name without ``.gz``; ``line_no`` counts from 1 and
-    the header is line 1.  Plain copies are written to ``target`` as text, one
-    folder ``file_name=<name>`` per file with its lines in order (``mode`` is
-    Spark's save mode; by default an existing ``target`` is an error).  A
-    truncated or corrupt gzip stream fails the job before anything is committed.
+    A copy keeps its file's relative path without ``.gz``, so files of one name in different folders
+    stay apart.  ``file_name`` is the copy's base name; ``line_no`` counts from 1 and
+    the header is line 1.  Copies are made in a folder beside ``target`` that takes its name once all are complete:
+    a truncated or corrupt gzip file fails the job and ``target`` is not made.  An existing ``target`` is an error.
     """
-    files = gzip_deliveries(spark, root, pattern)
-    lines = read_text_lines(spark, file_uris(files)).select(
-        strip_gz(base_name("file")).alias("file_name"), "line_no", "line"
-    )
-    # A gzip file is never split, so all of its lines are already in one task:
-    # sorting inside each task is enough for every copy to come out in order,
-    # and no line is shuffled.
-    (
-        lines.sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line")
-        .write.mode(mode)
-        .partitionBy("file_name")
-        .text(target)
-    )
-    return lines
+    staging = f"{target.rstrip('/')}.parts-{uuid.uuid4().hex}"
+    with new_output(spark, target, staging):
+        copy_decompressed(gzip_deliveries(spark, root, pattern), staging)
+    return read_text_lines(spark, target).select(base_name("file").alias("file_name"), "line_no", "line")
 
 
 # ---------------------------------------------------------------- tar archives
@@ -294,7 +284,7 @@ def conform_headers(
     The header audit runs first (and is written to ``audit_target`` when given), so
     files whose first line was data can be seen before their first record is
     discarded.  Fields keep their positions: short lines get NULLs, extra fields
-    are dropped; blank lines are skipped, as Spark's CSV reader skips them.
+    are dropped, and a blank line is a record of NULLs.
     Rows ``(path, *header fields)`` are written to ``target`` as
     Parquet and returned as written.  The landing zone is listed once for both steps.
     ``mode`` is Spark's save mode for both outputs.
@@ -306,8 +296,9 @@ def conform_headers(
     if audit_target:
         audit.write.mode(mode).parquet(audit_target)
     names = contract.header_string.split(contract.delimiter)
-    mine = files.where(F.col("contract_id") == contract_id)
-    records = read_csv(spark, file_uris(mine), string_schema(names), sep=contract.delimiter, root=root)
+    records = read_line_records(
+        spark, root, string_schema(names), contract.delimiter, root=root, where=files_named(contract.glob_pattern, *PACKED_SUFFIXES)
+    )
     records.write.mode(mode).parquet(target)
     return spark.read.parquet(target)
 
@@ -320,8 +311,9 @@ def read_conformed_csv(
 
     The same rule as :func:`conform_headers`, for callers without a contract table.
     """
-    files = list_files(spark, root, pattern).where(_not_packed())
-    return read_csv(spark, file_uris(files), string_schema(header.split(sep)), sep=sep, root=root)
+    return read_line_records(
+        spark, root, string_schema(header.split(sep)), sep, root=root, where=files_named(pattern, *PACKED_SUFFIXES)
+    )
 
 
 def read_contract_files(
@@ -329,7 +321,6 @@ def read_contract_files(
     root: str,
     contracts: DataFrame,
     contract_id: int,
-    multiline: bool = False,
     quote: str = "",
 ) -> DataFrame:
     """Records of the files of one contract, split on its whole delimiter (several characters
@@ -341,10 +332,8 @@ def read_contract_files(
     rows = _contract_rows(contracts)
     contract = _contract(rows, contract_id)
     names = contract.header_string.split(contract.delimiter)
-    files = contract_files(spark, root, contracts, rows).where(F.col("contract_id") == contract_id)
-    return read_csv(
-        spark, file_uris(files), string_schema(names), sep=contract.delimiter, multiline=multiline, root=root, quote=quote
-    )
+    chosen = files_named(contract.glob_pattern, *PACKED_SUFFIXES)
+    return read_line_records(spark, root, string_schema(names), contract.delimiter, quote, root=root, where=chosen)
 
 
 # ---------------------------------------------------------------- rosters and registries
@@ -353,12 +342,9 @@ def read_rosters(spark: SparkSession, root: str, feed: str = ROSTER_FEED, fields
     """Roster CSVs under ``<root>/<feed>``: quoted fields may hold commas, doubled quotes
     and line breaks.  ``(path, *fields)`` as strings, header skipped.
 
-    Each file is parsed whole by one task (quoted line breaks make splitting
-    unsafe).  A line break inside a quoted field is returned as LF, also in a
-    file with CRLF line endings.
+    Line breaks inside quoted fields stay as written.
     """
-    files = list_files(spark, _under(root, feed), "*.csv")
-    return read_csv(spark, file_uris(files), string_schema(fields), multiline=True, root=root)
+    return read_multiline_csv(spark, _under(root, feed), string_schema(fields), root=root)
 
 
 TEAM_SCHEMA = T.StructType([T.StructField("team_code", T.StringType()), T.StructField("team_name", T.StringType())])
@@ -371,13 +357,12 @@ PLAYER_SCHEMA = T.StructType(
 )
 
 
-def registry_files(spark: SparkSession, root: str, feed: str = REGISTRY_FEED) -> list[str]:
-    return file_uris(list_files(spark, _under(root, feed), "*.xml"))
+_XML_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.xml"}
 
 
 def read_registry_teams(spark: SparkSession, root: str, feed: str = REGISTRY_FEED) -> DataFrame:
     """``Team`` elements of every registry XML file: ``(team_code, team_name)``."""
-    return read_xml(spark, registry_files(spark, root, feed), "Team", TEAM_SCHEMA)
+    return read_xml(spark, _under(root, feed), "Team", TEAM_SCHEMA, **_XML_FILES)
 
 
 def load_registry(
@@ -391,9 +376,9 @@ def load_registry(
     """Split every registry XML file into a teams table and a players table (one scan per row tag),
     write both as Parquet (``mode`` is Spark's save mode) and return the players as written.
     Malformed XML fails the job."""
-    paths = registry_files(spark, root, feed)
-    read_xml(spark, paths, "Team", TEAM_SCHEMA).write.mode(mode).parquet(teams_target)
-    read_xml(spark, paths, "Player", PLAYER_SCHEMA).write.mode(mode).parquet(players_target)
+    folder = _under(root, feed)
+    read_xml(spark, folder, "Team", TEAM_SCHEMA, **_XML_FILES).write.mode(mode).parquet(teams_target)
+    read_xml(spark, folder, "Player", PLAYER_SCHEMA, **_XML_FILES).write.mode(mode).parquet(players_target)
     return spark.read.parquet(players_target)
 
 

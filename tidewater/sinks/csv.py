@@ -3,7 +3,8 @@
 Spark's CSV defaults lose information on a round trip: the writer trims spaces,
 an empty string reads back as NULL and timestamps are cut to milliseconds.  The
 settings below keep every value: spaces are kept, quotes are doubled, NULL is
-written as ``\\N`` when it must differ from empty text, and timestamps keep their
+written as ``\\N`` when it must differ from empty text (text that reads so gets a further
+backslash, which the reader takes off), and timestamps keep their
 microseconds.
 """
 
@@ -13,8 +14,11 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .files import hadoop_path
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 DATE_FORMAT = "yyyy-MM-dd"
 
@@ -30,6 +34,21 @@ WRITE_ONLY_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSp
 NULL_MARKER = "\\N"
 
 
+def _replace_in_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    columns = [(F.col(f"`{c}`"), c) for c in df.columns]
+    return df.select(*[F.regexp_replace(c, pattern, replacement).alias(n) if n in texts else c for c, n in columns])
+
+
+def _guard_marker(df: DataFrame, marker: str) -> DataFrame:
+    """Put one more backslash before text that reads like the NULL marker, however many it has already."""
+    return _replace_in_text(df, rf"^(\\*\Q{marker}\E)$", r"\\$1") if marker else df
+
+
+def _unguard_marker(df: DataFrame, marker: str) -> DataFrame:
+    return _replace_in_text(df, rf"^\\(\\*\Q{marker}\E)$", "$1") if marker else df
+
+
 def write_csv_parts(
     df: DataFrame,
     path: str,
@@ -45,7 +64,8 @@ def write_csv_parts(
     string is written as ``""``.
     """
     (
-        df.write.mode("overwrite")
+        _guard_marker(df, null_value)
+        .write.mode("overwrite")
         .options(**EXACT_OPTIONS, **WRITE_ONLY_OPTIONS)
         .option("header", header)
         .option("compression", compression)
@@ -65,7 +85,7 @@ def read_csv_export(
     **options: str,
 ) -> DataFrame:
     """Read files written by :func:`write_csv_parts` or :func:`write_single_csv` back into ``schema``."""
-    return (
+    rows = (
         spark.read.schema(schema)
         .options(**EXACT_OPTIONS)
         .option("header", header)
@@ -75,12 +95,7 @@ def read_csv_export(
         .options(**options)
         .csv(path)
     )
-
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+    return _unguard_marker(rows, null_value)
 
 
 def write_single_csv(
@@ -102,12 +117,11 @@ def write_single_csv(
     stores the final rename is a copy and is not atomic.
     """
     spark = df.sparkSession
-    fs, _, jvm = _hadoop_fs(spark, file_path)
-    target = jvm.org.apache.hadoop.fs.Path(file_path)
+    fs, target = hadoop_path(spark, file_path)
     if fs.exists(target):
         raise FileExistsError(file_path)
     staging = f"{file_path.rstrip('/')}.parts-{uuid.uuid4().hex}"
-    single = df.repartition(1)
+    single = _guard_marker(df, null_value).repartition(1)
     if order_by:
         single = single.sortWithinPartitions(*order_by)
     (
@@ -118,7 +132,7 @@ def write_single_csv(
         .options(**options)
         .csv(staging)
     )
-    _, staged, _ = _hadoop_fs(spark, staging)
+    _, staged = hadoop_path(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(staged) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
@@ -129,7 +143,7 @@ def write_single_csv(
         raise RuntimeError(f"could not move {parts[0]} to {file_path}")
     fs.delete(staged, True)
     # A checksumming file system moves the part's checksum sidecar along; it was made by this call.
-    sidecar = jvm.org.apache.hadoop.fs.Path(parent, f".{target.getName()}.crc")
+    _, sidecar = hadoop_path(spark, f"{file_path[: -len(target.getName())]}.{target.getName()}.crc")
     if fs.exists(sidecar):
         fs.delete(sidecar, False)
     return file_path

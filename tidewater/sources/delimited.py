@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.text import base_name, glob_to_regex
 from .files import relative_to, source_file_path
 
 
@@ -89,27 +90,84 @@ def read_xml_tables(
     return {tag: read_xml(spark, paths, tag, schema, **options) for tag, schema in schemas.items()}
 
 
-def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """One row per line of each file, ``(file, line_no, line)``, line numbers from 1.
+def files_named(pattern: str, *excluded_suffixes: str) -> Column:
+    """Condition on a scan's source file: its base name matches the glob ``pattern`` and has none of the suffixes.
 
+    Spark applies it to the file listing, so other files are never opened.
+    """
+    name = base_name(source_file_path())
+    keep = name.rlike(glob_to_regex(pattern))
+    for suffix in excluded_suffixes:
+        keep = keep & ~name.endswith(suffix)
+    return keep
+
+
+def read_text_lines(spark: SparkSession, path: str, where: Column | None = None) -> DataFrame:
+    """One row per line of each file under ``path``, ``(file, line_no, line)``, line numbers from 1.
+
+    Folders are read with all their subfolders, but for the files that ``where`` (see :func:`files_named`)
+    leaves out.  Lines end with LF or CRLF and lose that ending; blank lines count.
     Compressed files are decompressed by their extension.  Each split of a file
     (a whole file when compressed) is read in order by one task, so a line's
     number is its row position within its split, plus the lines of the file's
-    earlier splits.  Only one small row per split is aggregated to find those
-    offsets; the lines themselves are never shuffled or sorted.
+    earlier splits.  Those offsets are one small row per split of the input (about 100 bytes for
+    every 128 MB) and are broadcast; the lines themselves are never shuffled or sorted.
     """
-    raw = spark.read.text(list(paths) if not isinstance(paths, str) else paths)
-    rows = raw.select(
+    raw = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
+    rows = (raw if where is None else raw.where(where)).select(
         source_file_path().alias("file"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").alias("line"),
+        F.regexp_replace("value", "\r\\z", "").alias("line"),
     )
     splits = rows.groupBy("file", "_split").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
         "file", "_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    return rows.join(offsets, ["file", "_split"]).select(
+    return rows.join(F.broadcast(offsets), ["file", "_split"]).select(
         "file", (F.col("_pos") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "line"
     )
+
+
+def read_line_records(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    sep: str = ",",
+    quote: str = '"',
+    root: str | None = None,
+    where: Column | None = None,
+) -> DataFrame:
+    """One record per line after the first of every file under ``path``: ``(path, *fields)``.
+
+    The first line is left out whatever it holds, and a blank line is a record of NULLs.  Fields are taken by
+    position, keep their spaces and are NULL when empty; missing ones are NULL and extra ones dropped.
+    ``quote=""`` takes fields exactly as written.  ``path`` is relative to ``root`` when given; ``where`` chooses
+    files as in :func:`read_text_lines`.
+    """
+    lines = read_text_lines(spark, path, where).where("line_no > 1")
+    file = F.col("file") if root is None else relative_to("file", root)
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    record = F.from_csv("line", ddl, {"sep": sep, "quote": quote, "escape": '"'})
+    return lines.select(file.alias("path"), record.alias("r")).select("path", "r.*")
+
+
+def read_multiline_csv(
+    spark: SparkSession, path: str, schema: T.StructType, pattern: str = "*.csv", root: str | None = None
+) -> DataFrame:
+    """Records ``(path, *fields)`` of text columns from CSV files whose quoted fields may span lines.
+
+    Line breaks inside quotes stay as they are, CRLF included.  To that end only LF ends a record, and the CR
+    it leaves at the end of a CRLF line is taken off the line's last field.
+    Each file is parsed whole by one task, as quoted line breaks make splitting unsafe.
+    """
+    found = {"recursiveFileLookup": "true", "pathGlobFilter": pattern, "lineSep": "\n"}
+    records = read_csv(spark, path, schema, multiline=True, root=root, **found)
+    names = schema.fieldNames()
+    fields = []
+    for i, name in enumerate(names):
+        ends_line = F.coalesce(*names[i + 1 :], F.lit(None)).isNull()
+        stripped = F.nullif(F.regexp_replace(name, "\r\\z", ""), F.lit(""))
+        fields.append(F.when(ends_line, stripped).otherwise(F.col(name)).alias(name))
+    return records.select("path", *fields)

@@ -14,7 +14,10 @@ or passed through the driver.
 
 from __future__ import annotations
 
+import gzip
 import os
+import shutil
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -126,11 +129,11 @@ def list_files(
 
 # ---------------------------------------------------------------- per-file work
 
-MAX_FILE_TASKS = 4096
+MAX_FILE_TASKS = 100_000
 
 
 def spread_files(uris: DataFrame) -> DataFrame:
-    """Deal a file list round-robin over one task per file (at most ``MAX_FILE_TASKS``).
+    """Deal a file list round-robin over one task per file (several per task beyond ``MAX_FILE_TASKS``).
 
     File rows are tiny, so a shuffle by key would be merged into one task by
     adaptive execution; an explicit partition count is kept as asked.
@@ -238,6 +241,36 @@ def check_gzip(files: DataFrame) -> DataFrame:
     return files.join(checked, "uri")
 
 
+def _plain_copies(target: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fs, base = _filesystem(target)
+        for batch in batches:
+            for uri, path in zip(batch["uri"], batch["path"]):
+                error = gzip_stream_error(uri)
+                if error:
+                    raise ValueError(f"{path}: {error}")
+                copy = f"{base}/{path.removesuffix('.gz')}"
+                fs.create_dir(copy.rsplit("/", 1)[0], recursive=True)
+                # Written under a name of its own first: a second attempt of the task never meets half a file.
+                part = f"{copy.rsplit('/', 1)[0]}/.{uuid.uuid4().hex}"
+                with open_input(uri) as raw, gzip.open(raw) as plain, fs.open_output_stream(part, compression=None) as out:
+                    shutil.copyfileobj(plain, out, _CHUNK)
+                fs.move(part, copy)
+            yield batch[["path"]]
+
+    return run
+
+
+def copy_decompressed(files: DataFrame, target: str) -> int:
+    """Write each gzip file of a listing, decompressed, to its own ``path`` without ``.gz`` under the folder ``target``.
+
+    Executors copy one file at a time in pieces of bounded size.  A truncated or corrupt file fails the job.
+    Returns the number of files.
+    """
+    ship_package_by_value()
+    return spread_files(files.select("uri", "path")).mapInPandas(_plain_copies(qualify_root(target)), "path string").count()
+
+
 # ---------------------------------------------------------------- tar members
 
 TAR_MEMBER_SCHEMA = T.StructType(
