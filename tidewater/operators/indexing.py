@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
+from .parallelism import source_splits
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -25,11 +26,12 @@ def with_row_index(df: DataFrame, order_by: str, idx: str = "idx", partitions: i
     Without ``partitions`` the range count is the larger of the input's own split
     count and the cluster's core count, so each range stays about the size of an
     input split however large the table is, and small inputs are not cut into
-    hundreds of tiny tasks.
+    hundreds of tiny tasks.  Give ``partitions`` if ``df`` is itself the result of a shuffle, which
+    Spark would run an extra time to count its splits (see :func:`~tidewater.operators.parallelism.source_splits`).
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = partitions or max(spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
+    n = partitions or source_splits(df)
     laid_out = (
         df.repartitionByRange(n, F.col(order_by).asc())
         .sortWithinPartitions(F.col(order_by).asc())

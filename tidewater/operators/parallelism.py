@@ -17,3 +17,9 @@ def at_least_default_parallelism(df: DataFrame, floor: int | None = None) -> Dat
     if df.rdd.getNumPartitions() < floor:
         return df.repartition(floor)
     return df
+
+
+def source_splits(source: DataFrame) -> int:
+    """How many ranges suit rows that come from the stored table ``source``: as many as its scan has splits,
+    and at least one per core.  Pass the plain table: for a plan with a shuffle, Spark would run that to tell."""
+    return max(source.sparkSession.sparkContext.defaultParallelism, source.rdd.getNumPartitions())

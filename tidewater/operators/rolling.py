@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
+from .parallelism import source_splits
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -46,13 +47,14 @@ def rolling_mean(
     NULL values are ignored; the mean is NULL when all are NULL.  ``order`` must
     make rows unique within a key for a repeatable result.  Rows with a NULL key
     are left out.  Without ``partitions`` the range count is the larger of the
-    input's split count and the cluster's core count.
+    input's split count and the cluster's core count; give it if ``df`` is itself the result
+    of a shuffle, which Spark would run an extra time to count its splits.
     """
     if preceding < 0:
         raise ValueError("preceding must not be negative")
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = partitions or max(spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
+    n = partitions or source_splits(df)
     sort_cols = [F.col(key).asc(), *[F.col(c).asc() for c in order]]
     cols = df.columns
     laid = (

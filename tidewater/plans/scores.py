@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.text import name_key, trim_spaces, zero_pad
 from ..operators.counts import counts_with_condition, filter_rows, table_row_counts
 from ..operators.indexing import with_row_index
+from ..operators.parallelism import source_splits
 from ..operators.periods import previous_period
 from ..operators.ranking import nth_by_key, nth_highest, top_dense
 from ..operators.rolling import rolling_mean
@@ -452,8 +453,8 @@ FROM (SELECT DISTINCT * FROM innings)
 
 def row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct innings with a gap-free zero-based ``idx`` in score id order (a CSV export index)."""
-    d = distinct_innings(_innings(spark, data_dir))
-    return with_row_index(d, "score_id").select("idx", *INNINGS_COLUMNS)
+    innings = _innings(spark, data_dir)
+    return with_row_index(distinct_innings(innings), "score_id", partitions=source_splits(innings)).select("idx", *INNINGS_COLUMNS)
 
 
 INNINGS_DEDUPLICATE_SQL = "SELECT DISTINCT * FROM innings"
@@ -596,8 +597,9 @@ def player_recent_form(spark: SparkSession, data_dir: str, last: int = 5) -> Dat
     A prolific player's innings are spread over many tasks (see
     :func:`tidewater.operators.rolling.rolling_mean`); no task holds a whole career.
     """
-    d = distinct_innings(_innings(spark, data_dir).where(F.col("player_id").isNotNull()))
-    d = d.select("player_id", "score_id", "match_date", "runs")
+    innings = _innings(spark, data_dir)
+    d = distinct_innings(innings.where(F.col("player_id").isNotNull())).select("player_id", "score_id", "match_date", "runs")
     return rolling_mean(
-        d, "player_id", ["match_date", "score_id"], "runs", last - 1, out=f"form_avg_{last}", position="innings_no"
+        d, "player_id", ["match_date", "score_id"], "runs", last - 1,
+        out=f"form_avg_{last}", position="innings_no", partitions=source_splits(innings),
     ).select("player_id", "score_id", "match_date", "runs", "innings_no", f"form_avg_{last}")
