@@ -48,8 +48,6 @@ ROSTER_FIELDS = ["player_id", "player_name", "country"]
 # Suffixes of compressed or archived files, which a header check never opens as text.
 PACKED_SUFFIXES = (".gz", ".tar", ".TAR", ".tgz")
 
-MAX_CONTRACTS = 10_000
-
 
 def _under(root: str, sub: str) -> str:
     return f"{root.rstrip('/')}/{sub}"
@@ -211,29 +209,27 @@ def archive_member_summary(spark: SparkSession, root: str, feed: str = ARCHIVES_
 # ---------------------------------------------------------------- header contracts
 
 def _contract_rows(contracts: DataFrame) -> list:
-    rows = contracts.select("contract_id", "glob_pattern", "header_string", "delimiter").limit(MAX_CONTRACTS + 1).collect()
-    if len(rows) > MAX_CONTRACTS:
-        raise ValueError(f"more than {MAX_CONTRACTS} header contracts")
-    return rows
+    return contracts.select("contract_id", "glob_pattern", "header_string", "delimiter").collect()
 
 
 def contract_files(spark: SparkSession, root: str, contracts: DataFrame, rows: list | None = None) -> DataFrame:
     """``(contract_id, path, uri, size, expected_header, delimiter)`` for every file under ``root``
     whose base name matches a contract's glob and which is not compressed or archived.
 
-    The contract table is configuration (checked to be small), so each glob
-    becomes a regular expression in one projection over a single listing; a file
+    The contract table is configuration, written by hand: its globs travel with the plan as one array of
+    regular expressions, which each file name of a single listing is held against.  A file
     matching several contracts appears once per contract.
     """
     rows = rows if rows is not None else _contract_rows(contracts)
     listing = list_files(spark, root).where(_not_packed())
     name = base_name("path")
-    hits = F.array(*[F.when(name.rlike(glob_to_regex(r.glob_pattern)), F.lit(r.contract_id)) for r in rows])
-    matched = listing.select("path", "uri", "size", F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("contract_id"))
+    patterns = F.array(*[F.struct(F.lit(r.contract_id).alias("id"), F.lit(glob_to_regex(r.glob_pattern)).alias("regex")) for r in rows])
+    hits = F.filter(patterns, lambda p: F.regexp_like(name, p["regex"]))
+    matched = listing.select("path", "uri", "size", F.explode(hits).alias("hit")).select("path", "uri", "size", F.col("hit.id").alias("contract_id"))
     meta = contracts.select(
         "contract_id", F.col("header_string").alias("expected_header"), "delimiter"
     )
-    return matched.join(F.broadcast(meta), "contract_id")
+    return matched.join(meta, "contract_id")
 
 
 def _audit(files: DataFrame, rows: list, root: str) -> DataFrame:
