@@ -77,6 +77,22 @@ def test_language_of_odd_texts_and_without_training(make_docs, spark):
     assert language.keep_known_languages(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_foreign_texts_go_and_short_clean_ones_stay(spark):
+    mixed = lambda text, seed, n: " ".join(np.random.default_rng(seed).choice(text.split(), n))
+    known = [(mixed(text, i, 5 + i), lang) for lang, text in SAMPLES.items() for i in range(60)]
+    letters = np.random.default_rng(1).choice(list("abcdefghijklmnopqrstuvwxyz     "), 400)
+    foreign = [
+        "Biblioteka miejska otwiera się o dziewiątej rano i wielu studentów przychodzi wcześnie, aby znaleźć miejsce przy oknie.",
+        "Kaupungin kirjasto avataan yhdeksältä aamulla ja monet opiskelijat tulevat aikaisin löytääkseen paikan ikkunan vierestä.",
+        "".join(letters),
+    ]
+    short = ["the river", "their friends came", "der fluss war schön", "les amis de la rivière"]
+    texts = [*known, *[(t, None) for t in [*short, *foreign]]]
+    docs = spark.createDataFrame([(i, t, lang, None, 1) for i, (t, lang) in enumerate(texts)], SCHEMA)
+    kept = {r["doc_id"] for r in language.keep_known_languages(docs).collect()}
+    assert kept == set(range(len(known) + len(short)))
+
+
 def test_out_of_place_distance_by_hand():
     profiles = language.Profiles(["a", "b"], np.array([5, 6, 7], np.uint64), np.array([[0, 1, 400], [400, 0, 1]]))
     text = np.array([1, 7, 7, 6, 1], np.uint64)

@@ -76,18 +76,27 @@ class Profiles(NamedTuple):
     places: np.ndarray
 
 
-def learn(docs: DataFrame, lang: str = "lang", text: str = "text", docs_per_language: int = DOCS_PER_LANGUAGE) -> Profiles:
-    """Profiles of the languages named in ``docs``, from about ``docs_per_language`` whole texts of each.
+def labelled_sample(docs: DataFrame, lang: str = "lang", text: str = "text", docs_per_language: int = DOCS_PER_LANGUAGE) -> DataFrame:
+    """About ``docs_per_language`` whole texts of each language named in ``docs``, as ``lang`` and ``text``.
 
     Which texts are taken depends on their hash alone, so a run can be repeated.
-    Rows without language or text teach nothing.
+    Rows without language or text are left out.
     """
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text")
     )
     shares = known.groupBy("lang").agg((F.lit(docs_per_language) / F.count(F.lit(1))).alias("share")).checkpoint()
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000
-    sample = known.join(broadcast_if_small(shares), "lang").where(drawn).select("lang", "text")
+    return known.join(broadcast_if_small(shares), "lang").where(drawn).select("lang", "text")
+
+
+def learn(docs: DataFrame, lang: str = "lang", text: str = "text", docs_per_language: int = DOCS_PER_LANGUAGE) -> Profiles:
+    """Profiles of the languages named in ``docs``, from a ``labelled_sample``."""
+    return profiles_of(labelled_sample(docs, lang, text, docs_per_language))
+
+
+def profiles_of(sample: DataFrame) -> Profiles:
+    """Profile of each ``lang`` of ``sample`` from all its texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = Letters()
@@ -150,15 +159,67 @@ def identify(docs: DataFrame, profiles: Profiles, text: str = "text") -> DataFra
     return found.withColumns({"lang_pred": F.col("_found.lang"), "lang_score": F.col("_found.score")}).drop("_found")
 
 
-#: A text that shares less than this with the nearest profile is in none of the known languages.
-LEAST_SCORE = 0.05
+#: Length, in letters and edges, of the shortest pieces that limits are taken from; shorter texts share their limit.
+SHORTEST = 16
+
+#: A text is in none of the known languages if its score lies this many times as far below the median of
+#: its language as the 5 % quantile does (about five standard deviations), counted as at least ``LEAST_SPREAD``.
+FENCE, LEAST_SPREAD = 3.0, 0.05
+
+
+def _length_class(length: int) -> int:
+    return max(length, SHORTEST).bit_length()
+
+
+def least_scores(sample: DataFrame, profiles: Profiles) -> dict[str, np.ndarray]:
+    """The score that a text of each language reaches at least, by the bits of its length.
+
+    Every text of ``sample`` (``lang``, ``text``) is scored whole and by its beginnings of 16, 32, 64 ...
+    characters, so that short texts have a limit even where the sample has few.  A limit never rises
+    with the length: texts in other languages score less the longer they are.
+    """
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        letters = Letters()
+        for batch in batches:
+            rows = []
+            for language, codes in zip(batch.column("lang").to_pylist(), letters.texts(batch.column("text"))):
+                lengths = [1 << k for k in range(SHORTEST.bit_length() - 1, len(codes).bit_length()) if 1 << k < len(codes)]
+                rows += [(language, _length_class(n), nearest(codes[:n], profiles)[1]) for n in [*lengths, len(codes)] if n]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.string(), pa.int32(), pa.float64()))], ["lang", "bits", "score"]
+            )
+
+    scores = sample.select("lang", "text").mapInArrow(score, "lang string, bits int, score double")
+    limits = {language: np.full(64, np.inf) for language in profiles.languages}
+    for r in scores.groupBy("lang", "bits").agg(F.percentile_approx("score", [0.05, 0.5], 1000).alias("q")).collect():
+        low, middle = r["q"]
+        limits[r["lang"]][r["bits"]] = middle - FENCE * max(middle - low, LEAST_SPREAD)
+    return {language: np.minimum.accumulate(found) for language, found in limits.items()}
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """The documents written in one of the languages that ``lang`` names anywhere in ``docs``."""
+    """The documents written in one of the languages that ``lang`` names anywhere in ``docs``.
+
+    A document stays if it scores as texts of its length in the nearest language do (``least_scores``).
+    """
     checkpoint_dir(docs.sparkSession)
-    found = identify(docs, learn(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= LEAST_SCORE)).select(docs.columns)
+    sample = labelled_sample(docs).checkpoint()
+    profiles = profiles_of(sample)
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(profiles), least_scores(sample, profiles)))
+
+    @F.arrow_udf("boolean")
+    def is_known(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        letters, known, limits = Letters(), Profiles(*shared.value[0]), shared.value[1]
+        for column in columns:
+            kept = []
+            for codes in letters.texts(column):
+                language, score = nearest(codes, known)
+                kept.append(language != UNKNOWN and bool(score >= limits[language][_length_class(len(codes))]))
+            yield pa.array(kept, pa.bool_())
+
+    found = docs.withColumn("_known", is_known.asNondeterministic()(F.col("text").cast("string")))
+    return found.where("_known").select(docs.columns)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
