@@ -150,6 +150,13 @@ def test_groups_and_links_equal_all_pairs(make_docs, monkeypatch, block):
     assert {r["doc_id"]: (r["group_id"], r["n_links"]) for r in found} == plain_groups(rows)
 
 
+def test_links_are_counted_once_beside_empty_blocks(make_docs, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_GRAMS", 150)
+    rows = [(2 * i + k, sentence(i, 90) + " end" * k) for i in range(12) for k in (0, 1)]
+    found = near_duplicates.similarity_join(make_docs(rows)).collect()
+    assert {r["doc_id"]: (r["group_id"], r["n_links"]) for r in found} == plain_groups(rows)
+
+
 def test_one_of_each_group_stays(make_docs, spark):
     docs = make_docs([*near_copies(), (None, "no id"), (None, "no id"), (0, near_copies()[0])])
     kept = near_duplicates.keep_one_of_each_group(docs)

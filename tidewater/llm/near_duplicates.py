@@ -164,13 +164,13 @@ def _forest(linked: np.ndarray, same: bool) -> list[tuple[int, int]]:
 
 
 def _compare(threshold: float):
-    """Verify all pairs between the two blocks of a task (or within its one block)."""
+    """Verify all pairs between the two blocks of a task (or within its one block).  A block may be empty."""
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        sides = [rows[rows["side"] == k] for k in (0, 1)]
-        same = not len(sides[1])
-        sides = [sides[0], sides[0]] if same else sides
-        if not len(sides[0]):
+    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        _, low, high = key
+        same = low == high
+        sides = [rows, rows] if same else [rows[rows["side"] == k] for k in (0, 1)]
+        if not len(sides[0]) or not len(sides[1]):
             return pd.DataFrame({"a": [], "b": [], "n": []}, dtype=object)
         sets = [[np.frombuffer(g, np.uint64) for g in side["grams"]] for side in sides]
         shared = _shared(*sets)
