@@ -67,6 +67,12 @@ def test_language_of_held_out_texts(spark):
     assert [r["lang_pred"] for r in language.identify(asked, profiles).orderBy("doc_id").collect()] == list(new)
 
 
+def test_copies_of_a_text_count_once_in_the_sample(make_docs):
+    copies = make_docs([sentence(i) for i in range(5)] * 200)
+    sample = language.labelled_sample(copies, docs_per_language=5).collect()
+    assert sorted(r["text"] for r in sample) == sorted(sentence(i) for i in range(5))
+
+
 def test_language_of_odd_texts_and_without_training(make_docs, spark):
     profiles = language.learn(make_docs([SAMPLES["en"]] * 3))
     rows = language.identify(make_docs(ODD_TEXTS), profiles).orderBy("doc_id").collect()

@@ -77,7 +77,7 @@ class Profiles(NamedTuple):
 
 
 def labelled_sample(docs: DataFrame, lang: str = "lang", text: str = "text", docs_per_language: int = DOCS_PER_LANGUAGE) -> DataFrame:
-    """About ``docs_per_language`` whole texts of each language named in ``docs``, as ``lang`` and ``text``.
+    """About ``docs_per_language`` different whole texts of each language named in ``docs``, as ``lang`` and ``text``.
 
     Which texts are taken depends on their hash alone, so a run can be repeated.
     Rows without language or text are left out.
@@ -85,9 +85,10 @@ def labelled_sample(docs: DataFrame, lang: str = "lang", text: str = "text", doc
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text")
     )
-    shares = known.groupBy("lang").agg((F.lit(docs_per_language) / F.count(F.lit(1))).alias("share")).checkpoint()
+    different = known.select("lang", F.xxhash64("text").alias("key")).distinct()
+    shares = different.groupBy("lang").agg((F.lit(docs_per_language) / F.count(F.lit(1))).alias("share")).checkpoint()
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000
-    return known.join(broadcast_if_small(shares), "lang").where(drawn).select("lang", "text")
+    return known.join(broadcast_if_small(shares), "lang").where(drawn).select("lang", "text").distinct()
 
 
 def learn(docs: DataFrame, lang: str = "lang", text: str = "text", docs_per_language: int = DOCS_PER_LANGUAGE) -> Profiles:
