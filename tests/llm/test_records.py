@@ -1,5 +1,6 @@
 """Tokens, token files, archives, chats, licences and toxicity."""
 
+import base64
 import hashlib
 import io
 import os
@@ -122,6 +123,20 @@ def test_salvage_recovers_records_after_damage(zipped):
         assert salvage(bytes(flipped)) == ([ids[0], *ids[2:]], [(second, second + len(records[1]))])
 
 
+def response(i, body, digest):
+    head = b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x:%d>\r\nWARC-Payload-Digest: sha1:%s\r\nContent-Length: %d\r\n\r\n"
+    return head % (i, digest, len(body)) + body + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("encode", [bytes.hex, lambda digest: base64.b32encode(digest).decode()])
+def test_changed_payloads_are_gaps(encode):
+    # The changed byte is made up for the test.
+    record = response(1, b"right", encode(hashlib.sha1(b"right").digest()).encode())
+    assert salvage(record) == (["<urn:x:1>"], [])
+    assert salvage(record.replace(b"right", b"wrong")) == ([], [(0, len(record))])
+    assert warc.sha1_digest("sha1:" + encode(hashlib.sha1(b"right").digest())) == hashlib.sha1(b"right").hexdigest()
+
+
 # Chats -------------------------------------------------------------------
 
 

@@ -11,6 +11,7 @@ records it hits and no others.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import uuid
@@ -116,6 +117,17 @@ def _member(window: _Window, at: int) -> tuple[bytes, int]:
     return b"".join(parts), position - len(unzip.unused_data)
 
 
+def sha1_digest(stated: str) -> str | None:
+    """The hexadecimal form of a stated SHA-1 (``sha1:`` and 40 hexadecimal or 32 base32 digits), None for anything else."""
+    kind, _, value = stated.partition(":")
+    if kind.strip().lower() != "sha1":
+        return None
+    value = value.strip()
+    if re.fullmatch("[0-9A-Fa-f]{40}", value):
+        return value.lower()
+    return base64.b32decode(value.upper()).hex() if re.fullmatch("[A-Za-z2-7]{32}", value) else None
+
+
 def _record(window: _Window, at: int) -> Record:
     """The record that begins at ``at``, with every check passed."""
     if window.get(at, len(GZIP)) == GZIP:
@@ -139,10 +151,9 @@ def _record(window: _Window, at: int) -> Record:
     if len(block) < _length(fields):
         raise _Damaged("cut off")
     record = Record(at, end, fields, block)
-    stated = fields.get("warc-payload-digest", "")
-    if fields.get("warc-type") == "response" and stated.startswith("sha1:") and len(stated) == 45:
-        if hashlib.sha1(payload(record)).hexdigest() != stated[5:].lower():
-            raise _Damaged("digest")
+    stated = sha1_digest(fields.get("warc-payload-digest", ""))
+    if fields.get("warc-type") == "response" and stated is not None and hashlib.sha1(payload(record)).hexdigest() != stated:
+        raise _Damaged("digest")
     return record
 
 
@@ -301,8 +312,7 @@ def _describe(record: Record, payloads: bool) -> dict[str, Any]:
         "refers_to": fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields else None,
     }
     if kind == "revisit":
-        digest = fields.get("warc-payload-digest", "")
-        return row | {"payload_digest": digest.removeprefix("sha1:").lower() or None, "payload_bytes": http_length(record)}
+        return row | {"payload_digest": sha1_digest(fields.get("warc-payload-digest", "")), "payload_bytes": http_length(record)}
     return row | {"payload_digest": hashlib.sha1(body).hexdigest(), "payload_bytes": len(body), "payload": body if payloads else None}
 
 
