@@ -1,6 +1,7 @@
 """Tokens, token files, archives, chats, licences and toxicity."""
 
 import base64
+import gzip
 import hashlib
 import io
 import os
@@ -128,6 +129,25 @@ def response(i, body, digest):
     return head % (i, digest, len(body)) + body + b"\r\n\r\n"
 
 
+def test_all_records_of_one_gzip_member_are_read(monkeypatch):
+    # The damage is made up for the test.
+    monkeypatch.setattr(warc, "_RESTART", 1 << 17)
+    bodies = [os.urandom(90_000) for _ in range(30)]
+    records = [response(i, b, base64.b32encode(hashlib.sha1(b).digest())) for i, b in enumerate(bodies)]
+    read = lambda data: list(warc.read_records(io.BytesIO(data), len(data)))
+    ids = lambda found: [int(f.fields["warc-record-id"][7:-1]) if isinstance(f, warc.Record) else f.reason for f in found]
+    whole, other = gzip.compress(b"".join(records)), gzip.compress(records[0])
+    found = read(whole + other)
+    assert ids(found) == [*range(30), 0]
+    assert [f.block for f in found] == [*bodies, bodies[0]]
+    assert {(f.start, f.end) for f in found} == {(0, len(whole)), (len(whole), len(whole + other))}
+    assert ids(read(gzip.compress(b"".join([*records[:4], records[4][:-5000], *records[5:]])))) == [*range(4), "length", *range(5, 30)]
+    endless = records[0].replace(b"Content-Length: ", b"Content-Length: 9999")
+    assert ids(read(gzip.compress(b"".join([endless, *records[1:]])))) == ["cut off", *range(1, 30)]
+    cut = read(whole[:1_000_000] + other)
+    assert ids(cut)[:10] == list(range(10)) and ids(cut)[-1] == 0 and isinstance(cut[-2], warc.Gap)
+
+
 @pytest.mark.parametrize("encode", [bytes.hex, lambda digest: base64.b32encode(digest).decode()])
 def test_changed_payloads_are_gaps(encode):
     # The changed byte is made up for the test.

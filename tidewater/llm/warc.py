@@ -12,11 +12,13 @@ records it hits and no others.
 from __future__ import annotations
 
 import base64
+import bisect
 import hashlib
+import itertools
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -41,6 +43,9 @@ MAX_ARCHIVE = 256 << 20
 _PAGE = "urn:x-page:"
 _STEP = 1 << 20
 
+#: Bytes of a gzip member that are unpacked at once, and after how many a place to start again from is kept.
+_PIECE, _RESTART = 1 << 16, 16 << 20
+
 
 class Record(NamedTuple):
     """A record's place in the file, its header fields in lower case, and its block."""
@@ -71,10 +76,11 @@ class _Window:
 
     def get(self, at: int, length: int) -> bytes:
         """Up to ``length`` bytes from ``at``."""
-        end = min(at + length, self.size)
-        if at < self.start or end > self.start + len(self.data):
-            self.file.seek(at)
-            self.start, self.data = at, self.file.read(max(end - at, min(_STEP, self.size - at)))
+        end, held = min(at + length, self.size), self.start + len(self.data)
+        if at < self.start or end > held:
+            kept = self.data[at - self.start :] if self.start <= at < held else b""
+            self.file.seek(at + len(kept))
+            self.start, self.data = at, kept + self.file.read(max(end - at, min(_STEP, self.size - at)) - len(kept))
         return self.data[at - self.start : end - self.start]
 
     def find(self, what: bytes, at: int) -> int:
@@ -100,21 +106,102 @@ def _length(fields: dict[str, str]) -> int:
     return int(fields["content-length"])
 
 
-def _member(window: _Window, at: int) -> tuple[bytes, int]:
-    """Content and end of the gzip member at ``at``."""
-    unzip, parts, position = zlib.decompressobj(31), [], at
+class _Found(NamedTuple):
+    """What begins at a place: its records and gaps, its end if that is known, and the check that failed, if any."""
+
+    parts: Iterable[Record | Gap]
+    end: int | None
+    problem: str | None = None
+
+
+def _member(window: _Window, at: int) -> tuple[bytes, int | None]:
+    """Content and end of the gzip member at ``at``; no end if it must be read record by record,
+    because more than line ends follow its first record or that record's length is wrong."""
+    unzip, content, position, length = zlib.decompressobj(31), bytearray(), at, None
     try:
         while not unzip.eof:
-            piece = window.get(position, _STEP)
+            piece = window.get(position, _PIECE)
             if not piece:
                 raise _Damaged("cut off")
-            parts.append(unzip.decompress(piece))
-            if len(parts) == 1 and not parts[0][: len(VERSION)].startswith(VERSION[: len(parts[0])]):
-                raise _Damaged("no version line")
+            searched = max(0, len(content) - 3)
+            content += unzip.decompress(piece)
             position += len(piece)
+            if not content[: len(VERSION)].startswith(VERSION[: len(content)]):
+                raise _Damaged("no version line")
+            if length is None and (stop := content.find(b"\r\n\r\n", searched)) >= 0:
+                stated = _fields(bytes(content[:stop])).get("content-length", "")
+                if not stated.isdigit():
+                    return b"", None
+                length = stop + 4 + int(stated)
+            if length is not None and content[length:].strip(b"\r\n"):
+                return b"", None
     except zlib.error:
         raise _Damaged("gzip member") from None
-    return b"".join(parts), position - len(unzip.unused_data)
+    if length is not None and len(content) < length:
+        return b"", None
+    return bytes(content), position - len(unzip.unused_data)
+
+
+class _Content:
+    """The content of a gzip member as a file of ``size`` bytes, of which no more than a piece is held.
+
+    ``end`` is the member's end, or None if it is damaged (``problem``); then ``size`` counts what
+    can be unpacked before the damage.
+    """
+
+    def __init__(self, window: _Window, at: int) -> None:
+        self.window, self.size, self.end, self.problem = window, 0, None, None
+        unzip, position = zlib.decompressobj(31), at
+        self.states = [(0, at, unzip.copy())]  # places to start again from
+        try:
+            while not unzip.eof:
+                if position - self.states[-1][1] >= _RESTART:
+                    self.states.append((self.size, position, unzip.copy()))
+                piece = window.get(position, _PIECE)
+                if not piece:
+                    self.problem = "cut off"
+                    break
+                self.size += len(unzip.decompress(piece))
+                position += len(piece)
+            else:
+                self.end = position - len(unzip.unused_data)
+        except zlib.error:
+            self.problem = "gzip member"
+        self.seek(0)
+
+    def seek(self, at: int) -> None:
+        if at != getattr(self, "at", None):
+            start, self.position, unzip = self.states[bisect.bisect_right(self.states, at, key=lambda s: s[0]) - 1]
+            self.unzip, self.rest, self.at = unzip.copy(), b"", start
+            while self.at < at:
+                self.read(min(at - self.at, _STEP))
+
+    def read(self, length: int) -> bytes:
+        parts, wanted = [], min(length, self.size - self.at)
+        self.at += wanted
+        while wanted:
+            if not self.rest:
+                piece = self.window.get(self.position, _PIECE)
+                self.rest = self.unzip.decompress(piece)
+                self.position += len(piece)
+            parts.append(self.rest[:wanted])
+            self.rest = self.rest[wanted:]
+            wanted -= len(parts[-1])
+        return b"".join(parts)
+
+
+def _several(window: _Window, at: int) -> _Found:
+    """The records of a gzip member, one by one, and the gaps between them.
+
+    Where the member's own checksum fails, only records that their payload's digest proves are valid.
+    """
+    content = _Content(window, at)
+    parts = _read(_Window(content, content.size), (VERSION,))
+    if content.end is not None:
+        return _Found(parts, content.end)
+    proven = (p for p in parts if isinstance(p, Record) and _is_checked(p.fields))
+    first = next(proven, None)
+    return _Found(() if first is None else itertools.chain([first], proven), None, content.problem)
 
 
 def sha1_digest(stated: str) -> str | None:
@@ -128,33 +215,43 @@ def sha1_digest(stated: str) -> str | None:
     return base64.b32decode(value.upper()).hex() if re.fullmatch("[A-Za-z2-7]{32}", value) else None
 
 
-def _record(window: _Window, at: int) -> Record:
-    """The record that begins at ``at``, with every check passed."""
-    if window.get(at, len(GZIP)) == GZIP:
-        content, end = _member(window, at)
-        head, found, rest = content.partition(b"\r\n\r\n")
-        if not _VERSION_LINE.match(head + b"\r\n") or not found:
+def _is_checked(fields: dict[str, str]) -> bool:
+    return fields.get("warc-type") == "response" and sha1_digest(fields.get("warc-payload-digest", "")) is not None
+
+
+def _at(window: _Window, at: int) -> _Found:
+    """What begins at ``at``, with every check made."""
+    try:
+        if window.get(at, len(GZIP)) == GZIP:
+            content, end = _member(window, at)
+            if end is None:
+                return _several(window, at)
+            head, found, rest = content.partition(b"\r\n\r\n")
+            if not _VERSION_LINE.match(head + b"\r\n") or not found:
+                raise _Damaged("no version line")
+            fields = _fields(head)
+            block = rest[: _length(fields)]
+        elif _VERSION_LINE.match(window.get(at, len(VERSION) + 3)):
+            stop = window.find(b"\r\n\r\n", at)
+            if stop == window.size:
+                raise _Damaged("cut off")
+            fields = _fields(window.get(at, stop - at))
+            end = stop + 4 + _length(fields) + 4
+            if end - 4 > window.size:
+                raise _Damaged("cut off")
+            block, tail = window.get(stop + 4, end - stop - 8), window.get(end - 4, 4)
+            if tail != b"\r\n\r\n":
+                raise _Damaged("length")
+        else:
             raise _Damaged("no version line")
-        fields = _fields(head)
-        block = rest[: _length(fields)]
-    elif _VERSION_LINE.match(window.get(at, len(VERSION) + 3)):
-        stop = window.find(b"\r\n\r\n", at)
-        if stop == window.size:
+        if len(block) < _length(fields):
             raise _Damaged("cut off")
-        fields = _fields(window.get(at, stop - at))
-        end = stop + 4 + _length(fields) + 4
-        block, tail = window.get(stop + 4, end - stop - 8), window.get(end - 4, 4)
-        if len(block) == end - stop - 8 and tail != b"\r\n\r\n":
-            raise _Damaged("length")
-    else:
-        raise _Damaged("no version line")
-    if len(block) < _length(fields):
-        raise _Damaged("cut off")
-    record = Record(at, end, fields, block)
-    stated = sha1_digest(fields.get("warc-payload-digest", ""))
-    if fields.get("warc-type") == "response" and stated is not None and hashlib.sha1(payload(record)).hexdigest() != stated:
-        raise _Damaged("digest")
-    return record
+        record = Record(at, end, fields, block)
+        if _is_checked(fields) and hashlib.sha1(payload(record)).hexdigest() != sha1_digest(fields["warc-payload-digest"]):
+            raise _Damaged("digest")
+    except _Damaged as problem:
+        return _Found((), None, str(problem))
+    return _Found((record,), end)
 
 
 def payload(record: Record) -> bytes:
@@ -164,31 +261,37 @@ def payload(record: Record) -> bytes:
     return record.block
 
 
+def _read(window: _Window, marks: tuple[bytes, ...]) -> Iterator[Record | Gap]:
+    """Records and gaps from the window's start to its end; after damage, records begin at one of ``marks``."""
+    at, found = 0, None
+    while at < window.size:
+        found = found or _at(window, at)
+        end, following = found.end, None
+        if end is None:
+            end = at
+            while end < window.size:
+                end = min(window.find(mark, end + 1) for mark in marks)
+                if end < window.size:
+                    following = _at(window, end)
+                    if following.end is not None or following.parts:
+                        break
+                    following = None
+        for part in found.parts:
+            yield part._replace(start=at, end=end)
+        if found.problem:
+            yield Gap(at, end, found.problem)
+        at, found = end, following
+
+
 def read_records(file: Any, size: int) -> Iterator[Record | Gap]:
     """Every valid record of an archive, and the gaps between them.
 
     An archive that begins with a gzip member has members only: a version line that shows
-    through inside a damaged one is not taken for a record.
+    through inside a damaged one is not taken for a record.  A member may hold any number of
+    records; they and the gaps between them all have the member's start and end.
     """
-    window, at = _Window(file, size), 0
-    marks = (GZIP,) if window.get(0, len(GZIP)) == GZIP else (GZIP, VERSION)
-    while at < size:
-        try:
-            record = _record(window, at)
-        except _Damaged as problem:
-            start, reason = at, str(problem)
-            while at < size:
-                at = min(window.find(mark, at + 1) for mark in marks)
-                try:
-                    record = _record(window, at) if at < size else None
-                except _Damaged:
-                    continue
-                break
-            yield Gap(start, at, reason)
-            if at >= size:
-                return
-        yield record
-        at = record.end
+    window = _Window(file, size)
+    yield from _read(window, (GZIP,) if window.get(0, len(GZIP)) == GZIP else (GZIP, VERSION))
 
 
 def http_length(record: Record) -> int | None:
@@ -276,6 +379,7 @@ def read_archives(archives: DataFrame, path: str = "path", payloads: bool = True
     ``start`` and ``end`` give the bytes lost.  ``payload_digest`` is the hexadecimal SHA-1 and
     ``payload_bytes`` the length of the full payload, also for revisits, which have no ``payload``
     themselves.  Without ``payloads`` that column is NULL.  An empty archive has no rows.
+    Rows from one gzip member all have its ``start`` and ``end``.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
