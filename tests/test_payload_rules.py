@@ -16,6 +16,9 @@ VALID = {
     '{"user": 1, "ips": "10.0.0.1"}': (1, None),
     ' {"user": null, "ips": [null, ""]} ': (None, [None, ""]),
     "{}": (None, None),
+    '{"user": 1, "user": 2, "ips": ["a"]}': (2, ["a"]),
+    '{"user": 3, "more": {"k": 1, "k": 2}}': (3, None),
+    '{"user": {"k": 1, "k": 2}, "ips": ["a"]}': (None, ["a"]),
 }
 INVALID = [
     None, "", "{", "[]", "1", "null", "{'user': 1}", '{"user": NaN}', '{"user": 1} more', '{"user": 1}{"user": 2}', '{"user": 1},{"user": 2}',
@@ -27,6 +30,11 @@ def test_a_payload_is_valid_if_it_is_one_json_object(spark):
     assert {r["payload"]: (r["user"], r["ips"]) for r in rows if r["valid"]} == VALID
 
 
+def test_strict_parsing_takes_every_valid_payload(spark):
+    rows = spark.createDataFrame([(p,) for p in VALID], "payload string").select("payload", parse_strict("payload").alias("j")).select("payload", "j.*").collect()
+    assert {r["payload"]: (r["user"], r["ips"]) for r in rows} == VALID
+
+
 @pytest.mark.parametrize("payload", [p for p in INVALID if p])
 def test_strict_parsing_fails_on_what_is_no_object(spark, payload):
     with pytest.raises(Exception):
@@ -36,7 +44,7 @@ def test_strict_parsing_fails_on_what_is_no_object(spark, payload):
 def test_addresses_are_expanded_with_one_parse(spark, sf001):
     parsed = with_parsed_payload(spark.read.parquet(f"{sf001}/ip_logs.parquet"))
     counts = address_occurrences(parsed, drop_empty=True, where=F.col("user").isNotNull()).groupBy("address").count()
-    assert counts._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") == 1
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
 
 
 def test_first_line_of_a_long_file_keeps_its_characters(spark):

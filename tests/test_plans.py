@@ -3,6 +3,7 @@
 import pytest
 
 from tidewater.plans import access_log, landing, scores
+from tidewater.sources.delimited import FileChoice, read_text_lines
 
 
 def _plan(df):
@@ -47,3 +48,13 @@ def test_facts_are_aggregated_before_the_join(spark, sf001):
 def test_no_python_in_jvm_only_jobs(spark, sf001, fn):
     plan = _plan(fn(spark, sf001))
     assert "Python" not in plan and "MapInPandas" not in plan
+
+
+def test_files_are_chosen_and_named_without_work_on_each_line(spark, workdir):
+    for name in ("scores_a b%+{1}.csv", "scores_a.csv.gz", "roster.csv"):
+        with open(f"{workdir}/{name}", "w") as f:
+            f.write("h\n1\n")
+    lines = read_text_lines(spark, workdir, FileChoice("scores_*", (".gz",)))
+    assert {r["file"].rsplit("/", 1)[1] for r in lines.collect()} == {"scores_a b%+{1}.csv"}
+    scan_side = lines.select("line")._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")[0]
+    assert "url_decode" not in scan_side.lower() and "rlike" not in scan_side.lower()

@@ -1,7 +1,8 @@
 """Access-log payloads: JSON objects ``{"user": BIGINT, "ts": "...", "ips": [STRING, ...]}``.
 
 A payload is *valid* when its text is one JSON object, whatever its fields hold; NULL, empty,
-truncated and other texts are invalid.  A field of another type than expected is converted
+truncated and other texts are invalid.  Of a key that an object repeats, the last value counts, as in most JSON
+parsers.  A field of another type than expected is converted
 where Spark can and is NULL otherwise.  Payloads are parsed inside a pair of brackets: text after the
 object, or a second object, then is no JSON or makes a longer array, so it is noticed.
 """
@@ -14,23 +15,30 @@ from pyspark.sql import functions as F
 from .text import trim_spaces
 
 _FIELDS = {"user": "bigint", "ts": "timestamp_ntz", "ips": "array<string>"}
+# Fields are parsed as variants: a value of an unexpected type then leaves the object valid.
+_OBJECTS = f"array<struct<{', '.join(f'{name}: variant' for name in _FIELDS)}>>"
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _bracketed(payload: Column | str) -> Column:
+def _objects(payload: Column | str) -> Column:
+    """The objects in a payload: an array, NULL if the text is no JSON."""
     c = F.col(payload) if isinstance(payload, str) else payload
-    return F.concat(F.lit("["), c, F.lit("]"))
+    return F.from_json(F.concat(F.lit("["), c, F.lit("]")), _OBJECTS, _STANDARD_JSON)
 
 
-def _is_one_object(parsed: Column) -> Column:
-    """Whether the parsed, bracketed payload holds exactly one object."""
-    return F.coalesce(F.schema_of_variant(parsed).startswith("ARRAY<OBJECT<") & F.try_variant_get(parsed, "$[1]", "variant").isNull(), F.lit(False))
+def _is_one_object(objects: Column) -> Column:
+    return F.coalesce((F.size(objects) == 1) & F.get(objects, F.lit(0)).isNotNull(), F.lit(False))
+
+
+def _field(objects: Column, name: str) -> Column:
+    return F.try_variant_get(F.get(objects, F.lit(0))[name], "$", _FIELDS[name])
 
 
 def parse_strict(payload: Column | str) -> Column:
     """Struct ``(user, ts, ips)``; a payload that is not one JSON object fails the job."""
-    parsed = F.parse_json(_bracketed(payload))
-    checked = F.when(_is_one_object(parsed), parsed).otherwise(F.raise_error(F.lit("payload is not one JSON object")).cast("variant"))
-    return F.struct(*[F.try_variant_get(checked, f"$[0].{name}", kind).alias(name) for name, kind in _FIELDS.items()])
+    objects = _objects(payload)
+    checked = F.when(_is_one_object(objects), objects).otherwise(F.raise_error(F.lit("payload is not one JSON object")).cast(_OBJECTS))
+    return F.struct(*[_field(checked, name).alias(name) for name in _FIELDS])
 
 
 def with_parsed_payload(logs: DataFrame, payload: str = "payload") -> DataFrame:
@@ -38,8 +46,8 @@ def with_parsed_payload(logs: DataFrame, payload: str = "payload") -> DataFrame:
 
     Invalid payloads get null fields.  Columns of ``logs`` are kept.
     """
-    parsed = logs.withColumn("_j", F.try_parse_json(_bracketed(payload))).withColumn("valid", _is_one_object(F.col("_j")))
-    fields = {name: F.when(F.col("valid"), F.try_variant_get("_j", f"$[0].{name}", kind)) for name, kind in _FIELDS.items()}
+    parsed = logs.withColumn("_j", _objects(payload)).withColumn("valid", _is_one_object(F.col("_j")))
+    fields = {name: F.when(F.col("valid"), _field(F.col("_j"), name)) for name in _FIELDS}
     return parsed.withColumns(fields).drop("_j")
 
 

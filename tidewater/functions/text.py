@@ -103,6 +103,11 @@ def glob_to_regex(pattern: str) -> str:
     return "".join(out)
 
 
+def hadoop_glob(pattern: str) -> str:
+    """The shell glob ``pattern`` for Hadoop's file filters, where braces are special too."""
+    return pattern.replace("\\", "\\\\").replace("{", "\\{").replace("}", "\\}")
+
+
 def first_line_raw(content: Column | str) -> Column:
     """Content up to and including the first LF (all of it when there is none), decoded as UTF-8.
 

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from ..functions.text import archive_kind, base_name, first_line_raw, glob_to_regex, is_tar_archive, normalize_header, strip_gz
 from ..sinks.files import new_output
-from ..sources.delimited import files_named, read_csv, read_line_records, read_multiline_csv, read_text_lines, read_xml, string_schema
+from ..sources.delimited import FileChoice, read_csv, read_line_records, read_multiline_csv, read_text_lines, read_xml, string_schema
 from ..sources.files import (
     check_gzip,
     copy_decompressed,
@@ -293,7 +293,7 @@ def conform_headers(
         audit.write.mode(mode).parquet(audit_target)
     names = contract.header_string.split(contract.delimiter)
     records = read_line_records(
-        spark, root, string_schema(names), contract.delimiter, root=root, where=files_named(contract.glob_pattern, *PACKED_SUFFIXES)
+        spark, root, string_schema(names), contract.delimiter, root=root, files=FileChoice(contract.glob_pattern, PACKED_SUFFIXES)
     )
     records.write.mode(mode).parquet(target)
     return spark.read.parquet(target)
@@ -308,7 +308,7 @@ def read_conformed_csv(
     The same rule as :func:`conform_headers`, for callers without a contract table.
     """
     return read_line_records(
-        spark, root, string_schema(header.split(sep)), sep, root=root, where=files_named(pattern, *PACKED_SUFFIXES)
+        spark, root, string_schema(header.split(sep)), sep, root=root, files=FileChoice(pattern, PACKED_SUFFIXES)
     )
 
 
@@ -328,8 +328,8 @@ def read_contract_files(
     rows = _contract_rows(contracts)
     contract = _contract(rows, contract_id)
     names = contract.header_string.split(contract.delimiter)
-    chosen = files_named(contract.glob_pattern, *PACKED_SUFFIXES)
-    return read_line_records(spark, root, string_schema(names), contract.delimiter, quote, root=root, where=chosen)
+    chosen = FileChoice(contract.glob_pattern, PACKED_SUFFIXES)
+    return read_line_records(spark, root, string_schema(names), contract.delimiter, quote, root=root, files=chosen)
 
 
 # ---------------------------------------------------------------- rosters and registries

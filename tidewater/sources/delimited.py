@@ -8,13 +8,14 @@ file each row came from.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import base_name, glob_to_regex
-from .files import relative_to, source_file_path
+from ..functions.text import hadoop_glob
+from .files import decoded_path, relative_to, source_file_path
 
 
 def string_schema(names: Sequence[str]) -> T.StructType:
@@ -90,42 +91,40 @@ def read_xml_tables(
     return {tag: read_xml(spark, paths, tag, schema, **options) for tag, schema in schemas.items()}
 
 
-def files_named(pattern: str, *excluded_suffixes: str) -> Column:
-    """Condition on a scan's source file: its base name matches the glob ``pattern`` and has none of the suffixes.
+class FileChoice(NamedTuple):
+    """Which files of a folder to read: base names that match the glob ``pattern`` and end with none of the suffixes."""
 
-    Spark applies it to the file listing, so other files are never opened.
-    """
-    name = base_name(source_file_path())
-    keep = name.rlike(glob_to_regex(pattern))
-    for suffix in excluded_suffixes:
-        keep = keep & ~name.endswith(suffix)
-    return keep
+    pattern: str = "*"
+    excluded_suffixes: tuple[str, ...] = ()
 
 
-def read_text_lines(spark: SparkSession, path: str, where: Column | None = None) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, files: FileChoice = FileChoice()) -> DataFrame:
     """One row per line of each file under ``path``, ``(file, line_no, line)``, line numbers from 1.
 
-    Folders are read with all their subfolders, but for the files that ``where`` (see :func:`files_named`)
-    leaves out.  Lines end with LF or CRLF and lose that ending; blank lines count.
+    Folders are read with all their subfolders, but for the files that ``files`` leaves out: they are dropped from the
+    listing and never opened.  Lines end with LF or CRLF and lose that ending; blank lines count.
     Compressed files are decompressed by their extension.  Each split of a file
     (a whole file when compressed) is read in order by one task, so a line's
     number is its row position within its split, plus the lines of the file's
-    earlier splits.  Those offsets are one small row per split of the input (about 100 bytes for
+    earlier splits.  Those offsets and the decoded file name are one small row per split of the input (about 100 bytes for
     every 128 MB) and are broadcast; the lines themselves are never shuffled or sorted.
     """
-    raw = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
-    rows = (raw if where is None else raw.where(where)).select(
-        source_file_path().alias("file"),
+    options = {"recursiveFileLookup": True, "lineSep": "\n", "pathGlobFilter": hadoop_glob(files.pattern)}
+    raw = spark.read.options(**options).text(path)
+    for suffix in files.excluded_suffixes:
+        raw = raw.where(~F.col("_metadata.file_name").endswith(suffix))
+    rows = raw.select(
+        F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_pos"),
         F.regexp_replace("value", "\r\\z", "").alias("line"),
     )
-    splits = rows.groupBy("file", "_split").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = rows.groupBy("_file", "_split").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
-        "file", "_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+        "_file", "_split", decoded_path("_file").alias("file"), "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    return rows.join(F.broadcast(offsets), ["file", "_split"]).select(
+    return rows.join(F.broadcast(offsets), ["_file", "_split"]).select(
         "file", (F.col("_pos") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "line"
     )
 
@@ -137,16 +136,16 @@ def read_line_records(
     sep: str = ",",
     quote: str = '"',
     root: str | None = None,
-    where: Column | None = None,
+    files: FileChoice = FileChoice(),
 ) -> DataFrame:
     """One record per line after the first of every file under ``path``: ``(path, *fields)``.
 
     The first line is left out whatever it holds, and a blank line is a record of NULLs.  Fields are taken by
     position, keep their spaces and are NULL when empty; missing ones are NULL and extra ones dropped.
-    ``quote=""`` takes fields exactly as written.  ``path`` is relative to ``root`` when given; ``where`` chooses
+    ``quote=""`` takes fields exactly as written.  ``path`` is relative to ``root`` when given; ``files`` chooses
     files as in :func:`read_text_lines`.
     """
-    lines = read_text_lines(spark, path, where).where("line_no > 1")
+    lines = read_text_lines(spark, path, files).where("line_no > 1")
     file = F.col("file") if root is None else relative_to("file", root)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     record = F.from_csv("line", ddl, {"sep": sep, "quote": quote, "escape": '"'})

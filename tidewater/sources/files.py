@@ -53,14 +53,18 @@ def relative_to(path: Column | str, root: str) -> Column:
     return F.when(p.startswith(prefix), p.substr(len(prefix) + 1, 1 << 30)).otherwise(p)
 
 
-def source_file_path() -> Column:
-    """The decoded path of the file a row was read from.
+def decoded_path(path: Column | str) -> Column:
+    """A percent-encoded path in plain text.
 
-    ``_metadata.file_path`` is percent-encoded; ``+`` is protected first because
-    URL decoding would turn it into a space.
+    ``+`` is protected, as URL decoding would turn it into a space.  Most paths need no decoding and pass unchanged.
     """
-    encoded = F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B")
-    return F.url_decode(encoded)
+    p = F.col(path) if isinstance(path, str) else path
+    return F.when(p.contains("%"), F.url_decode(F.replace(p, F.lit("+"), F.lit("%2B")))).otherwise(p)
+
+
+def source_file_path() -> Column:
+    """The decoded path of the file a row was read from (``_metadata.file_path`` is percent-encoded)."""
+    return decoded_path("_metadata.file_path")
 
 
 def _filesystem(uri: str):
@@ -130,16 +134,20 @@ def list_files(
 # ---------------------------------------------------------------- per-file work
 
 MAX_FILE_TASKS = 100_000
+# A first line is a short read, so starting a task would cost more than it.
+FIRST_LINES_PER_TASK = 50
 
 
-def spread_files(uris: DataFrame) -> DataFrame:
-    """Deal a file list round-robin over one task per file (several per task beyond ``MAX_FILE_TASKS``).
+def spread_files(uris: DataFrame, per_task: int = 1) -> DataFrame:
+    """Deal a file list round-robin over tasks of ``per_task`` files (more per task beyond ``MAX_FILE_TASKS``).
 
+    Every core gets a file before any task gets a second one.
     File rows are tiny, so a shuffle by key would be merged into one task by
     adaptive execution; an explicit partition count is kept as asked.
     """
     n = uris.count()
-    return uris.repartition(max(1, min(n, MAX_FILE_TASKS)))
+    cores = uris.sparkSession.sparkContext.defaultParallelism
+    return uris.repartition(max(1, min(n, max(cores, n // per_task), MAX_FILE_TASKS)))
 
 
 # ---------------------------------------------------------------- first lines
@@ -179,7 +187,7 @@ def _first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def first_lines(files: DataFrame) -> DataFrame:
     """``files`` (with a ``uri`` column) plus ``first_line``, read by executors one file at a time."""
     ship_package_by_value()
-    lines = spread_files(files.select("uri").distinct()).mapInPandas(_first_lines, _FIRST_LINE_SCHEMA)
+    lines = spread_files(files.select("uri").distinct(), FIRST_LINES_PER_TASK).mapInPandas(_first_lines, _FIRST_LINE_SCHEMA)
     return files.join(lines, "uri")
 
 
