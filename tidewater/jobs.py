@@ -16,7 +16,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tidewater.plans import exports, landing, maintenance, registry, score_loads, tables
+from tidewater.plans import corrections, exports, landing, maintenance, registry, score_loads, snapshots, tables
 
 
 def _partition(text: str) -> tuple[str, object]:
@@ -69,6 +69,10 @@ def _parser() -> argparse.ArgumentParser:
     compact = add("compact", lambda s, a: maintenance.compact_partitions(s, a.table, a.target_size), "table",
                   text="merge the small files of a partitioned table")
     compact.add_argument("--target-size", type=int, default=128 << 20, help="bytes")
+    add("correct", lambda s, a: corrections.merge_corrections(s, a.table, s.read.parquet(a.corrections), a.key), "table", "corrections", "key",
+        text="apply a table of corrections to a partitioned table")
+    add("compare", lambda s, a: snapshots.compare_exports(s, a.old, a.new, a.key).write.parquet(a.target), "old", "new", "key", "target",
+        text="list the rows that differ between two exports of a table")
     locations = add("locations", lambda s, a: tables.table_locations(s, a.tables).show(len(a.tables), truncate=False),
                     text="print where tables are stored")
     locations.add_argument("tables", nargs="+")

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tables import _quote, _spec, partition_columns, table_columns, table_locations
+from ..sinks.files import hadoop_path
+from ..sources.files import decoded_path
+from .tables import _literal, _quote, _spec, has_partition, partition_columns, table_columns, table_locations
 
 
 def purge_before(spark: SparkSession, tables: Sequence[str], column: str, keep_from: dt.date) -> dict[str, int]:
@@ -49,32 +51,60 @@ def partition_files(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+def write_partitions(spark: SparkSession, table: str, rows: DataFrame) -> dict[tuple, str]:
+    """Write ``rows`` as new versions of partitions of ``table``, to a new folder inside the table's, in one job.
+
+    Returns the new folder of each partition by its values.  Nothing changes for readers of the table until
+    :func:`point_partition` makes a folder the partition's place.
+    """
+    parts = partition_columns(spark, table)
+    folder = f"{table_locations(spark, [table]).first().location}/_version-{uuid.uuid4().hex}"
+    rows.write.partitionBy(*parts).parquet(folder)
+    # Reading no columns is enough to see the partitions; without rows there is nothing to see.
+    if not hadoop_path(spark, folder)[0].globStatus(hadoop_path(spark, f"{folder}/{'*/' * len(parts)}*")[1]):
+        return {}
+    types = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in spark.table(table).schema.fields)
+    places = spark.read.schema(types).parquet(folder).select(*parts, decoded_path(F.regexp_replace("_metadata.file_path", "/[^/]*$", "")).alias("place"))
+    return {tuple(r)[:-1]: r.place for r in places.distinct().collect()}
+
+
+def point_partition(spark: SparkSession, table: str, values: Mapping[str, object], folder: str) -> None:
+    """Make ``folder`` the place of a partition, which is added if the table lacks it.  This is one catalog change."""
+    place = _literal(folder)
+    known = has_partition(spark, table, values)
+    change = f"PARTITION ({_spec(values)}) SET LOCATION {place}" if known else f"ADD PARTITION ({_spec(values)}) LOCATION {place}"
+    spark.sql(f"ALTER TABLE IDENTIFIER(:name) {change}", args={"name": table})
+
+
 def compact_partitions(spark: SparkSession, table: str, target_size: int = 128 << 20) -> int:
     """Rewrite partitions until no two files of one fit into ``target_size`` bytes together; returns the rewrites.
 
-    A partition's rows are written to a new folder inside the table's, and one catalog change then points the
-    partition there.  A failure therefore leaves each partition as it was or merged, and running again
-    finishes the job.  The folder a partition leaves stays for queries that still read it; remove
+    All crowded partitions are rewritten in one job, to new folders inside the table's; then one catalog change each points
+    them there.  A failure therefore leaves each partition as it was or merged, and running again
+    finishes the job.  A partition whose files have changed in the meantime keeps them and is merged again.
+    The folder a partition leaves stays for queries that still read it; remove
     such folders when those have ended.  Partitions that are compact already are not touched.
     """
-    parts = partition_columns(spark, table)
-    data = [c for c in table_columns(spark, table) if c not in parts]
-    home = table_locations(spark, [table]).first().location
+    parts, columns = partition_columns(spark, table), table_columns(spark, table)
     rewrites = 0
     while True:
-        crowded = partition_files(spark, table).where((F.col("files") > 1) & (F.col("smallest_two") <= target_size)).collect()
+        stored = partition_files(spark, table).where((F.col("files") > 1) & (F.col("smallest_two") <= target_size))
+        # Files of at least the target size; fewer than now, so a second pass is closer to the end.
+        wanted = F.greatest(F.lit(1), F.least(F.col("files") - 1, F.floor(F.col("bytes") / target_size)))
+        crowded = {tuple(r[c] for c in parts): r for r in stored.withColumn("wanted", wanted).collect()}
         if not crowded:
             return rewrites
-        for row in crowded:
-            values = {c: row[c] for c in parts}
-            chosen = spark.table(table)
-            for c, v in values.items():
-                chosen = chosen.where(F.col(_quote(c)).eqNullSafe(F.lit(v)))
-            # Files of at least the target size; fewer than now, so a second pass is closer to the end.
-            files = max(1, min(row.files - 1, row.bytes // target_size))
-            folder = f"{home}/_merged-{uuid.uuid4().hex}"
-            chosen.select(*data).repartition(files).write.parquet(folder)
-            place = folder.replace("'", "\\'")
-            spark.sql(f"ALTER TABLE IDENTIFIER(:name) PARTITION ({_spec(values)}) SET LOCATION '{place}'", args={"name": table})
-            rewrites += 1
+        schema = ", ".join(f"{_quote(c)} {spark.table(table).schema[c].dataType.simpleString()}" for c in parts)
+        chosen = spark.createDataFrame([(*values, int(r.wanted)) for values, r in crowded.items()], f"{schema}, _wanted int")
+        same = [spark.table(table)[_quote(c)].eqNullSafe(chosen[_quote(c)]) for c in parts]
+        rows = spark.table(table).join(F.broadcast(chosen), same).select(*[spark.table(table)[_quote(c)] for c in columns], "_wanted")
+        dealt = rows.withColumn("_file", F.pmod(F.monotonically_increasing_id(), "_wanted"))
+        dealt = dealt.repartition(sum(int(r.wanted) for r in crowded.values()), *parts, "_file").select(*columns)
+        folders = write_partitions(spark, table, dealt)
+        spark.catalog.refreshTable(table)
+        now = {tuple(r[c] for c in parts): (r.files, r.bytes) for r in partition_files(spark, table).collect()}
+        for values, folder in folders.items():
+            if now.get(values) == (crowded[values].files, crowded[values].bytes):
+                point_partition(spark, table, dict(zip(parts, values)), folder)
+                rewrites += 1
         spark.catalog.refreshTable(table)

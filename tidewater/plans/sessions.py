@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.payloads import with_parsed_payload
@@ -70,3 +70,67 @@ FROM s GROUP BY "user", n
 def access_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`user_sessions` of the ``ip_logs`` table."""
     return user_sessions(read_named(spark, data_dir, "ip_logs"))
+
+
+# ---------------------------------------------------------------- sessions open at the same time
+
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_MINUTE_US, _DAY_US = 60_000_000, 86_400_000_000
+
+
+def _micros(time: str) -> Column:
+    """A time without time zone as microseconds since 1970."""
+    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {time})")
+
+
+def _part(t: str, length: int) -> Column:
+    return F.floor(F.col(t) / length)
+
+
+def session_peaks(sessions: DataFrame) -> DataFrame:
+    """The most sessions open at once on each day, and when that was first reached: ``(day, peak, peak_at)``.
+
+    A session is open from ``started`` until 30 minutes after ``ended``, both included.  Days without an open session are left out.
+
+    Every start adds one and every end takes one away.  The sums run within each minute, starting from
+    running sums over the minutes of a day and over the days, so no task sorts more than the starts and ends of one minute.
+    """
+    checkpoint_dir(sessions.sparkSession)
+    starts = sessions.select(_micros("started").alias("t"), F.lit(1).alias("change"))
+    # The first instant at which the session is no longer open.
+    ends = sessions.select((_micros("ended") + 30 * _MINUTE_US + 1).alias("t"), F.lit(-1).alias("change"))
+    moves = starts.unionByName(ends).groupBy("t").agg(F.sum("change").alias("change")).checkpoint()
+    # A day may begin with open sessions, and see no start or end at all.
+    days = moves.agg(F.min(_part("t", _DAY_US)).alias("a"), F.max(_part("t", _DAY_US)).alias("b")).where("a IS NOT NULL")
+    midnights = days.select(F.explode(F.sequence("a", "b")).alias("day")).select((F.col("day") * _DAY_US).alias("t"), F.lit(0).cast("bigint").alias("change"))
+    moves = moves.unionByName(midnights).groupBy("t").agg(F.sum("change").alias("change"))
+    moves = moves.select("*", _part("t", _MINUTE_US).alias("minute"), _part("t", _DAY_US).alias("day"))
+
+    minutes = moves.groupBy("day", "minute").agg(F.sum("change").alias("n"))
+    up_to_here = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One row per day of the calendar.
+    daily = minutes.groupBy("day").agg(F.sum("n").alias("n")).select("day", up_to_here(Window.orderBy("day")).alias("before_day"))
+    minutes = minutes.select("day", "minute", up_to_here(Window.partitionBy("day").orderBy("minute")).alias("before_minute"))
+    inside = F.sum("change").over(Window.partitionBy("day", "minute").orderBy("t"))
+    counted = moves.withColumn("n_open", inside).join(minutes, ["day", "minute"]).join(daily, "day")
+    n_open = F.col("n_open") + F.col("before_minute") + F.col("before_day")
+    best = counted.groupBy("day").agg(F.max(F.struct(n_open.alias("peak"), (-F.col("t")).alias("t"))).alias("b"))
+    return best.where("b.peak > 0").select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("day"), F.col("b.peak").alias("peak"), F.expr(f"timestampadd(MICROSECOND, -b.t, {_EPOCH})").alias("peak_at")
+    )
+
+
+CONCURRENT_SESSIONS_PEAK_SQL = f"WITH sessions AS ({ACCESS_SESSIONS_SQL}),\n" + """
+moves AS (
+  SELECT started AS t, 1 AS change FROM sessions
+  UNION ALL SELECT ended + INTERVAL 30 MINUTE + INTERVAL 1 MICROSECOND, -1 FROM sessions
+  UNION ALL SELECT unnest(generate_series(MIN(date_trunc('day', started)), MAX(ended) + INTERVAL 30 MINUTE, INTERVAL 1 DAY)), 0 FROM sessions),
+instants AS (SELECT t, SUM(SUM(change)) OVER (ORDER BY t) AS n FROM moves GROUP BY t)
+SELECT CAST(t AS DATE) AS day, CAST(MAX(n) AS BIGINT) AS peak, arg_max(t, (n, -epoch_us(t))) AS peak_at
+FROM instants GROUP BY 1 HAVING MAX(n) > 0
+"""
+
+
+def concurrent_sessions_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`session_peaks` of the sessions in the ``ip_logs`` table."""
+    return session_peaks(access_sessions(spark, data_dir))
