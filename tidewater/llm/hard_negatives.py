@@ -204,12 +204,13 @@ def mine_hard_negatives(
         return packs.select([F.col(c).alias(f"{side}_{c}") for c in packs.columns])
 
     chunks, blocks = packed(rows, n_chunks, "v"), packed(rows.where("anchor"), n_blocks, "a")
-    # Every block of anchors goes to each chunk of vectors.
-    everywhere = blocks.withColumn("v_part", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))))
-    pairs = everywhere.join(chunks, "v_part")
+
+    def pairs(blocks: DataFrame) -> DataFrame:
+        """Every block of anchors with each chunk of vectors."""
+        return blocks.withColumn("v_part", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1)))).join(chunks, "v_part")
 
     nothing = F.lit(None).cast("array<struct<anchor_id: bigint, positive_id: bigint, score: bigint>>")
-    near = pairs.withColumn("positives", nothing).mapInArrow(
+    near = pairs(blocks.withColumn("positives", nothing)).mapInArrow(
         _pairs(_near_same(positives), ["anchor_id", "positive_id", "score"]), "anchor_id bigint, positive_id bigint, score bigint"
     )
     chosen = _ranked(near, ["anchor_id"], "score", "positive_id", positives).drop("rank").checkpoint()
@@ -217,7 +218,7 @@ def mine_hard_negatives(
         F.collect_list(F.struct("anchor_id", "positive_id", "score")).alias("positives")
     )
     names = ["anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"]
-    hard = pairs.join(by_block, "a_part").mapInArrow(
+    hard = pairs(blocks.join(by_block, "a_part")).mapInArrow(
         _pairs(_near_other(negatives, least, most), names), ", ".join(f"{n} bigint" for n in names)
     )
     return _ranked(hard, ["anchor_id", "positive_id"], "negative_score", "negative_id", negatives).select(
