@@ -2,10 +2,12 @@
 
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 from corpus_samples import ODD_TEXTS, SCHEMA, sentence
+from pyspark.sql import functions as F
 
 from tidewater.llm import contamination, language, near_duplicates, quality
 
@@ -41,11 +43,45 @@ def test_quality_drops_outliers_and_keeps_the_rest(make_docs):
     assert {r["doc_id"] for r in rows if r["base_failed"]} == {155, 156, 157}
 
 
+def test_estimate_is_that_of_the_best_subset(spark):
+    """Ten of thirteen points, chosen from all subsets by the determinant."""
+    rng = np.random.default_rng(4)
+    groups = {name: np.vstack([rng.normal(0, 1, (10, 5)) @ rng.normal(0, 1, (5, 5)), rng.normal(9, 3, (3, 5))]) for name in "ab"}
+    rows = [(name, x.tolist(), [50.0, 40.0, 30.0, 20.0, 10.0]) for name, points in groups.items() for x in points]
+    found = quality.fit_groups(spark.createDataFrame(rows, "grp string, x array<double>, shares_of array<double>").checkpoint()).collect()
+    chance = np.diag(1 / (4 * np.array([50.0, 40.0, 30.0, 20.0, 10.0])))
+
+    def volume(subset):
+        return np.linalg.slogdet(np.cov(subset.T, bias=True) * quality.CORE_SCALE + chance)[1]
+
+    for row in found:
+        best = min((groups[row["grp"]][list(chosen)] for chosen in combinations(range(13), 10)), key=volume)
+        assert row["volume"] == pytest.approx(volume(best)) and row["mean"] == pytest.approx(best.mean(0).tolist())
+
+
+def test_odd_combinations_of_usual_values_are_outliers(spark):
+    """Texts with longer words have more capitals here, but for one that has long words and few capitals."""
+
+    def row(i, words, length, capitals):
+        stats = dict.fromkeys(quality.STATISTICS, 0) | {"n_words": words, "word_chars": int(words * length), "n_upper": int(words * capitals), "n_lines": 100}
+        return (i, "en", "web", tuple(stats[k] for k in quality.STATISTICS))
+
+    rng = np.random.default_rng(6)
+    usual = [row(i, 50_000, 5 + k, 0.5 + 0.25 * k + rng.normal(0, 0.01)) for i, k in enumerate(rng.normal(0, 0.2, 300))]
+    odd = row(300, 50_000, 5.4, 0.4)
+    assert min(r[3][6] for r in usual) < odd[3][6] and max(r[3][1] for r in usual) > odd[3][1]
+    schema = f"doc_id bigint, lang string, source string, stats struct<{', '.join(f'{k}: bigint' for k in quality.STATISTICS)}>"
+    judged = quality.judge(spark.createDataFrame([*usual, odd], schema)).collect()
+    assert [r["doc_id"] for r in judged if not r["kept"]] == [300]
+
+
 def test_quality_of_odd_and_empty_tables(spark, make_docs):
     docs = make_docs(ODD_TEXTS).unionByName(make_docs([(None, sentence(1)), (None, sentence(1))], lang=None, source=None))
-    docs = docs.withColumns({"x": docs["n_chars"], "stats2": docs["lang"]})
-    assert quality.keep_good_documents(docs).columns == docs.columns
-    assert quality.keep_good_documents(docs).where("doc_id IS NULL").count() == 2
+    docs = docs.withColumns({name: F.concat(F.lit(name), "n_chars") for name in ("x", "stats", "kept", "distance", "base_failed", "_own", "doc")})
+    kept = quality.keep_good_documents(docs)
+    assert kept.columns == docs.columns
+    assert kept.where("doc_id IS NULL").count() == 2
+    assert kept.exceptAll(docs).count() == 0
     assert quality.keep_good_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
@@ -216,3 +252,10 @@ def test_clean_documents_stay(make_docs, spark):
     benchmark = spark.createDataFrame([(7, sentence(2, 14))], "item_id bigint, text string")
     assert {r["doc_id"] for r in contamination.drop_contaminated(docs, benchmark).collect()} == {0, 2}
     assert contamination.drop_contaminated(docs, benchmark.limit(0)).count() == 3
+
+
+def test_columns_of_clean_documents_stay_as_they_are(make_docs, spark):
+    docs = make_docs([sentence(1, 30), sentence(2, 30)]).withColumns({name: F.lit(name) for name in ("n_words", "n_hit", "items", "spans", "doc")})
+    benchmark = spark.createDataFrame([(7, sentence(2, 14))], "item_id bigint, text string")
+    clean = contamination.drop_contaminated(docs, benchmark)
+    assert clean.columns == docs.columns and clean.collect() == docs.where("doc_id = 0").collect()

@@ -22,6 +22,9 @@ STRETCH = 1024
 #: How a turn is written.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
+# How both markers begin, and the same broken by a space.
+_MARKER, _BROKEN = "<|im_", "<| im_"
+
 
 def _turns(conversations: DataFrame) -> DataFrame:
     """Distinct turns with their position in the conversation (from 1) and its rolling hash there.
@@ -85,12 +88,13 @@ def format_chats(conversations: DataFrame) -> DataFrame:
     span several stretches of ``STRETCH`` has a row for each, to be joined in the order of ``part``
     (from 0).  Turns are ordered by number, and a turn without one counts as 0; turns that share a number are in the
     order of role and text, and repeated rows count once.  A NULL role is written as ``user``
-    and a NULL text as an empty one.  Rows without a conversation id belong to no conversation.
+    and a NULL text as an empty one.  A turn marker inside a text is broken by a space, so no text can pass for further turns.  Rows without a conversation id belong to no conversation.
     """
     checkpoint_dir(conversations.sparkSession)
     turns = _turns(conversations).checkpoint()
     kept = turns.join(maximal_conversations(turns), "conv_id")
-    line = F.concat(F.lit(TURN_START), F.coalesce("role", F.lit("user")), F.lit("\n"), F.coalesce("text", F.lit("")), F.lit(TURN_END))
+    safe = lambda c, missing: F.replace(F.coalesce(c, F.lit(missing)), F.lit(_MARKER), F.lit(_BROKEN))
+    line = F.concat(F.lit(TURN_START), safe("role", "user"), F.lit("\n"), safe("text", ""), F.lit(TURN_END))
     stretches = kept.groupBy("conv_id", "n_snapshots", "stretch").agg(
         F.count(F.lit(1)).alias("n_turns"), F.array_sort(F.collect_list(F.struct("position", line.alias("line")))).alias("lines")
     )

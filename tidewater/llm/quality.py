@@ -2,14 +2,17 @@
 
 Every document gets a vector of transformed text statistics.  For each language
 and source a minimum-covariance-determinant (MCD) estimate describes the bulk
-of the documents: the mean and covariance of the three quarters that lie
-closest together.  A document far from its group by Mahalanobis distance goes.
+of the documents: the mean and covariance of those three quarters whose covariance has the smallest
+determinant.  A document far from its group by Mahalanobis distance goes, also if only the combination of its statistics is odd.
 
-The estimate is found by concentration steps (Rousseeuw and Van Driessen, 1999)
-that run on all documents as aggregations: distances from the current estimate,
+Many starting estimates are tried on a sample of each group (Rousseeuw and Van Driessen, 1999).  The best is then
+improved on all documents by concentration steps, until the determinant stops falling: distances from the current estimate,
 their 75 % quantile per group, then mean and covariance of the rows below it.
-Only one small row per group leaves an aggregation, so a source that holds a
+The steps are aggregations.  Only one small row per group leaves one, so a source that holds a
 third of the corpus costs no task more than its share.
+
+Counts differ by chance even between texts of one kind.  The variance that chance gives a text of the group's mean length is
+added to the covariance (a regularized MCD; Boudt and others, 2020), so a group without any symbols does not reject a text with one.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from ..session import checkpoint_dir, table_path
 from .sizes import broadcast_if_small
@@ -112,36 +115,44 @@ def base_failed(stats: str = "stats") -> Column:
     return (n < 10) | (100 * F.col(f"{stats}.n_repeat_words") > 20 * n)
 
 
-#: Mean word length, symbols, capitals and other marks, on scales where most documents lie evenly.
-FEATURES = ("word_length", "symbols", "capitals", "marks")
+#: Mean word length, symbols, capitals, other marks and repeated lines, on scales where chance varies all texts of a length alike.
+FEATURES = ("word_length", "symbols", "capitals", "marks", "repeated_lines")
 SIZE = len(FEATURES)
 
-#: A deviation of this size in every feature is one unit of distance even where a group is more uniform.
-LEAST_SPREAD = 0.1
-
 #: Share of a group's documents that its estimate rests on, and the factor that makes the covariance
-#: of that innermost share of a four-dimensional normal cloud stand for the whole cloud.
-CORE_SHARE, CORE_SCALE = 0.75, 1.486
+#: of that innermost share of a five-dimensional normal cloud stand for the whole cloud.
+CORE_SHARE, CORE_SCALE = 0.75, 1.412
+
+#: Squared distance that one in 100,000 documents of a normal cloud in five dimensions exceeds.
+MAX_DISTANCE = 30.86
 
-#: Squared distance that one in 100,000 documents of a normal cloud in four dimensions exceeds.
-MAX_DISTANCE = 28.5
+#: Documents of a group on which starting estimates are tried, and how many of those there are.
+SAMPLE, STARTS = 2000, 50
 
-STEPS = 3
+#: Steps end when no determinant falls by more than this share, or after so many.
+LEAST_GAIN, MAX_STEPS = 0.01, 12
 
-#: Five-letter words added to every text before its mean word length is taken, as a few long words do
-#: not make a short text unusual.
-EXTRA_WORDS = 20
+#: Average words and lines added to every text before its shares are taken, as a few odd words do not make a short text unusual.
+EXTRA_WORDS, EXTRA_LINES = 50, 10
 
+# An average word has this many letters, capitals and marks.
+_LETTERS, _CAPITALS, _MARKS = 5, 0.08, 0.15
 
-def _features(stats: str = "stats") -> Column:
+
+def _features(stats: str = "stats") -> tuple[Column, Column]:
+    """The vector of a text, and the number of words, letters or lines that each entry is a share of."""
     part = lambda name: F.col(f"{stats}.{name}").cast("double")
-    words, chars = F.greatest(part("n_words"), F.lit(1.0)), F.greatest(part("word_chars"), F.lit(1.0))
-    return F.array(
-        F.log((chars + 5 * EXTRA_WORDS) / (words + EXTRA_WORDS)),
+    words, lines = part("n_words") + EXTRA_WORDS, part("n_lines") + EXTRA_LINES
+    chars = part("word_chars") + _LETTERS * EXTRA_WORDS
+    marks = F.greatest(part("n_marks") - part("n_symbols"), F.lit(0.0))
+    features = F.array(
+        F.log(chars / words),
         F.sqrt(part("n_symbols") / words),
-        F.sqrt(part("n_upper") / chars),
-        F.sqrt(F.greatest(part("n_marks") - part("n_symbols"), F.lit(0.0)) / words),
+        F.sqrt((part("n_upper") + _CAPITALS * EXTRA_WORDS) / chars),
+        F.sqrt((marks + _MARKS * EXTRA_WORDS) / words),
+        F.sqrt(part("n_dup_lines") / lines),
     )
+    return features, F.array(words, words, chars, words, lines)
 
 
 def _group_key(level: int, *parts: Column) -> Column:
@@ -156,45 +167,79 @@ def _distance() -> Column:
     return sum(terms[1:], terms[0])
 
 
-@F.pandas_udf(ArrayType(DoubleType()))
-def _inverse(covariances: pd.Series) -> pd.Series:
-    floor = np.eye(SIZE) * LEAST_SPREAD**2
-    return pd.Series([np.linalg.inv(np.reshape(c, (SIZE, SIZE)) + floor).ravel().tolist() for c in covariances])
+def _regular(covariance: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, float]:
+    """Inverse and log-determinant of a covariance with the variance of chance added."""
+    full = covariance * CORE_SCALE + np.diag(noise)
+    return np.linalg.inv(full), float(np.linalg.slogdet(full)[1])
+
+
+@F.pandas_udf(StructType().add("inverse", ArrayType(DoubleType())).add("volume", DoubleType()))
+def _inverted(covariances: pd.Series, noise: pd.Series) -> pd.DataFrame:
+    found = [_regular(np.reshape(c, (SIZE, SIZE)), np.asarray(n)) for c, n in zip(covariances, noise)]
+    return pd.DataFrame({"inverse": [i.ravel().tolist() for i, _ in found], "volume": [v for _, v in found]})
+
+
+def _best_start(key: tuple, sample: pd.DataFrame) -> pd.DataFrame:
+    """The best estimate of a sample over many starts: one from medians, the others from a few points drawn at random."""
+    x, noise = np.stack(sample["x"]), np.asarray(sample["noise"].iloc[0])
+    n, rng = len(x), np.random.default_rng(0)
+    core = max(1, int(np.ceil(CORE_SHARE * n)))
+
+    def step(mean: np.ndarray, inverse: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        off = x - mean
+        inner = x[np.argpartition(np.einsum("ij,jk,ik->i", off, inverse, off), core - 1)[:core]]
+        return inner.mean(0), *_regular(np.cov(inner.T, bias=True), noise)
+
+    quartiles = np.percentile(x, [25, 50, 75], axis=0)
+    starts = [(quartiles[1], np.diag(1 / (((quartiles[2] - quartiles[0]) / 1.349) ** 2 + noise)))]
+    for _ in range(STARTS):
+        few = x[rng.choice(n, min(n, SIZE + 1), replace=False)]
+        starts.append((few.mean(0), _regular(np.cov(few.T, bias=True), noise)[0]))
+    # Two steps tell good starts from bad ones; the ten best go on until they stand still.
+    found = sorted((step(*step(*start)[:2]) for start in starts), key=lambda f: f[2])[:10]
+    for i, estimate in enumerate(found):
+        while (better := step(*estimate[:2]))[2] < estimate[2] - 1e-9:
+            estimate = better
+        found[i] = estimate
+    mean, inverse, volume = min(found, key=lambda f: f[2])
+    return pd.DataFrame({"grp": [key[0]], "mean": [mean.tolist()], "inverse": [inverse.ravel().tolist()], "volume": [volume]})
 
 
 def fit_groups(points: DataFrame) -> DataFrame:
     """MCD estimates of groups of points.
 
-    ``points`` has a text column ``grp`` and a vector ``x``.  Returns one row per group:
-    ``grp``, ``size``, ``mean`` and ``inverse`` (of the covariance, row by row).
-    The first estimate is the median and the quartile range of each feature.
+    ``points``, which should be cheap to read, has a text column ``grp``, a vector ``x`` and the vector ``shares_of`` of counts that its
+    entries are shares of.  Returns one row per group: ``grp``, ``size``, ``mean``, ``inverse`` (of the covariance, row by row) and ``volume``,
+    the logarithm of its determinant.
     """
-    quartiles = points.groupBy("grp").agg(
-        F.count(F.lit(1)).alias("size"),
-        *[F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(SIZE)],
-    )
-    spread = [(F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349 for i in range(SIZE)]
-    groups = quartiles.select(
-        "grp", "size",
-        F.array(*[F.col(f"q{i}")[1] for i in range(SIZE)]).alias("mean"),
-        _inverse(F.array(*[spread[i] ** 2 if i == j else F.lit(0.0) for i in range(SIZE) for j in range(SIZE)])).alias("inverse"),
-    ).checkpoint()
-    for _ in range(STEPS):
+    entries = range(SIZE)
+    # The square root of a share of n has a variance of a quarter of 1 / n by chance, whatever the share.
+    noise = F.array(*[1 / (4 * F.avg(F.col("shares_of")[i])) for i in entries])
+    sizes = points.groupBy("grp").agg(F.count(F.lit(1)).alias("size"), noise.alias("noise")).checkpoint()
+    drawn = points.withColumn("_draw", F.xxhash64(F.monotonically_increasing_id())).join(broadcast_if_small(sizes), "grp")
+    sample = drawn.where(F.pmod("_draw", "size") < SAMPLE).select("grp", "x", "noise")
+    start = sample.groupBy("grp").applyInPandas(_best_start, "grp string, mean array<double>, inverse array<double>, volume double")
+    # Estimates of a sample say where to begin; their determinants are not compared with those of all points.
+    groups = start.join(sizes, "grp").withColumn("volume", F.lit(float("inf"))).checkpoint()
+    for _ in range(MAX_STEPS):
         far = points.join(broadcast_if_small(groups), "grp").select("grp", "x", _distance().alias("far"))
         edge = far.groupBy("grp").agg(F.percentile_approx("far", CORE_SHARE, 1000).alias("edge")).checkpoint()
         core = far.join(broadcast_if_small(edge), "grp").where(F.col("far") <= F.col("edge"))
         sums = core.groupBy("grp").agg(
-            F.array(*[F.avg(F.col("x")[i]) for i in range(SIZE)]).alias("mean"),
-            F.array(
-                *[F.covar_pop(F.col("x")[i], F.col("x")[j]) * CORE_SCALE for i in range(SIZE) for j in range(SIZE)]
-            ).alias("covariance"),
-        )
-        groups = (
-            sums.join(groups.select("grp", "size"), "grp")
-            .select("grp", "size", "mean", _inverse("covariance").alias("inverse"))
-            .checkpoint()
+            F.array(*[F.avg(F.col("x")[i]) for i in entries]).alias("new_mean"),
+            F.array(*[F.covar_pop(F.col("x")[i], F.col("x")[j]) for i in entries for j in entries]).alias("covariance"),
         )
-    return groups
+        stepped = groups.join(sums, "grp").withColumn("new", _inverted("covariance", "noise"))
+        better = F.col("new.volume") < F.col("volume")
+        stepped = stepped.select(
+            "grp", "size", "noise",
+            *[F.when(better, F.col(new)).otherwise(F.col(old)).alias(old) for new, old in (("new_mean", "mean"), ("new.inverse", "inverse"), ("new.volume", "volume"))],
+            (F.col("volume") - F.col("new.volume") > LEAST_GAIN).alias("moving"),
+        ).checkpoint()
+        groups = stepped.drop("moving")
+        if not stepped.where("moving").limit(1).count():
+            break
+    return groups.drop("noise")
 
 
 def judge(measured: DataFrame, by: tuple[str, str] = ("lang", "source"), least_group: int = 100) -> DataFrame:
@@ -210,8 +255,8 @@ def judge(measured: DataFrame, by: tuple[str, str] = ("lang", "source"), least_g
     checkpoint_dir(measured.sparkSession)
     first, second = by
     levels = [_group_key(0, F.col(first), F.col(second)), _group_key(1, F.col(first)), _group_key(2)]
-    points = measured.where(~base_failed()).select(F.array(*levels).alias("levels"), _features().alias("x")).checkpoint()
-    fitted = fit_groups(points.select(F.explode("levels").alias("grp"), "x"))
+    points = measured.where(~base_failed()).select(F.array(*levels).alias("levels"), *[c.alias(n) for c, n in zip(_features(), ("x", "shares_of"))]).checkpoint()
+    fitted = fit_groups(points.select(F.explode("levels").alias("grp"), "x", "shares_of"))
     known = fitted.where((F.col("size") >= least_group) | F.col("grp").startswith("2")).select("grp", "mean", "inverse")
     choice = points.select("levels").distinct().select(F.col("levels")[0].alias("own"), F.posexplode("levels").alias("level", "grp"))
     chosen = (
@@ -222,15 +267,16 @@ def judge(measured: DataFrame, by: tuple[str, str] = ("lang", "source"), least_g
         .checkpoint()
     )
     columns = [F.col(f"d.{c}") for c in measured.columns]
-    joined = measured.withColumns({"_own": levels[0], "x": _features()}).alias("d").join(broadcast_if_small(chosen), "_own", "left")
+    joined = measured.withColumns({"_own": levels[0], "x": _features()[0]}).alias("d").join(broadcast_if_small(chosen), "_own", "left")
     return joined.select(
         *columns, base_failed("d.stats").alias("base_failed"), _distance().alias("distance")
     ).withColumn("kept", ~F.col("base_failed") & (F.coalesce(F.col("distance"), F.lit(0.0)) <= MAX_DISTANCE))
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass all quality rules, with their own columns only."""
-    return judge(with_statistics(docs)).where("kept").select(docs.columns)
+    """The documents that pass all quality rules, with their own columns only, whatever those are called."""
+    packed = docs.select(F.struct("*").alias("doc"), "text", "lang", "source")
+    return judge(with_statistics(packed).drop("text")).where("kept").select("doc.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
