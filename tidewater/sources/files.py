@@ -67,7 +67,8 @@ def source_file_path() -> Column:
     return decoded_path("_metadata.file_path")
 
 
-def _filesystem(uri: str):
+def file_system(uri: str):
+    """The Arrow file system of a location that Spark knows, and the path there."""
     from pyarrow import fs as pafs
 
     if uri.startswith("file:"):
@@ -75,7 +76,7 @@ def _filesystem(uri: str):
         while path.startswith("//"):
             path = path[1:]
         return pafs.LocalFileSystem(), path
-    scheme, rest = uri.split("://", 1)
+    scheme, _, rest = uri.partition("://")
     if scheme in ("s3a", "s3n"):
         uri = "s3://" + rest
     return pafs.FileSystem.from_uri(uri)
@@ -83,7 +84,7 @@ def _filesystem(uri: str):
 
 def open_input(uri: str):
     """A raw byte stream of the file at ``uri`` (no decompression by extension)."""
-    fs, path = _filesystem(uri)
+    fs, path = file_system(uri)
     return fs.open_input_stream(path, compression=None)
 
 
@@ -251,7 +252,7 @@ def check_gzip(files: DataFrame) -> DataFrame:
 
 def _plain_copies(target: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fs, base = _filesystem(target)
+        fs, base = file_system(target)
         for batch in batches:
             for uri, path in zip(batch["uri"], batch["path"]):
                 error = gzip_stream_error(uri)
