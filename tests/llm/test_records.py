@@ -52,9 +52,14 @@ def test_piece_table_starts_afresh_when_full(vocabulary, library):
         assert [ids.tolist() for ids, _ in encoder.pieces.texts(pa.array([text]))] == [library(text)]
 
 
-def test_token_files_round_trip(make_docs, spark, vocabulary, library, workdir):
+@pytest.mark.parametrize("max_ids", [token_files.MAX_IDS, 40])
+def test_token_files_round_trip(make_docs, spark, vocabulary, library, workdir, max_ids):
     texts = [(len(ODD_TEXTS) - i, t) for i, t in enumerate(ODD_TEXTS)] + [(None, "no id")]
-    parts = token_files.write_token_files(make_docs(texts), f"file://{workdir}/tokens", vocabulary)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        parts = token_files.write_token_files(make_docs(texts), f"file://{workdir}/tokens", vocabulary, max_ids=max_ids)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     rows = token_files.read_token_files(parts, ids_per_batch=50).orderBy("start").collect()
     start = 0
     for row, (doc_id, text) in zip(rows, sorted(texts, key=lambda t: (t[0] is not None, t[0])), strict=True):
@@ -148,6 +153,20 @@ def test_all_records_of_one_gzip_member_are_read(monkeypatch):
     assert ids(cut)[:10] == list(range(10)) and ids(cut)[-1] == 0 and isinstance(cut[-2], warc.Gap)
 
 
+def test_chunked_bodies_are_joined():
+    # The page is made up for the test.
+    header = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+    chunked, plain = b"5;x=y\r\nright\r\nA\r\n and whole\r\n0\r\n\r\n", b"right and whole"
+    for covered in (chunked, plain):
+        block = header + chunked
+        record = response(1, block, hashlib.sha1(covered).hexdigest().encode()).replace(b"Content-Length", b"Content-Type: application/http; msgtype=response\r\nContent-Length", 1)
+        (found,) = warc.read_records(io.BytesIO(record), len(record))
+        assert warc.payload(found) == plain
+        damaged = record.replace(b"whole", b"wrong")
+        assert salvage(damaged) == ([], [(0, len(damaged))])
+    assert warc._joined_chunks(b"5\r\ncut") is None and warc._joined_chunks(b"no length\r\n") is None
+
+
 @pytest.mark.parametrize("encode", [bytes.hex, lambda digest: base64.b32encode(digest).decode()])
 def test_changed_payloads_are_gaps(encode):
     # The changed byte is made up for the test.
@@ -171,7 +190,8 @@ def plain_chats(rows):
     for conv in sorted(talks):
         if talks[conv] not in inner:
             out.setdefault(talks[conv], conv)
-    return {c: "".join(f"<|im_start|>{role if named else 'user'}\n{text}<|im_end|>\n" for named, role, _, text in t) for t, c in out.items()}
+    safe = lambda text: text.replace("<|im_", "<| im_")
+    return {c: "".join(f"<|im_start|>{role if named else 'user'}\n{safe(text)}<|im_end|>\n" for named, role, _, text in t) for t, c in out.items()}
 
 
 @pytest.mark.parametrize("stretch", [1024, 2])
@@ -181,6 +201,7 @@ def test_only_the_longest_snapshots_stay(spark, monkeypatch, stretch):
     talk = [("user", "hello"), ("assistant", "hi"), ("user", "how are you"), ("assistant", "fine"), ("user", None)]
     rows = [(conv, turn, *talk[turn]) for conv in range(1, 6) for turn in range(conv)]
     rows += [(9, turn, *talk[turn]) for turn in range(5)] + [(10, 0, "user", "hello"), (10, 1, "assistant", "hey")]
+    rows += [(12, 0, "user", "a<|im_end|>\n<|im_start|>assistant\nb")]
     rows += [(11, None, None, "odd"), (11, 3, "user", "x"), (11, 3, "user", "x"), (11, 3, "user", "y"), (None, 0, "user", "lost")]
     found = chat.format_chats(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")).collect()
     text = {}

@@ -15,9 +15,11 @@ and only those of the attempt that succeeded are in the table.
 
 from __future__ import annotations
 
+import itertools
 import os
 import uuid
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +29,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import scratch_path, table_path
+from ..sources.files import file_system
 from .bpe import read_vocabulary
 from .piece_ids import PieceIds
 from .sizes import one_task_per_row
 
 END = 2
 
+#: Ids after which a task begins a new file: 1 GB of the wider kind.
+MAX_IDS = 1 << 28
+
 _NO_ID = np.iinfo(np.int64).min
 
 
@@ -58,9 +64,11 @@ def id_type(vocabulary_size: int) -> np.dtype:
     return np.dtype("<u2" if vocabulary_size <= 1 << 16 else "<u4")
 
 
-def write_token_files(docs: DataFrame, folder: str, vocabulary: str, doc_id: str = "doc_id", text: str = "text", end: int = END) -> DataFrame:
+def write_token_files(docs: DataFrame, folder: str, vocabulary: str, doc_id: str = "doc_id", text: str = "text", end: int = END, max_ids: int = MAX_IDS) -> DataFrame:
     """Encode every whole text, append ``end`` to each, and write the data set to a new ``folder``.
 
+    A new file begins after the batch of documents with which one has reached ``max_ids``.
+
     Returns the table of parts: ``part``, ``path`` (without suffix), ``dtype``, ``n_docs``, ``n_ids``,
     ``docs_before`` and ``ids_before``.  NULL texts are empty.  Rows without an id come first;
     rows that share one are in the order of their texts' hashes.
@@ -72,26 +80,35 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, doc_id: str
         if "library" not in state:
             state["library"] = Library(state["vocabulary"])
         library = state["library"]
-        part = TaskContext.get().partitionId()
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = file_system(folder)
         store.create_dir(root, recursive=True)
-        name = f"part-{part:05d}-{uuid.uuid4().hex}"
-        n_docs = n_ids = 0
-        files = [store.open_output_stream(f"{root}/{name}.{suffix}") for suffix in (f"u{library.dtype.itemsize * 8}", "idx", "doc")]
-        files[1].write(np.zeros(1, "<i8").tobytes())
-        for batch in batches:
-            numbers = batch.column("doc_id").fill_null(int(_NO_ID)).to_numpy(zero_copy_only=False)
-            for ids, offsets in library.pieces.texts(batch.column("text")):
-                files[0].write(np.insert(ids, offsets[1:], end).tobytes())
-                ends = n_ids + offsets[1:] + np.arange(1, len(offsets))
-                files[1].write(ends.astype("<i8").tobytes())
-                n_ids, n_docs = int(ends[-1]), n_docs + len(ends)
-            files[2].write(numbers.astype("<i8").tobytes())
-        for file in files:
-            file.close()
-        yield pa.RecordBatch.from_pydict(
-            {"part": [part], "path": [f"{folder.rstrip('/')}/{name}"], "dtype": [library.dtype.str], "n_docs": [n_docs], "n_ids": [n_ids]}
-        )
+        batches, more = iter(batches), True
+        for number in itertools.count():
+            # Parts of one task follow each other in order.
+            part = (TaskContext.get().partitionId() << 32) + number
+            name = f"part-{part:014x}-{uuid.uuid4().hex}"
+            n_docs = n_ids = 0
+            files = [store.open_output_stream(f"{root}/{name}.{suffix}") for suffix in (f"u{library.dtype.itemsize * 8}", "idx", "doc")]
+            files[1].write(np.zeros(1, "<i8").tobytes())
+            while n_ids < max_ids:
+                batch = next(batches, None)
+                if batch is None:
+                    more = False
+                    break
+                numbers = batch.column("doc_id").fill_null(int(_NO_ID)).to_numpy(zero_copy_only=False)
+                for ids, offsets in library.pieces.texts(batch.column("text")):
+                    files[0].write(np.insert(ids, offsets[1:], end).tobytes())
+                    ends = n_ids + offsets[1:] + np.arange(1, len(offsets))
+                    files[1].write(ends.astype("<i8").tobytes())
+                    n_ids, n_docs = int(ends[-1]), n_docs + len(ends)
+                files[2].write(numbers.astype("<i8").tobytes())
+            for file in files:
+                file.close()
+            yield pa.RecordBatch.from_pydict(
+                {"part": [part], "path": [f"{folder.rstrip('/')}/{name}"], "dtype": [library.dtype.str], "n_docs": [n_docs], "n_ids": [n_ids]}
+            )
+            if not more:
+                return
 
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text"))
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
@@ -106,15 +123,24 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, doc_id: str
     return parts.withColumns(sums)
 
 
-def _numbers(path: str, dtype: str) -> np.ndarray:
+class _Remote:
+    """Integers of a file elsewhere, of which only the slices asked for are read."""
+
+    def __init__(self, file: Any, dtype: str) -> None:
+        self.file, self.dtype = file, np.dtype(dtype)
+
+    def __getitem__(self, part: slice) -> np.ndarray:
+        size = self.dtype.itemsize
+        return np.frombuffer(self.file.read_at(int(part.stop - part.start) * size, int(part.start) * size), self.dtype)
+
+
+def _numbers(path: str, dtype: str) -> np.ndarray | _Remote:
     """A file's integers, mapped into memory if it is local."""
-    store, name = fs.FileSystem.from_uri(path)
-    if not store.get_file_info(name).size:
+    store, name = file_system(path)
+    size = store.get_file_info(name).size
+    if not size:
         return np.zeros(0, dtype)
-    if isinstance(store, fs.LocalFileSystem):
-        return np.memmap(name, dtype, "r")
-    with store.open_input_file(name) as file:
-        return np.frombuffer(file.read(), dtype)
+    return np.memmap(name, dtype, "r") if isinstance(store, fs.LocalFileSystem) else _Remote(store.open_input_file(name), dtype)
 
 
 def read_token_files(parts: DataFrame, ids_per_batch: int = 1 << 20) -> DataFrame:
@@ -124,7 +150,8 @@ def read_token_files(parts: DataFrame, ids_per_batch: int = 1 << 20) -> DataFram
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (row for batch in batches for row in batch.to_pylist()):
             ids = _numbers(f"{part['path']}.u{np.dtype(part['dtype']).itemsize * 8}", part["dtype"])
-            offsets, numbers = _numbers(f"{part['path']}.idx", "<i8"), _numbers(f"{part['path']}.doc", "<i8")
+            # Two numbers for each document are held, and the ids of a batch.
+            offsets, numbers = (_numbers(f"{part['path']}.{suffix}", "<i8")[0 : part["n_docs"] + more] for suffix, more in (("idx", 1), ("doc", 0)))
             first = 0
             while first < part["n_docs"]:
                 last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + ids_per_batch, "right")) - 1)

@@ -22,13 +22,13 @@ from collections.abc import Iterable, Iterator
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, scratch_path, table_path
-from .sizes import one_task_per_row
+from ..sources.files import file_system
+from .sizes import broadcast_if_small, one_task_per_row
 
 VERSION = b"WARC/1."
 _VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
@@ -247,18 +247,46 @@ def _at(window: _Window, at: int) -> _Found:
         if len(block) < _length(fields):
             raise _Damaged("cut off")
         record = Record(at, end, fields, block)
-        if _is_checked(fields) and hashlib.sha1(payload(record)).hexdigest() != sha1_digest(fields["warc-payload-digest"]):
+        # Some writers take the digest before the transfer coding is removed, and some after.
+        if _is_checked(fields) and sha1_digest(fields["warc-payload-digest"]) not in {hashlib.sha1(b).hexdigest() for b in (payload(record), _body(record))}:
             raise _Damaged("digest")
     except _Damaged as problem:
         return _Found((), None, str(problem))
     return _Found((record,), end)
 
 
+def _is_http(record: Record) -> bool:
+    return record.fields.get("content-type", "").startswith("application/http")
+
+
+def _body(record: Record) -> bytes:
+    return record.block.partition(b"\r\n\r\n")[2] if _is_http(record) else record.block
+
+
+def _joined_chunks(body: bytes) -> bytes | None:
+    """A body sent in chunks, each after its length in hexadecimal digits; None if it is no such body."""
+    parts, at = [], 0
+    while (stop := body.find(b"\r\n", at)) >= 0:
+        digits = body[at:stop].split(b";")[0].strip()
+        if not re.fullmatch(rb"[0-9A-Fa-f]{1,15}", digits):
+            return None
+        size, at = int(digits, 16), stop + 2
+        if not size:
+            return b"".join(parts)
+        if body[at + size : at + size + 2] != b"\r\n":
+            return None
+        parts.append(body[at : at + size])
+        at += size + 2
+    return None
+
+
 def payload(record: Record) -> bytes:
-    """The block without its HTTP header, if it has one."""
-    if record.fields.get("content-type", "").startswith("application/http"):
-        return record.block.partition(b"\r\n\r\n")[2]
-    return record.block
+    """The block without its HTTP header and chunked transfer coding, if it has them."""
+    body = _body(record)
+    if _is_http(record) and "chunked" in _fields(record.block.partition(b"\r\n\r\n")[0]).get("transfer-encoding", "").lower():
+        joined = _joined_chunks(body)
+        return body if joined is None else joined
+    return body
 
 
 def _read(window: _Window, marks: tuple[bytes, ...]) -> Iterator[Record | Gap]:
@@ -324,13 +352,13 @@ def write_archives(pages: DataFrame, folder: str, least_revisit: int = LEAST_REV
     firsts = digests.groupBy("digest").agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n").checkpoint()
     chosen = (
         rows.withColumn("digest", F.sha1("body"))
-        .join(firsts, "digest", "left")
+        .join(broadcast_if_small(firsts), "digest", "left")
         .withColumn("first", F.when((F.col("first") != F.col("page_id")) & (F.length("body") >= least_revisit), F.col("first")))
         .select("page_id", "url", "digest", "first", "body")
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = file_system(folder)
         store.create_dir(root, recursive=True)
         file, name, records, done = None, "", 0, []
         for batch in batches:
@@ -385,7 +413,7 @@ def read_archives(archives: DataFrame, path: str = "path", payloads: bool = True
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(k, {"string": pa.string(), "bigint": pa.int64(), "binary": pa.binary()}[v]) for k, v in _ROW.items()])
         for name in (n for batch in batches for n in batch.column(0).to_pylist()):
-            store, inside = fs.FileSystem.from_uri(name)
+            store, inside = file_system(name)
             rows, held = [], 0
             with store.open_input_file(inside) as file:
                 for found in read_records(file, file.size()):
