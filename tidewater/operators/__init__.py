@@ -10,6 +10,7 @@ from .ranking import nth_by_key, nth_highest, top_dense, top_k_with_ties
 from .reshape import affix_columns, column_values, number_within, pivot_positions, reverse_token_columns
 from .rolling import rolling_mean
 from .sketches import approx_distinct, approx_quantiles, frequent_values
+from .spelling import closest_spellings
 from .totals import totals
 
 __all__ = [
@@ -17,6 +18,7 @@ __all__ = [
     "approx_distinct",
     "approx_quantiles",
     "at_least_default_parallelism",
+    "closest_spellings",
     "column_values",
     "connected_components",
     "counts_with_condition",

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import name_key
+from ..operators.spelling import closest_spellings
+from ..session import checkpoint_dir
 from ..sources.delimited import read_xml
 from ..sources.files import relative_to, source_file_path
 from .landing import PLAYER_SCHEMA, TEAM_SCHEMA
@@ -152,3 +154,20 @@ def team_runs(spark: SparkSession, root: str, innings: DataFrame) -> DataFrame:
     return credited.groupBy("season", F.col("_as.team_code").alias("team_code")).agg(
         F.sum("innings").alias("innings"), F.sum("total").alias("total")
     )
+
+
+# ---------------------------------------------------------------- suggestions for unknown names
+
+def suggest_players(spark: SparkSession, root: str, players: DataFrame, max_distance: int = 3) -> DataFrame:
+    """Likely players for registry names whose id is unknown or belongs to another name: ``(name_key, player_id, distance)``.
+
+    Names are compared without regard to case, spacing and the spelling of accents.  All players whose names are at the smallest edit
+    distance from the name are suggested, namesakes included; a name with no player within ``max_distance`` has no row.
+    """
+    checkpoint_dir(spark)
+    known = players.select("player_id", name_key("name").alias("known")).checkpoint()
+    elements = registered_players(spark, root).select("player_id", name_key("player_name").alias("text")).distinct()
+    identified = (elements["player_id"] == known["player_id"]) & (elements["text"] == known["known"])
+    unidentified = elements.join(known, identified, "left_anti").select("text")
+    closest = closest_spellings(unidentified, known, max_distance)
+    return closest.join(known, "known").select(F.col("text").alias("name_key"), "player_id", "distance").distinct()
