@@ -179,8 +179,8 @@ def find_benchmark(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no window of the benchmark, with their own columns only, whatever those are called."""
-    packed = docs.select(F.struct("*").alias("doc"), "text")
-    return find_benchmark(packed, benchmark).where("n_hit = 0").select("doc.*")
+    packed = docs.select(F.struct("*").alias("doc"))
+    return find_benchmark(packed, benchmark, "doc.text").where("n_hit = 0").select("doc.*")
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,9 @@ _MARK[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = True
 
 WINDOW = 5
 
+#: Bytes of text measured at once; a worker needs about 60 times as much memory for that.
+MEASURED_BYTES = 1 << 18
+
 
 def _repeated(keys: np.ndarray) -> np.ndarray:
     """Which entries occur twice or more."""
@@ -61,7 +64,7 @@ def _per_text_key(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
 def measure(column: pa.Array) -> dict[str, np.ndarray]:
     """The ``STATISTICS`` of every text of a column; a NULL text counts as an empty one."""
     hasher, parts = SpanHasher(), []
-    for texts in text_blocks(column):
+    for texts in text_blocks(column, MEASURED_BYTES):
         data, offsets = texts
         n = len(offsets) - 1
         total = lambda mask: np.diff(np.concatenate([[0], np.cumsum(mask)])[offsets])
@@ -275,8 +278,8 @@ def judge(measured: DataFrame, by: tuple[str, str] = ("lang", "source"), least_g
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass all quality rules, with their own columns only, whatever those are called."""
-    packed = docs.select(F.struct("*").alias("doc"), "text", "lang", "source")
-    return judge(with_statistics(packed).drop("text")).where("kept").select("doc.*")
+    packed = docs.select(F.struct("*").alias("doc"), "lang", "source")
+    return judge(with_statistics(packed, "doc.text")).where("kept").select("doc.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
