@@ -1,4 +1,3 @@
-import json
 
 import pytest
 from pyspark.sql import types as T
@@ -18,16 +17,25 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
-# The six address arrays of the classic JSON sample; every address starts with 191.168.192.
+# The six payloads of a classic JSON sample, and how often each of their addresses occurs.
 SAMPLE = [
-    (100, [101, 103, 96, 99]),
-    (101, [102, 105, 103, 107]),
-    (102, [105, 101, 105, 107]),
-    (103, [96, 100, 107, 101]),
-    (104, [99, 99, 102, 99]),
-    (105, [99, 99, 100, 96]),
+    '{"user": 100, "ips": ["191.168.192.101", "191.168.192.103", "191.168.192.96", "191.168.192.99"]}',
+    '{"user": 101, "ips": ["191.168.192.102", "191.168.192.105", "191.168.192.103", "191.168.192.107"]}',
+    '{"user": 102, "ips": ["191.168.192.105", "191.168.192.101", "191.168.192.105", "191.168.192.107"]}',
+    '{"user": 103, "ips": ["191.168.192.96", "191.168.192.100", "191.168.192.107", "191.168.192.101"]}',
+    '{"user": 104, "ips": ["191.168.192.99", "191.168.192.99", "191.168.192.102", "191.168.192.99"]}',
+    '{"user": 105, "ips": ["191.168.192.99", "191.168.192.99", "191.168.192.100", "191.168.192.96"]}',
 ]
-SAMPLE_COUNTS = {96: 3, 99: 6, 100: 2, 101: 3, 102: 2, 103: 2, 105: 3, 107: 3}
+SAMPLE_COUNTS = {
+    "191.168.192.96": 3,
+    "191.168.192.99": 6,
+    "191.168.192.100": 2,
+    "191.168.192.101": 3,
+    "191.168.192.102": 2,
+    "191.168.192.103": 2,
+    "191.168.192.105": 3,
+    "191.168.192.107": 3,
+}
 
 
 def _logs(spark, payloads):
@@ -38,10 +46,9 @@ def _logs(spark, payloads):
 
 
 def test_element_frequency_on_sample(spark):
-    payloads = [json.dumps({"user": u, "ips": [f"191.168.192.{x}" for x in ips]}) for u, ips in SAMPLE]
-    parsed = with_parsed_payload(_logs(spark, payloads)).where("valid")
+    parsed = with_parsed_payload(_logs(spark, SAMPLE)).where("valid")
     got = {r.element: r["count"] for r in element_frequency(parsed, "ips").collect()}
-    assert got == {f"191.168.192.{k}": v for k, v in SAMPLE_COUNTS.items()}
+    assert got == SAMPLE_COUNTS
     assert sum(got.values()) == 24
 
 
