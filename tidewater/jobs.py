@@ -16,7 +16,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tidewater.plans import corrections, exports, landing, maintenance, registry, score_loads, snapshots, tables
+from tidewater.plans import corrections, erasure, exports, landing, maintenance, overlaps, registry, score_loads, snapshots, tables
 
 
 def _partition(text: str) -> tuple[str, object]:
@@ -73,6 +73,14 @@ def _parser() -> argparse.ArgumentParser:
         text="apply a table of corrections to a partitioned table")
     add("compare", lambda s, a: snapshots.compare_exports(s, a.old, a.new, a.key).write.parquet(a.target), "old", "new", "key", "target",
         text="list the rows that differ between two exports of a table")
+    add("overlaps", lambda s, a: overlaps.delivery_overlaps(s, a.root).write.parquet(a.target), "root", "target",
+        text="find score deliveries that repeat part of an earlier file")
+    erase = add("erase-inactive", lambda s, a: erasure.erase_inactive_users(s, a.table, a.inactive_since, a.work), "table",
+                text="delete the access-log lines of users not seen since a date")
+    erase.add_argument("inactive_since", type=dt.date.fromisoformat)
+    erase.add_argument("work", help="folder for this erasure alone; give the same one to go on after a failure")
+    add("repair", lambda s, a: maintenance.repair_partitions(s, a.table).show(100_000, truncate=False), "table",
+        text="register a table's new partition folders and forget those that are gone")
     locations = add("locations", lambda s, a: tables.table_locations(s, a.tables).show(len(a.tables), truncate=False),
                     text="print where tables are stored")
     locations.add_argument("tables", nargs="+")

@@ -1,4 +1,4 @@
-"""Upkeep of partitioned catalog tables: dropping old partitions and merging small files."""
+"""Upkeep of partitioned catalog tables: dropping old partitions, merging small files and matching the catalog to its storage."""
 
 from __future__ import annotations
 
@@ -108,3 +108,32 @@ def compact_partitions(spark: SparkSession, table: str, target_size: int = 128 <
                 point_partition(spark, table, dict(zip(parts, values)), folder)
                 rewrites += 1
         spark.catalog.refreshTable(table)
+
+
+def repair_partitions(spark: SparkSession, table: str) -> DataFrame:
+    """Bring the catalog's partitions of ``table`` in line with its folders; no file changes.
+
+    Entries whose folder is gone are removed, then folders that the catalog lacks are registered.  Returns a row for each partition
+    that was listed or had a folder: its values, ``action`` (``removed``, ``added`` or ``kept``) and the ``rows`` that the table now has there.
+    """
+    parts = partition_columns(spark, table)
+    if not parts:
+        raise ValueError(f"{table} is not partitioned")
+    listed = lambda: spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", args={"name": table})
+    before = listed().withColumn("before", F.lit(True))
+    for change in ("DROP", "ADD"):
+        # This statement takes no parameter for the table's name.
+        spark.sql(f"MSCK REPAIR TABLE {'.'.join(_quote(p) for p in table.split('.'))} {change} PARTITIONS")
+    spark.catalog.refreshTable(table)
+    after = listed().withColumn("after", F.lit(True))
+
+    schema = spark.table(table).schema
+    written = lambda i: F.element_at(F.split(F.element_at(F.split("partition", "/"), i + 1), "=", 2), 2)
+    values = [
+        F.when(written(i) != "__HIVE_DEFAULT_PARTITION__", decoded_path(written(i))).cast(schema[c].dataType).alias(c) for i, c in enumerate(parts)
+    ]
+    action = F.when(F.col("after").isNull(), "removed").when(F.col("before").isNull(), "added").otherwise("kept")
+    found = before.join(after, "partition", "full").select(*values, action.alias("action")).alias("f")
+    counts = spark.table(table).groupBy(*parts).agg(F.count(F.lit(1)).alias("rows")).alias("c")
+    same = [F.col(f"f.{_quote(c)}").eqNullSafe(F.col(f"c.{_quote(c)}")) for c in parts]
+    return found.join(counts, same, "left").select("f.*", F.coalesce("c.rows", F.lit(0)).cast("bigint").alias("rows"))
