@@ -5,16 +5,18 @@ and every word gets a weight by how few templates have it (IDF).  In a text, onl
 its rarest licence words are looked up.  Each of them proposes where a template would
 begin; positions that several rare words agree on are then compared word by word.  A
 template counts as present if enough of its weight is in place and its key phrase
-stands inside that stretch.
+stands inside that stretch.  Words that were put in or left out move the rest of a notice, so
+proposals a few words apart count together.
 
-Apart from templates, fixed phrases are reported wherever their words stand side by side.
+Apart from templates, fixed phrases are reported wherever their words stand side by side, and so
+are the licences named by SPDX tags.  :func:`read_templates` adds whole licence texts from files.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -76,6 +78,12 @@ TEMPLATES = (
         "gnu lesser general public license",
         "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
     ),
+    Template(
+        "agpl",
+        "gnu affero general public license",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    ),
+    Template("unlicense", "released into the public domain", "This is free and unencumbered software released into the public domain."),
     Template("mpl-2.0", "mozilla public license", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     Template("cc-by-4.0", "cc by 4 0", "Licensed under CC BY 4.0."),
     Template("cc-by-sa-4.0", "cc by sa 4 0", "Licensed under CC BY-SA 4.0."),
@@ -95,6 +103,15 @@ RARE_SHARE = 0.5
 #: Share of a template's weight that must be in place.
 LEAST_MATCH = 0.8
 
+#: Words that may be put in or left out at one place of a notice, and the number of pieces into which that may cut its rare words.
+MAX_SHIFT, MAX_PIECES = 3, 8
+
+#: A tag that names licences by their SPDX identifiers in the rest of its line.
+_TAG = re.compile(rb"SPDX-License-Identifier:", re.IGNORECASE)
+_REST_OF_LINE = re.compile(rb"[^\r\n]*")
+_IDENTIFIER = re.compile(rb"[A-Za-z0-9][A-Za-z0-9.+-]*")
+_OPERATORS = {b"AND", b"OR", b"WITH"}
+
 
 def words_of(text: str) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
@@ -135,8 +152,8 @@ class LicenseIndex:
         self.phrase_labels = list(phrases.values())
         self.phrases = _hashes([words_of(p) for p in phrases])
 
-    def places(self, words: Words) -> np.ndarray:
-        """Rows (text, template, index of the template's first word) on which enough rare words agree."""
+    def places(self, words: Words) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Text, template and the word indexes at which that template may begin, wherever enough rare words agree."""
         at = np.minimum(np.searchsorted(self.rare, words.hash), len(self.rare) - 1)
         hits = np.flatnonzero(self.rare[at] == words.hash)
         counts = (self.bounds[1:] - self.bounds[:-1])[at[hits]]
@@ -146,17 +163,57 @@ class LicenseIndex:
         span = len(words.hash) + longest
         begin = hits - self.position[posting] + longest
         keys, votes = np.unique((words.text[hits] * len(self.words) + self.template[posting]) * span + begin, return_counts=True)
-        which, begin = np.divmod(keys, span)
-        text, template = np.divmod(which, len(self.words))
-        return np.stack([text, template, begin - longest], axis=1)[votes >= self.agreeing[template]]
-
-    def match(self, words: np.ndarray, template: int, begin: int) -> float:
-        """Share of a template's weight in place if it began at word ``begin`` of a text; 0 if that is too little."""
+        # In a long notice, a place that few words propose is chance.
+        agreeing = self.agreeing[keys // span % len(self.words)]
+        keys, votes, agreeing = (part[votes * MAX_PIECES >= agreeing] for part in (keys, votes, agreeing))
+        if not len(keys):
+            return
+        which = keys // span
+        first = np.flatnonzero(np.concatenate([[True], (which[1:] != which[:-1]) | (np.diff(keys) > MAX_SHIFT)]))
+        together = np.add.reduceat(votes, first) >= agreeing[first]
+        for low, high in zip(first[together], np.append(first[1:], len(keys))[together]):
+            text, template = divmod(int(which[low]), len(self.words))
+            yield text, template, keys[low:high] % span - longest
+
+    def match(self, words: np.ndarray, template: int, begins: np.ndarray) -> float:
+        """Share of a template's weight in place if its parts began at the words ``begins`` of a text; 0 if that is too little."""
         expected, worth = self.words[template], self.worth[template]
-        low, high = max(begin, 0), min(begin + len(expected), len(words))
-        same = words[low:high] == expected[low - begin : high - begin]
-        share = float(worth[low - begin : high - begin][same].sum() / worth.sum())
-        return share if share >= LEAST_MATCH and _holds(words[low:high], self.keys[template]) else 0.0
+        same = np.zeros(len(expected), bool)
+        for begin in begins.tolist():
+            low, high = max(begin, 0), min(begin + len(expected), len(words))
+            same[low - begin : high - begin] |= words[low:high] == expected[low - begin : high - begin]
+        share = float(worth[same].sum() / worth.sum())
+        stretch = words[max(int(begins[0]), 0) : int(begins[-1]) + len(expected)]
+        return share if share >= LEAST_MATCH and _holds(stretch, self.keys[template]) else 0.0
+
+
+def _tags(texts: Texts) -> Iterator[tuple[int, str]]:
+    """Text and label of every licence that an SPDX tag names; the exception after ``WITH`` is one of its own."""
+    data = texts.data.tobytes()
+    for tag in _TAG.finditer(data):
+        text = int(np.searchsorted(texts.offsets, tag.start(), "right")) - 1
+        end = int(texts.offsets[text + 1])
+        # The next text follows without a gap.
+        named = _REST_OF_LINE.match(data, tag.end(), end)[0] if tag.end() <= end else b""
+        for name in _IDENTIFIER.findall(named):
+            if name.upper() not in _OPERATORS:
+                yield text, name.decode().lower()
+
+
+def read_templates(spark: SparkSession, folder: str) -> tuple[Template, ...]:
+    """One template for each licence text in a folder, labelled by its file's name in lower case without ``.txt``.
+
+    Its key phrase is the first line of two words or more that is no copyright notice: the title, as a rule.  The texts are read to the
+    driver, as the index goes to every task; all licences in common use together have a few MB.
+    """
+    files = spark.read.text(folder, wholetext=True).select(F.regexp_replace(F.lower("_metadata.file_name"), r"\.txt$", "").alias("label"), "value")
+    found = []
+    for label, text in sorted(map(tuple, files.collect())):
+        lines = [words_of(line) for line in text.split("\n")]
+        titles = [line for line in lines if len(line) > 1 and line[0] != "copyright" and line != words_of("all rights reserved")]
+        if titles:
+            found.append(Template(label, " ".join(titles[0]), text))
+    return tuple(found)
 
 
 def _holds(words: np.ndarray, phrase: np.ndarray) -> bool:
@@ -172,6 +229,34 @@ def _phrase_places(words: Words, phrase: np.ndarray) -> np.ndarray:
     return at[words.text[at] == words.text[at + len(phrase) - 1]]
 
 
+def _scan_block(texts: Texts, index: LicenseIndex, hasher: SpanHasher) -> list[dict]:
+    """What each text of a block names."""
+    words = find_words(Texts(lower_ascii(texts.data), texts.offsets), ALNUM, hasher)
+    bounds = np.searchsorted(words.text, np.arange(len(texts.offsets)))
+    block = [
+        {"n_words": int(b - a), "n_base": 0, "first_word": None, "last_word": None, "base_labels": set(), "labels": set(), "score": 0.0}
+        for a, b in zip(bounds[:-1], bounds[1:])
+    ]
+    for phrase, label in zip(index.phrases, index.phrase_labels):
+        places = _phrase_places(words, phrase)
+        for text, place in zip(words.text[places].tolist(), places.tolist()):
+            row, place = block[text], place - int(bounds[text])
+            row["n_base"] += 1
+            row["first_word"] = place if row["first_word"] is None else min(place, row["first_word"])
+            row["last_word"] = place if row["last_word"] is None else max(place, row["last_word"])
+            row["base_labels"].add(label)
+            row["score"] = 1.0
+    for text, template, begins in index.places(words):
+        a, b = int(bounds[text]), int(bounds[text + 1])
+        if share := index.match(words.hash[a:b], template, begins - a):
+            block[text]["labels"].add(index.labels[template])
+            block[text]["score"] = max(block[text]["score"], share)
+    for text, label in _tags(texts):
+        block[text]["labels"].add(label)
+        block[text]["score"] = 1.0
+    return [r | {"base_labels": sorted(r["base_labels"]), "labels": sorted(r["labels"] | r["base_labels"])} for r in block]
+
+
 _FOUND = (
     "struct<n_words: bigint, n_base: bigint, first_word: bigint, last_word: bigint, base_labels: array<string>, "
     "labels: array<string>, score: double>"
@@ -188,42 +273,18 @@ def scan_licenses(
     """Add a struct of the licences that each whole text names.
 
     ``n_base``: places of all phrases; ``first_word`` and ``last_word``: where the first and last of
-    them begin (from 0, else NULL); ``base_labels``: labels of phrases; ``labels``: these and the
-    labels of templates; ``score``: the best share of a template in place, 1 where a phrase stands,
+    them begin (from 0, else NULL); ``base_labels``: labels of phrases; ``labels``: these, the
+    labels of templates and the licences of SPDX tags; ``score``: the best share of a template in place, 1 where a phrase or tag stands,
     else 0.  A NULL text has no words.
     """
     plain = [tuple(t) for t in templates]
     phrases = dict(phrases)
 
     @F.arrow_udf(_FOUND)
-    def scan(column: pa.Array) -> pa.Array:
-        index, hasher, rows = LicenseIndex(tuple(Template(*t) for t in plain), phrases), SpanHasher(), []
-        for texts in text_blocks(column):
-            words = find_words(Texts(lower_ascii(texts.data), texts.offsets), ALNUM, hasher)
-            n = len(texts.offsets) - 1
-            bounds = np.searchsorted(words.text, np.arange(n + 1))
-            block = [
-                {"n_words": int(b - a), "n_base": 0, "first_word": None, "last_word": None, "base_labels": set(), "labels": set(), "score": 0.0}
-                for a, b in zip(bounds[:-1], bounds[1:])
-            ]
-            for phrase, label in zip(index.phrases, index.phrase_labels):
-                places = _phrase_places(words, phrase)
-                for text_number, place in zip(words.text[places].tolist(), places.tolist()):
-                    row, place = block[text_number], place - int(bounds[text_number])
-                    row["n_base"] += 1
-                    row["first_word"] = place if row["first_word"] is None else min(place, row["first_word"])
-                    row["last_word"] = place if row["last_word"] is None else max(place, row["last_word"])
-                    row["base_labels"].add(label)
-                    row["score"] = 1.0
-            for text_number, template, begin in index.places(words).tolist():
-                a, b = int(bounds[text_number]), int(bounds[text_number + 1])
-                share = index.match(words.hash[a:b], template, begin - a)
-                if share:
-                    row = block[text_number]
-                    row["labels"].add(index.labels[template])
-                    row["score"] = max(row["score"], share)
-            rows += [r | {"base_labels": sorted(r["base_labels"]), "labels": sorted(r["labels"] | r["base_labels"])} for r in block]
-        return pa.array(rows, _TYPE)
+    def scan(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index, hasher = LicenseIndex(tuple(Template(*t) for t in plain), phrases), SpanHasher()
+        for column in columns:
+            yield pa.array([row for texts in text_blocks(column) for row in _scan_block(texts, index, hasher)], _TYPE)
 
     return docs.withColumn(out, scan.asNondeterministic()(F.col(text).cast("string")))
 
