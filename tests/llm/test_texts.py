@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus_samples import ODD_TEXTS, SCHEMA, sentence
 from pyspark.sql import functions as F
@@ -105,10 +106,21 @@ def test_language_of_held_out_texts(spark):
 
 def test_copies_of_a_text_count_once_in_the_sample(make_docs):
     copies = make_docs([sentence(i) for i in range(5)] * 200)
-    sample = language.labelled_sample(copies, docs_per_language=5).collect()
+    sample = language.labelled_texts(copies).collect()
     assert sorted(r["text"] for r in sample) == sorted(sentence(i) for i in range(5))
 
 
+def test_profiles_count_every_text(spark):
+    drawn = np.random.default_rng(3).choice(list("abcdefghijklmnopqrstuvwxyz"), (9000, 12))
+    texts = ["".join(letters) for letters in drawn]
+    docs = spark.createDataFrame([(i, t, "en", None, 1) for i, t in enumerate(texts)], SCHEMA).repartition(3)
+    counts = Counter(g for codes in language.Letters().texts(pa.array(texts)) for g in language.grams(codes).tolist())
+    ranked = sorted(counts, key=lambda g: (-counts[g], g))[: language.PROFILE_SIZE]
+    for profiles in (language.learn(docs), language.profiles_of(language.labelled_texts(docs), at_once=1000)):
+        places = dict(zip(profiles.grams.tolist(), profiles.places[0].tolist()))
+        assert sorted(places, key=places.get) == ranked
+
+
 def test_language_of_odd_texts_and_without_training(make_docs, spark):
     profiles = language.learn(make_docs([SAMPLES["en"]] * 3))
     rows = language.identify(make_docs(ODD_TEXTS), profiles).orderBy("doc_id").collect()

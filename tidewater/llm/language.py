@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir, table_path
-from .sizes import broadcast_if_small
+from ..session import table_path
 from .textarrays import text_blocks
 
 UNKNOWN = "und"
@@ -27,8 +26,8 @@ UNKNOWN = "und"
 #: Places in a profile and in a document's ranking.
 PROFILE_SIZE = 400
 
-#: About how many documents of each language a profile is learned from.
-DOCS_PER_LANGUAGE = 4000
+#: About how many n-grams a task holds before it counts them.
+COUNTED_AT_ONCE = 1 << 22
 
 _BITS = np.uint64(21)  # a code point needs no more
 _EDGE = 1  # stands for the run of other characters between two words
@@ -76,44 +75,45 @@ class Profiles(NamedTuple):
     places: np.ndarray
 
 
-def labelled_sample(docs: DataFrame, lang: str = "lang", text: str = "text", docs_per_language: int = DOCS_PER_LANGUAGE) -> DataFrame:
-    """About ``docs_per_language`` different whole texts of each language named in ``docs``, as ``lang`` and ``text``.
+def labelled_texts(docs: DataFrame, lang: str = "lang", text: str = "text") -> DataFrame:
+    """All different whole texts of each language named in ``docs``, as ``lang`` and ``text``.
 
-    Which texts are taken depends on their hash alone, so a run can be repeated.
     Rows without language or text are left out.
     """
-    known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text")
-    )
-    different = known.select("lang", F.xxhash64("text").alias("key")).distinct()
-    shares = different.groupBy("lang").agg((F.lit(docs_per_language) / F.count(F.lit(1))).alias("share")).checkpoint()
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000
-    return known.join(broadcast_if_small(shares), "lang").where(drawn).select("lang", "text").distinct()
+    known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
+    return known.select(F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text")).distinct()
 
 
-def learn(docs: DataFrame, lang: str = "lang", text: str = "text", docs_per_language: int = DOCS_PER_LANGUAGE) -> Profiles:
-    """Profiles of the languages named in ``docs``, from a ``labelled_sample``."""
-    return profiles_of(labelled_sample(docs, lang, text, docs_per_language))
+def learn(docs: DataFrame, lang: str = "lang", text: str = "text") -> Profiles:
+    """Profiles of the languages named in ``docs``, from all its ``labelled_texts``."""
+    return profiles_of(labelled_texts(docs, lang, text))
 
 
-def profiles_of(sample: DataFrame) -> Profiles:
-    """Profile of each ``lang`` of ``sample`` from all its texts."""
+def profiles_of(texts: DataFrame, at_once: int = COUNTED_AT_ONCE) -> Profiles:
+    """Profile of each ``lang`` of ``texts`` from all its texts; a task counts about ``at_once`` n-grams at a time."""
+
+    def counted(found: dict[str, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for language, parts in found.items():
+            keys, counts = np.unique(np.concatenate(parts), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([language] * len(keys), pa.string()), pa.array(keys.astype(np.int64)), pa.array(counts.astype(np.int64))],
+                ["lang", "gram", "n"],
+            )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = Letters()
+        found: dict[str, list[np.ndarray]] = {}
+        held = 0
         for batch in batches:
-            languages = np.array(batch.column("lang").to_pylist(), object)
-            found: dict[str, list[np.ndarray]] = {}
-            for language, codes in zip(languages, letters.texts(batch.column("text"))):
+            for language, codes in zip(batch.column("lang").to_pylist(), letters.texts(batch.column("text"))):
                 found.setdefault(language, []).append(grams(codes))
-            for language, parts in found.items():
-                keys, counts = np.unique(np.concatenate(parts), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([language] * len(keys), pa.string()), pa.array(keys.astype(np.int64)), pa.array(counts.astype(np.int64))],
-                    ["lang", "gram", "n"],
-                )
-
-    counts = sample.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+                held += len(found[language][-1])
+                if held >= at_once:
+                    yield from counted(found)
+                    found, held = {}, 0
+        yield from counted(found)
+
+    counts = texts.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     rows = counts.withColumn("place", F.row_number().over(by_count) - 1).where(F.col("place") < PROFILE_SIZE).collect()
     languages = sorted({r["lang"] for r in rows})
@@ -172,11 +172,11 @@ def _length_class(length: int) -> int:
     return max(length, SHORTEST).bit_length()
 
 
-def least_scores(sample: DataFrame, profiles: Profiles) -> dict[str, np.ndarray]:
+def least_scores(texts: DataFrame, profiles: Profiles) -> dict[str, np.ndarray]:
     """The score that a text of each language reaches at least, by the bits of its length.
 
-    Every text of ``sample`` (``lang``, ``text``) is scored whole and by its beginnings of 16, 32, 64 ...
-    characters, so that short texts have a limit even where the sample has few.  A limit never rises
+    Every text of ``texts`` (``lang``, ``text``) is scored whole and by its beginnings of 16, 32, 64 ...
+    characters, so that short texts have a limit even where there are few.  A limit never rises
     with the length: texts in other languages score less the longer they are.
     """
 
@@ -191,7 +191,7 @@ def least_scores(sample: DataFrame, profiles: Profiles) -> dict[str, np.ndarray]
                 [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.string(), pa.int32(), pa.float64()))], ["lang", "bits", "score"]
             )
 
-    scores = sample.select("lang", "text").mapInArrow(score, "lang string, bits int, score double")
+    scores = texts.select("lang", "text").mapInArrow(score, "lang string, bits int, score double")
     limits = {language: np.full(64, np.inf) for language in profiles.languages}
     for r in scores.groupBy("lang", "bits").agg(F.percentile_approx("score", [0.05, 0.5], 1000).alias("q")).collect():
         low, middle = r["q"]
@@ -204,10 +204,9 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
 
     A document stays if it scores as texts of its length in the nearest language do (``least_scores``).
     """
-    checkpoint_dir(docs.sparkSession)
-    sample = labelled_sample(docs).checkpoint()
-    profiles = profiles_of(sample)
-    shared = docs.sparkSession.sparkContext.broadcast((tuple(profiles), least_scores(sample, profiles)))
+    texts = labelled_texts(docs)
+    profiles = profiles_of(texts)
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(profiles), least_scores(texts, profiles)))
 
     @F.arrow_udf("boolean")
     def is_known(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -230,7 +229,6 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learned from the documents that are not held out."""
-    checkpoint_dir(spark)
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text", "lang")
     found = identify(docs.select("doc_id", "text"), learn(docs.where(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
