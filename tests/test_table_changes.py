@@ -1,10 +1,12 @@
 """Corrections, snapshot comparisons, subtotals and session peaks, on tables made up for the test and on generated ones."""
 
 import datetime as dt
+import random
 
 import pytest
 from duck import assert_same
 
+from tidewater.operators.parallelism import tasks_for_rows
 from tidewater.plans import corrections, sessions, snapshots, subtotals, tables
 from tidewater.plans.maintenance import partition_files
 
@@ -111,3 +113,22 @@ def test_peaks_of_sessions_across_midnight(spark):
     ]
     nothing = spark.createDataFrame([], "started timestamp_ntz, ended timestamp_ntz")
     assert sessions.session_peaks(nothing).collect() == []
+
+
+def test_peaks_equal_a_count_at_every_instant(spark):
+    draw = random.Random(5)
+    begin = dt.datetime(2024, 1, 1, 22)
+    starts = [begin + dt.timedelta(seconds=draw.randrange(4 * 3600)) for _ in range(400)]
+    times = [(s, s + dt.timedelta(seconds=draw.randrange(3600))) for s in starts]
+    still_open = lambda t: sum(s <= t <= e + dt.timedelta(minutes=30) for s, e in times)
+    expected = []
+    for day in (dt.date(2024, 1, 1), dt.date(2024, 1, 2)):
+        instants = {dt.datetime.combine(day, dt.time()), *[s for s in starts if s.date() == day]}
+        expected.append((day, *max(((still_open(t), t) for t in instants), key=lambda x: (x[0], -x[1].timestamp()))))
+    got = sessions.session_peaks(spark.createDataFrame(times, "started timestamp_ntz, ended timestamp_ntz")).collect()
+    assert sorted(map(tuple, got)) == expected
+
+
+def test_longer_logs_get_more_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert [tasks_for_rows(spark.range(n), 10) for n in (0, 1001, 2002)] == [cores, 101, 201]

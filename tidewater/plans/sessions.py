@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from ..functions.payloads import with_parsed_payload
 from ..functions.text import trim_spaces
+from ..llm.sizes import broadcast_if_small
+from ..operators.parallelism import tasks_for_rows
 from ..session import checkpoint_dir
 from ..sources.tables import read_named
 from .access_log import _PARSED_SQL
 
 
+#: Lines whose addresses one task sorts and groups.
+LINES_PER_TASK = 150_000
+
+
 def user_sessions(logs: DataFrame) -> DataFrame:
     """Sessions ``(user, started, ended, lines, addresses)`` of access-log lines ``(payload)``.
 
@@ -20,24 +26,27 @@ def user_sessions(logs: DataFrame) -> DataFrame:
 
     Lines of one half hour of the clock always share a session, so lines are first summed per user, half hour
     and address; the gaps are then looked for between a user's half hours, of which there
-    are at most 48 a day however many lines a user sends.
+    are at most 48 a day however many lines a user sends.  The number of tasks follows the number of lines, so a longer log
+    makes no task larger.
     """
-    lines = with_parsed_payload(logs.select("payload").distinct())
+    tasks = tasks_for_rows(logs, LINES_PER_TASK)
+    sent = logs.select("payload").where("payload <> ''")
+    lines = with_parsed_payload(sent.repartition(tasks, "payload").distinct())
     addresses = F.array_distinct(F.filter(F.transform("ips", trim_spaces), lambda a: a != ""))
-    rows = lines.select(
-        "user",
-        F.when(F.col("user").isNotNull(), F.col("ts")).alias("ts"),
-        F.posexplode_outer(addresses).alias("pos", "address"),
-    )
+    # A line without addresses still is a line.  Lines that do not count are left out by their missing position: a filter on
+    # their fields would be pushed below the parsing and parse them again.
+    per_line = F.when(F.size(addresses) > 0, addresses).otherwise(F.array(F.lit(None).cast("string")))
+    counts = F.col("user").isNotNull() & F.col("ts").isNotNull()
+    rows = lines.select("user", "ts", F.posexplode_outer(F.when(counts, per_line)).alias("pos", "address")).where("pos IS NOT NULL")
     half_hour = F.unix_date(F.to_date("ts")) * 48 + F.hour("ts") * 2 + F.floor(F.minute("ts") / 30)
-    first_of_line = F.when(F.coalesce("pos", F.lit(0)) == 0, 1).otherwise(0)
-    seen = rows.groupBy("user", half_hour.alias("slot"), "address").agg(
+    first_of_line = F.when(F.col("pos") == 0, 1).otherwise(0)
+    seen = rows.withColumn("slot", half_hour).repartition(tasks, "user", "slot").groupBy("user", "slot", "address").agg(
         F.sum(first_of_line).alias("lines"), F.min("ts").alias("first"), F.max("ts").alias("last")
     )
     # Used twice below; without the checkpoint the log would be read and parsed for each use, and the
     # join's filter on its keys would be pushed below the parsing.
     checkpoint_dir(logs.sparkSession)
-    seen = seen.checkpoint().where("first IS NOT NULL")
+    seen = seen.checkpoint()
 
     slots = seen.groupBy("user", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     by_time = Window.partitionBy("user").orderBy("slot")
@@ -45,7 +54,8 @@ def user_sessions(logs: DataFrame) -> DataFrame:
     starts = slots.withColumn("start", F.when(gap.isNull() | (gap > F.expr("INTERVAL 30 MINUTES")), F.col("first")))
     started = starts.select("user", "slot", F.last("start", ignorenulls=True).over(by_time).alias("started"))
 
-    per_address = seen.join(started, ["user", "slot"]).groupBy("user", "started", "address").agg(
+    in_sessions = seen.join(started, ["user", "slot"]).repartition(tasks, "user", "started", "address")
+    per_address = in_sessions.groupBy("user", "started", "address").agg(
         F.sum("lines").alias("lines"), F.max("last").alias("ended")
     )
     return per_address.groupBy("user", "started").agg(
@@ -92,29 +102,34 @@ def session_peaks(sessions: DataFrame) -> DataFrame:
 
     A session is open from ``started`` until 30 minutes after ``ended``, both included.  Days without an open session are left out.
 
-    Every start adds one and every end takes one away.  The sums run within each minute, starting from
-    running sums over the minutes of a day and over the days, so no task sorts more than the starts and ends of one minute.
+    Every start adds one and every end takes one away.  These changes are summed per minute, so the number open before each minute
+    follows from running sums over the minutes of a day and over the days.  A day's peak is at least the number open
+    after any of its minutes; only minutes whose starts could reach that are then looked at instant by instant.
     """
     checkpoint_dir(sessions.sparkSession)
-    starts = sessions.select(_micros("started").alias("t"), F.lit(1).alias("change"))
-    # The first instant at which the session is no longer open.
-    ends = sessions.select((_micros("ended") + 30 * _MINUTE_US + 1).alias("t"), F.lit(-1).alias("change"))
-    moves = starts.unionByName(ends).groupBy("t").agg(F.sum("change").alias("change")).checkpoint()
+    # A session is no longer open at the first instant after its half hour.
+    moves = sessions.select(
+        F.inline(F.array(F.struct(_micros("started").alias("t"), F.lit(1).alias("change")), F.struct((_micros("ended") + 30 * _MINUTE_US + 1).alias("t"), F.lit(-1).alias("change"))))
+    ).checkpoint()
     # A day may begin with open sessions, and see no start or end at all.
     days = moves.agg(F.min(_part("t", _DAY_US)).alias("a"), F.max(_part("t", _DAY_US)).alias("b")).where("a IS NOT NULL")
-    midnights = days.select(F.explode(F.sequence("a", "b")).alias("day")).select((F.col("day") * _DAY_US).alias("t"), F.lit(0).cast("bigint").alias("change"))
-    moves = moves.unionByName(midnights).groupBy("t").agg(F.sum("change").alias("change"))
-    moves = moves.select("*", _part("t", _MINUTE_US).alias("minute"), _part("t", _DAY_US).alias("day"))
+    midnights = days.select(F.explode(F.sequence("a", "b")).alias("day")).select((F.col("day") * _DAY_US).alias("t"), F.lit(0).alias("change"))
+    moves = moves.unionByName(midnights).select("*", _part("t", _MINUTE_US).alias("minute"))
 
-    minutes = moves.groupBy("day", "minute").agg(F.sum("change").alias("n"))
+    minutes = moves.groupBy("minute").agg(F.sum("change").alias("n"), F.sum(F.greatest("change", F.lit(0))).alias("started"))
+    minutes = minutes.withColumn("day", F.floor(F.col("minute") / (_DAY_US // _MINUTE_US)))
     up_to_here = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     # One row per day of the calendar.
     daily = minutes.groupBy("day").agg(F.sum("n").alias("n")).select("day", up_to_here(Window.orderBy("day")).alias("before_day"))
-    minutes = minutes.select("day", "minute", up_to_here(Window.partitionBy("day").orderBy("minute")).alias("before_minute"))
-    inside = F.sum("change").over(Window.partitionBy("day", "minute").orderBy("t"))
-    counted = moves.withColumn("n_open", inside).join(minutes, ["day", "minute"]).join(daily, "day")
-    n_open = F.col("n_open") + F.col("before_minute") + F.col("before_day")
-    best = counted.groupBy("day").agg(F.max(F.struct(n_open.alias("peak"), (-F.col("t")).alias("t"))).alias("b"))
+    before = up_to_here(Window.partitionBy("day").orderBy("minute")) + F.col("before_day")
+    minutes = minutes.join(daily, "day").withColumn("before", before)
+    reached = F.max(F.col("before") + F.col("n")).over(Window.partitionBy("day"))
+    highest = minutes.withColumn("reached", reached).where("before + started >= reached").select("day", "minute", "before").checkpoint()
+
+    instants = moves.join(broadcast_if_small(highest), "minute").groupBy("day", "minute", "before", "t").agg(F.sum("change").alias("change"))
+    n_open = F.col("before") + F.sum("change").over(Window.partitionBy("day", "minute").orderBy("t"))
+    counted = instants.select("day", "t", n_open.alias("n_open"))
+    best = counted.groupBy("day").agg(F.max(F.struct(F.col("n_open").alias("peak"), (-F.col("t")).alias("t"))).alias("b"))
     return best.where("b.peak > 0").select(
         F.date_from_unix_date(F.col("day").cast("int")).alias("day"), F.col("b.peak").alias("peak"), F.expr(f"timestampadd(MICROSECOND, -b.t, {_EPOCH})").alias("peak_at")
     )
