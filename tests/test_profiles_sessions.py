@@ -1,6 +1,7 @@
 """Column profiles and user sessions, against SQL and on small odd tables."""
 
 import datetime as dt
+import json
 
 import pytest
 
@@ -44,3 +45,29 @@ def test_session_gaps(spark):
         (1, at(1, 23, 40), at(2, 0, 10), 2, 2),
         (1, at(2, 0, 40, 0, 1), at(2, 0, 40, 0, 1), 1, 0),
     ]
+
+
+def _log(spark, *lines):
+    """Log lines made up for the test: user, time of 1 January 2024 and addresses."""
+    payloads = [(json.dumps({"user": user, "ts": f"2024-01-01T{time}", "ips": ips}),) for user, time, ips in lines]
+    return spark.createDataFrame(payloads, "payload string")
+
+
+def test_addresses_that_return_in_a_later_half_hour_count_once(spark):
+    log = _log(
+        spark,
+        (1, "10:10:00", ["a", "b"]), (1, "10:20:00", ["b", " b", None]), (1, "10:35:00", []), (1, "11:01:00", ["a", "c"]),
+        (1, "12:00:00", ["a", "b"]), (1, "12:01:00", ["b", ""]), (2, "10:10:00", ["a"]), (2, "10:50:00", None),
+        (None, "10:10:00", ["a"]),
+    )
+    at = lambda *t: dt.datetime(2024, 1, 1, *t)
+    assert sorted(map(tuple, sessions.user_sessions(log).collect())) == [
+        (1, at(10, 10), at(11, 1), 4, 3), (1, at(12), at(12, 1), 2, 2), (2, at(10, 10), at(10, 10), 1, 1), (2, at(10, 50), at(10, 50), 1, 0),
+    ]
+
+
+def test_lines_move_before_their_addresses_are_expanded(spark):
+    found = sessions.user_sessions(_log(spark, (1, "10:10:00", ["a", "b"])))
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan(found).index("Generate explode") < plan(found).index("Join Inner")
+    assert "Join" not in plan(found.select("user", "started", "ended"))

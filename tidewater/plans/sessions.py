access_sessions: move lines once, and expand their addresses where they meet

Symptom: access_sessions shuffles ten times the size of the log it reads.
Evidence: Over 170,000 lines 67 MB were shuffled. Every address of every line was a row of its own, moved three times: to its half hour, to its session, and to be counted.
Fix: Lines move once, with their addresses in one array. Sessions are found from half hours alone, and sessions of a single half hour count their addresses in place; only longer ones are compared across half hours.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 966 -> 789 s, shuffle 7.17 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 285 -> 336 MB; at 6 GB of input CPU 4532 -> 3579 s, shuffle 45.05 -> 24.28 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 419 -> 671 MB; with hot keys, at 1 GB of input CPU 964 -> 773 s, shuffle 7.17 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 285 -> 336 MB.

@@ -24,43 +24,45 @@ def user_sessions(logs: DataFrame) -> DataFrame:
     A line more than 30 minutes after the user's line before it starts a new session.  Lines that are no
     JSON object or lack a user or a time do not count, and equal payloads are one line.
 
-    Lines of one half hour of the clock always share a session, so lines are first summed per user, half hour
-    and address; the gaps are then looked for between a user's half hours, of which there
-    are at most 48 a day however many lines a user sends.  The number of tasks follows the number of lines, so a longer log
-    makes no task larger.
+    Lines of one half hour of the clock always share a session, so the gaps are looked for between a user's half hours, of
+    which there are at most 48 a day however many lines a user sends; a session is known by its first half hour.  Only
+    the count of addresses needs the lines again: they are moved with their addresses in one array, which is expanded where the
+    lines of a half hour have met.  Spark leaves that part out if the count is not selected.
     """
     tasks = tasks_for_rows(logs, LINES_PER_TASK)
     sent = logs.select("payload").where("payload <> ''")
-    lines = with_parsed_payload(sent.repartition(tasks, "payload").distinct())
+    parsed = with_parsed_payload(sent.repartition(tasks, "payload").distinct())
     addresses = F.array_distinct(F.filter(F.transform("ips", trim_spaces), lambda a: a != ""))
-    # A line without addresses still is a line.  Lines that do not count are left out by their missing position: a filter on
-    # their fields would be pushed below the parsing and parse them again.
-    per_line = F.when(F.size(addresses) > 0, addresses).otherwise(F.array(F.lit(None).cast("string")))
-    counts = F.col("user").isNotNull() & F.col("ts").isNotNull()
-    rows = lines.select("user", "ts", F.posexplode_outer(F.when(counts, per_line)).alias("pos", "address")).where("pos IS NOT NULL")
-    half_hour = F.unix_date(F.to_date("ts")) * 48 + F.hour("ts") * 2 + F.floor(F.minute("ts") / 30)
-    first_of_line = F.when(F.col("pos") == 0, 1).otherwise(0)
-    seen = rows.withColumn("slot", half_hour).repartition(tasks, "user", "slot").groupBy("user", "slot", "address").agg(
-        F.sum(first_of_line).alias("lines"), F.min("ts").alias("first"), F.max("ts").alias("last")
-    )
-    # Used twice below; without the checkpoint the log would be read and parsed for each use, and the
-    # join's filter on its keys would be pushed below the parsing.
+    # Lines and half hours are used twice each.  Without the first checkpoint the log would be read and parsed for each use,
+    # and the filter on its fields would be pushed below the parsing and parse them again.
     checkpoint_dir(logs.sparkSession)
-    seen = seen.checkpoint()
+    lines = parsed.select("user", "ts", addresses.alias("addresses")).checkpoint().where("user IS NOT NULL AND ts IS NOT NULL")
+    half_hour = F.unix_date(F.to_date("ts")) * 48 + F.hour("ts") * 2 + F.floor(F.minute("ts") / 30)
+    lines = lines.withColumn("slot", half_hour)
 
-    slots = seen.groupBy("user", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    slots = lines.groupBy("user", "slot").agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("lines"))
     by_time = Window.partitionBy("user").orderBy("slot")
     gap = F.col("first") - F.lag("last").over(by_time)
-    starts = slots.withColumn("start", F.when(gap.isNull() | (gap > F.expr("INTERVAL 30 MINUTES")), F.col("first")))
-    started = starts.select("user", "slot", F.last("start", ignorenulls=True).over(by_time).alias("started"))
-
-    in_sessions = seen.join(started, ["user", "slot"]).repartition(tasks, "user", "started", "address")
-    per_address = in_sessions.groupBy("user", "started", "address").agg(
-        F.sum("lines").alias("lines"), F.max("last").alias("ended")
-    )
-    return per_address.groupBy("user", "started").agg(
-        F.max("ended").alias("ended"), F.sum("lines").alias("lines"), F.count("address").alias("addresses")
-    )
+    starts = slots.withColumn("start", F.when(gap.isNull() | (gap > F.expr("INTERVAL 30 MINUTES")), F.col("slot")))
+    slots = starts.withColumn("session", F.last("start", ignorenulls=True).over(by_time))
+    in_session = Window.partitionBy("user", "session")
+    figures = {"started": F.min("first"), "ended": F.max("last"), "lines": F.sum("lines"), "half_hours": F.count(F.lit(1))}
+    slots = slots.select("user", "slot", "session", *[f.over(in_session).alias(name) for name, f in figures.items()]).checkpoint()
+    sessions = slots.where("slot = session")
+
+    # As many tasks as the number of lines asks for, so that a longer log makes no task larger.  A task then has at most a row per
+    # line to look up, fewer than it takes to sort both sides.
+    half_hours = slots.select("user", "slot", "session", "half_hours").hint("shuffle_hash")
+    in_sessions = lines.repartition(tasks, "user", "slot").join(half_hours, ["user", "slot"])
+    seen = in_sessions.select("user", "slot", "session", "half_hours", F.explode("addresses").alias("address")).distinct()
+    # Only a session of several half hours can meet an address again; the addresses of the others are counted where they are.
+    may_return = F.when(F.col("half_hours") > 1, F.col("address")).alias("address")
+    per_address = seen.groupBy("user", "session", may_return).agg(F.count(F.lit(1)).alias("n"))
+    n_addresses = F.sum(F.when(F.col("address").isNull(), F.col("n")).otherwise(1))
+    counts = per_address.groupBy("user", "session").agg(n_addresses.alias("addresses"))
+    # A session without addresses still is a session.
+    addresses = F.coalesce("addresses", F.lit(0)).alias("addresses")
+    return sessions.join(counts, ["user", "session"], "left").select("user", "started", "ended", "lines", addresses)
 
 
 ACCESS_SESSIONS_SQL = "WITH " + _PARSED_SQL + """,
