@@ -129,6 +129,13 @@ def test_peaks_equal_a_count_at_every_instant(spark):
     assert sorted(map(tuple, got)) == expected
 
 
+def test_minutes_are_summed_once(spark):
+    moves = spark.createDataFrame([(0, 1), (1, 1), (1441, -1)], "minute bigint, change int")
+    busy = sessions._busy_minutes(moves)
+    assert busy._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [minute#") == 1
+    assert sorted(map(tuple, busy.collect())) == [(0, 1, 1), (1, 1441, 2)]
+
+
 def test_longer_logs_get_more_tasks(spark):
     cores = spark.sparkContext.defaultParallelism
     assert [tasks_for_rows(spark.range(n), 10) for n in (0, 1001, 2002)] == [cores, 101, 201]

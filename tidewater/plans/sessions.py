concurrent_sessions_peak: sum days from the moves, and shuffle minutes once

Symptom: concurrent_sessions_peak sums all starts and ends of sessions per minute twice, with a shuffle for each.
Evidence: Over 1.7 million lines, Spark's event log shows two shuffles of 1.85 million minute sums, 20 and 16 MB; the second only served to get one total for each day.
Fix: The totals of the days are summed straight from the starts and ends, so a task sends one row for each day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1086 -> 834 s, shuffle 6.97 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 285 -> 235 MB; at 6 GB of input CPU 5156 -> 3087 s, shuffle 45.93 -> 13.30 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 581 -> 548 MB; with hot keys, at 1 GB of input CPU 1086 -> 642 s, shuffle 6.97 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 285 -> 235 MB.

@@ -99,6 +99,20 @@ def _part(t: str, length: int) -> Column:
     return F.floor(F.col(t) / length)
 
 
+def _busy_minutes(moves: DataFrame) -> DataFrame:
+    """The minutes whose starts could reach their day's peak, with the number open before them: ``(day, minute, before)``."""
+    day = F.floor(F.col("minute") / (_DAY_US // _MINUTE_US)).alias("day")
+    minutes = moves.groupBy("minute").agg(F.sum("change").alias("n"), F.sum(F.greatest("change", F.lit(0))).alias("started")).select("*", day)
+    up_to_here = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One row per day of the calendar.  Summed from the moves, not from the minutes: a task then sends a row per day, and the
+    # minutes are shuffled once.
+    daily = moves.groupBy(day).agg(F.sum("change").alias("n")).select("day", up_to_here(Window.orderBy("day")).alias("before_day"))
+    before = up_to_here(Window.partitionBy("day").orderBy("minute")) + F.col("before_day")
+    minutes = minutes.join(daily, "day").withColumn("before", before)
+    reached = F.max(F.col("before") + F.col("n")).over(Window.partitionBy("day"))
+    return minutes.withColumn("reached", reached).where("before + started >= reached").select("day", "minute", "before")
+
+
 def session_peaks(sessions: DataFrame) -> DataFrame:
     """The most sessions open at once on each day, and when that was first reached: ``(day, peak, peak_at)``.
 
@@ -118,15 +132,7 @@ def session_peaks(sessions: DataFrame) -> DataFrame:
     midnights = days.select(F.explode(F.sequence("a", "b")).alias("day")).select((F.col("day") * _DAY_US).alias("t"), F.lit(0).alias("change"))
     moves = moves.unionByName(midnights).select("*", _part("t", _MINUTE_US).alias("minute"))
 
-    minutes = moves.groupBy("minute").agg(F.sum("change").alias("n"), F.sum(F.greatest("change", F.lit(0))).alias("started"))
-    minutes = minutes.withColumn("day", F.floor(F.col("minute") / (_DAY_US // _MINUTE_US)))
-    up_to_here = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    # One row per day of the calendar.
-    daily = minutes.groupBy("day").agg(F.sum("n").alias("n")).select("day", up_to_here(Window.orderBy("day")).alias("before_day"))
-    before = up_to_here(Window.partitionBy("day").orderBy("minute")) + F.col("before_day")
-    minutes = minutes.join(daily, "day").withColumn("before", before)
-    reached = F.max(F.col("before") + F.col("n")).over(Window.partitionBy("day"))
-    highest = minutes.withColumn("reached", reached).where("before + started >= reached").select("day", "minute", "before").checkpoint()
+    highest = _busy_minutes(moves).checkpoint()
 
     instants = moves.join(broadcast_if_small(highest), "minute").groupBy("day", "minute", "before", "t").agg(F.sum("change").alias("change"))
     n_open = F.col("before") + F.sum("change").over(Window.partitionBy("day", "minute").orderBy("t"))
